@@ -25,6 +25,28 @@ def _ranges(df: DataFrame) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def range_layout(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Rows range-partitioned and sorted by ``order``, tagged with their range id
+    (``__range_id``) and a per-range increasing row id (``__row_in_range``), and
+    checkpointed to the shared checkpoint folder so the layout is fixed for later passes
+    and survives the loss of an executor."""
+    checkpoint_root(df.sparkSession)
+    return (df.repartitionByRange(_ranges(df), *order)
+            .sortWithinPartitions(*order)
+            .withColumn(_PID, F.spark_partition_id())
+            .withColumn(_MID, F.monotonically_increasing_id())
+            .checkpoint(eager=True))
+
+
+def literal_lookup(mapping: dict, key: Column, dtype: str | None = None) -> Column:
+    """Look ``key`` up in a small literal map (one entry per range, never per row)."""
+    if not mapping:
+        return F.lit(None).cast(dtype) if dtype else F.lit(None)
+    entries = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    value = F.element_at(entries, key)
+    return value.cast(dtype) if dtype else value
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   running: dict[str, Column] | None = None) -> DataFrame:
     """Add a 1-based position in the total order ``order`` (which must break all ties).
@@ -34,16 +56,10 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     exact: the within-range part is a JVM window over the range, the carry-in from earlier
     ranges is a literal offset.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
     running = running or {}
     measures = {f"__m{i}": expr for i, expr in enumerate(running.values())}
     staged = df.select("*", *[expr.alias(alias) for alias, expr in measures.items()])
-    laid_out = (staged.repartitionByRange(_ranges(df), *order)
-                .sortWithinPartitions(*order)
-                .withColumn(_PID, F.spark_partition_id())
-                .withColumn(_MID, F.monotonically_increasing_id())
-                .checkpoint(eager=True))
+    laid_out = range_layout(staged, order)
 
     totals = (laid_out.groupBy(_PID)
               .agg(F.count(F.lit(1)).alias("n"), F.min(_MID).alias("first"),
