@@ -59,18 +59,21 @@ def marketplace_row_counts(m, expected: dict[str, int] | None = None) -> DataFra
     return union_all(frames)
 
 
-VALUE_RULES: dict[str, dict[str, Column]] = {
-    "mkt_reviews": {"score_1_to_5": ~F.coalesce(F.col("review_score").between(1, 5), F.lit(False))},
-    "mkt_order_items": {"price_negative": F.col("price") < 0,
-                        "freight_negative": F.col("freight_value") < 0},
-    "mkt_payments": {"value_negative": F.col("payment_value") < 0},
-    "mkt_orders": {"delivered_before_purchase":
-                   F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")},
-}
+def value_rules() -> dict[str, dict[str, Column]]:
+    """Per table, named conditions that mark a row as violating a value rule."""
+    return {
+        "mkt_reviews": {"score_1_to_5": ~F.coalesce(F.col("review_score").between(1, 5), F.lit(False))},
+        "mkt_order_items": {"price_negative": F.col("price") < 0,
+                            "freight_negative": F.col("freight_value") < 0},
+        "mkt_payments": {"value_negative": F.col("payment_value") < 0},
+        "mkt_orders": {"delivered_before_purchase":
+                       F.col("order_delivered_customer_date") < F.col("order_purchase_timestamp")},
+    }
 
 
 def marketplace_constraint_check(m) -> DataFrame:
     frames = []
+    rules = value_rules()
     for t in MARKETPLACE_TABLES:
         df = getattr(m, t)
         keys = key_violations(df, TABLE_KEYS[t])
@@ -79,8 +82,8 @@ def marketplace_constraint_check(m) -> DataFrame:
             F.struct(F.lit("key_duplicate").alias("rule"),
                      F.col("key_duplicate").cast("long").alias("violations")))).alias("r"))
             .select(F.lit(t).alias("table_name"), "r.rule", "r.violations"))
-        if t in VALUE_RULES:
-            frames.append(rule_counts(df, VALUE_RULES[t], {"table_name": t})
+        if t in rules:
+            frames.append(rule_counts(df, rules[t], {"table_name": t})
                           .select("table_name", "rule", "violations"))
     return union_all(frames)
 
