@@ -97,13 +97,17 @@ def with_dense_rank(df: DataFrame, value: str, descending: bool = True,
     """Dense rank of ``value`` over all rows (equal values share a rank, no gaps).
 
     Ranks are positions of the distinct values, so only the distinct values are ordered;
-    the result joins back on the value.
+    the result joins back on the value. ``df`` is checkpointed first so both sides of
+    that join see the same values (a floating-point sum recomputed in another order can
+    differ in its last bits).
     """
+    checkpoint_root(df.sparkSession)
+    fixed = df.checkpoint(eager=True)
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    distinct = df.select(value).distinct()
+    distinct = fixed.select(value).distinct()
     ranked = with_position(distinct, [key], name).withColumn(name, F.col(name).cast("int"))
     ranked = ranked.withColumnRenamed(value, "__value")
-    return df.join(ranked, on=F.col(value).eqNullSafe(F.col("__value")), how="inner").drop("__value")
+    return fixed.join(ranked, on=F.col(value).eqNullSafe(F.col("__value")), how="inner").drop("__value")
 
 
 def with_rank_stats(df: DataFrame, value: str, tiebreak: list[Column], descending: bool = True,

@@ -70,7 +70,9 @@ def group_ranks(df: DataFrame, group: list[str], value: str, tiebreak: list[Colu
                                            F.count(F.lit(1)).alias("group_rows"))
     value_bounds = rows.groupBy(*group, value).agg(F.min("__pos").alias("__vfirst"),
                                                    F.max("__pos").alias("__vlast"))
-    distinct_values = with_position(df.select(*group, value).distinct(), [*gkeys, key], "__dpos")
+    # Distinct values come from the checkpointed rows, not from ``df`` again, so a
+    # floating-point value cannot change between the two uses.
+    distinct_values = with_position(rows.select(*group, value).distinct(), [*gkeys, key], "__dpos")
     dense_first = distinct_values.groupBy(*group).agg(F.min("__dpos").alias("__dfirst"))
     dense = join_null_safe(distinct_values, dense_first, group)
     out = join_null_safe(rows, group_first, group)
