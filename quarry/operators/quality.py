@@ -114,3 +114,128 @@ def describe_numeric(df: DataFrame, columns: list[str],
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return _union_all(frames)
+
+
+def missing_by_group(df: DataFrame, by: list[str], columns: list[str]) -> DataFrame:
+    """Per group: rows, and per column the share of null or blank values; plus how many
+    rows miss all or only some of ``columns``."""
+    def missing(c: str) -> Column:
+        v = F.col(c)
+        return v.isNull() | (v.cast("string").rlike(r"^\s*$"))
+    n_missing = reduce(lambda a, b: a + b, [missing(c).cast("int") for c in columns])
+    return df.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[percent(F.count_if(missing(c)), F.count(F.lit(1))).alias(f"{c}_missing_percent") for c in columns],
+        F.count_if(n_missing == len(columns)).alias("all_missing"),
+        F.count_if((n_missing > 0) & (n_missing < len(columns))).alias("some_missing"))
+
+
+def mark_duplicates(df: DataFrame, subset: list[str], keep: str = "first", order: list[Column] | None = None
+                    ) -> DataFrame:
+    """Adds ``is_duplicate``: every copy but the first ('first') or the last ('last') in
+    ``order`` (rows have no inherent order, so one must be given), or every copy of a
+    repeated key ('none'). Counts per key are aggregated and joined back."""
+    counts = df.groupBy(*subset).agg(F.count(F.lit(1)).alias("__copies"))
+    if keep == "none":
+        return (df.join(counts, subset, "left").withColumn("is_duplicate", F.col("__copies") > 1)
+                .drop("__copies"))
+    if not order:
+        raise ValueError("keep='first' or 'last' needs an order")
+    chooser = F.min_by if keep == "first" else F.max_by
+    packed = F.struct(*[F.col(c) for c in df.columns])
+    survivors = df.groupBy(*subset).agg(chooser(packed, F.struct(*order)).alias("__row")).select("__row.*")
+    flagged = survivors.withColumn("__survivor", F.lit(True))
+    joined = df.join(flagged, [F.col(c).eqNullSafe(flagged[c]) for c in df.columns], "left")
+    return joined.select(*[df[c] for c in df.columns],
+                         (~F.coalesce(F.col("__survivor"), F.lit(False))).alias("is_duplicate"))
+
+
+def iqr_outliers(df: DataFrame, column: str, lower: bool = False) -> DataFrame:
+    """Rows above Q3 + 1.5 * IQR (and, with ``lower``, below Q1 - 1.5 * IQR), quartiles
+    taken over the positive values; the fences are one scalar subquery."""
+    q = df.where(F.col(column) > 0).select(F.percentile(F.col(column).cast("double"), [0.25, 0.75]).alias("q"))
+    q1, q3 = q.select(F.col("q")[0]).scalar(), q.select(F.col("q")[1]).scalar()
+    upper_fence = q3 + F.lit(1.5) * (q3 - q1)
+    cond = F.col(column) > upper_fence
+    if lower:
+        cond = cond | (F.col(column) < q1 - F.lit(1.5) * (q3 - q1))
+    return df.where(cond).withColumn("upper_fence", upper_fence)
+
+
+def check_dependency(df: DataFrame, lhs: list[str], rhs: str) -> DataFrame:
+    """Keys of ``lhs`` that map to more than one ``rhs`` value (a broken dependency)."""
+    return (df.select(*lhs, rhs).distinct().groupBy(*lhs)
+            .agg(F.count(F.lit(1)).alias("values"), F.sort_array(F.collect_list(rhs)).alias(f"{rhs}_values"))
+            .where(F.col("values") > 1))
+
+
+def check_lossless(df: DataFrame, projections: list[list[str]]) -> DataFrame:
+    """Whether splitting ``df`` into the given column sets and joining them back returns
+    exactly its distinct rows: one row with spurious and lost row counts."""
+    parts = [df.select(*cols).distinct() for cols in projections]
+    rejoined = parts[0]
+    for part in parts[1:]:
+        shared = [c for c in part.columns if c in rejoined.columns]
+        rejoined = rejoined.join(part, shared)
+    original = df.distinct()
+    rejoined = rejoined.select(*original.columns)
+    spurious = rejoined.subtract(original).select(F.count(F.lit(1))).scalar()
+    lost = original.subtract(rejoined).select(F.count(F.lit(1))).scalar()
+    return df.sparkSession.range(1).select(spurious.alias("spurious_rows"), lost.alias("lost_rows"),
+                                           ((spurious == 0) & (lost == 0)).alias("lossless"))
+
+
+def check_formats(df: DataFrame, patterns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Valid and invalid counts per rule: rule -> (column, whole-value pattern)."""
+    return union_all([format_counts(df, rule, column, pattern) for rule, (column, pattern) in patterns.items()])
+
+
+def quarantine_rows(df: DataFrame, rules: list[tuple[str, Column]], position: str
+                    ) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, rejected rows with their position and the first failing rule).
+    A rule is a (reason, condition that must hold) pair; nulls fail."""
+    reason = None
+    for name, ok in rules:
+        bad = ~F.coalesce(ok, F.lit(False))
+        reason = F.when(bad, F.lit(name)) if reason is None else reason.when(bad, F.lit(name))
+    checked = df.withColumn("reject_reason", reason)
+    accepted = checked.where(F.col("reject_reason").isNull()).drop("reject_reason")
+    rejected = checked.where(F.col("reject_reason").isNotNull()).select(position, "reject_reason", *[
+        c for c in df.columns if c != position])
+    return accepted, rejected
+
+
+def quarantine_json(lines: DataFrame, column: str, schema) -> tuple[DataFrame, DataFrame]:
+    """(parsed rows, malformed lines with their raw text): a line is malformed when it
+    is not valid JSON."""
+    parsed = lines.withColumn("__ok", F.expr(f"try_parse_json({column})").isNotNull())
+    good = parsed.where("__ok").select("*", F.from_json(F.col(column), schema).alias("__doc")).select(
+        *[c for c in lines.columns if c != column], "__doc.*")
+    bad = parsed.where(~F.col("__ok")).drop("__ok")
+    return good, bad
+
+
+def check_constraints(df: DataFrame, expected_columns: list[str], not_null: list[str],
+                      checks: dict[str, Column], unique: list[list[str]]) -> DataFrame:
+    """Violations as rows (constraint, violations): missing expected columns, nulls in
+    NOT NULL columns, failed CHECK conditions and repeated UNIQUE / key values."""
+    spark = df.sparkSession
+    missing = [c for c in expected_columns if c not in df.columns]
+    frames = [spark.createDataFrame([(f"column {c} missing", 1) for c in missing] or [("columns", 0)],
+                                    "constraint string, violations bigint")]
+    rules = {f"not null {c}": F.col(c).isNull() for c in not_null if c in df.columns}
+    rules.update({f"check {name}": ~F.coalesce(cond, F.lit(True)) for name, cond in checks.items()})
+    if rules:
+        frames.append(rule_counts(df, rules).select(F.col("rule").alias("constraint"), "violations"))
+    for keys in unique:
+        dup = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+               .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("violations")))
+        frames.append(dup.select(F.lit(f"unique {', '.join(keys)}").alias("constraint"), "violations"))
+    return union_all(frames)
+
+
+def compare_tables(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Whether two results hold the same rows as multisets (nulls equal)."""
+    from quarry.operators.relational import multiset_difference_counts
+    return multiset_difference_counts(a, b).withColumn(
+        "identical", (F.col("only_in_a") == 0) & (F.col("only_in_b") == 0))
