@@ -34,19 +34,31 @@ AUTH_FAILURE_TEXT = "pam_unix(sshd:auth): authentication failure;"
 BREAK_IN_TEXT = "POSSIBLE BREAK-IN ATTEMPT!"
 
 
+WHITESPACE = " \t\n\r\f\u000b"
+
+
 def strip_one_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r\\z", "")
+    """The line without one trailing carriage return (no regular expression needed)."""
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def is_blank(line: Column) -> Column:
-    return F.coalesce(line.rlike(r"^\s*\z"), F.lit(True))
+    """Empty or only white space (null counts as blank)."""
+    return F.coalesce(F.trim(line, F.lit(WHITESPACE)) == "", F.lit(True))
 
 
 def match_fields(text: Column, pattern: str, n: int) -> tuple[Column, Column]:
-    """(matched, array of the n groups) for a full-match pattern, in one rewrite pass."""
-    matched = F.coalesce(text.rlike(pattern), F.lit(False))
+    """(matched, array of the n groups) of a full-match pattern in one regex pass.
+
+    The groups are rewritten into one separator-joined string and split; the rewrite
+    only inserts separators when the pattern matched. A text that already contains the
+    separator character takes the exact slow path (one extraction per group)."""
     joined = F.regexp_replace(text, pattern, SEP.join(f"${i}" for i in range(1, n + 1)))
-    return matched, F.split(joined, SEP, n)
+    has_sep = text.contains(SEP)
+    matched = F.when(has_sep, text.rlike(pattern)).otherwise(joined.contains(SEP))
+    parts = F.when(has_sep, F.array(*[F.regexp_extract(text, pattern, i) for i in range(1, n + 1)])).otherwise(
+        F.split(joined, SEP, n))
+    return F.coalesce(matched, F.lit(False)), parts
 
 
 def parse_access_lines(lines: DataFrame) -> DataFrame:

@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import with_position
-from quarry.session import checkpoint_root
+from quarry.operators.ordering import materialize, with_position
 
 
 def create_table_as(df: DataFrame, name: str, fmt: str = "parquet") -> None:
@@ -48,10 +47,10 @@ def create_view(spark: SparkSession, name: str, query: str) -> None:
 
 
 def temp_table(df: DataFrame, name: str) -> DataFrame:
-    """Materialise a result once for reuse across statements in the session: checkpointed
-    to the shared checkpoint folder (survives executor loss) and registered as a view."""
-    checkpoint_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+    """Materialise a result once for reuse across statements in the session: written
+    below the shared checkpoint folder (survives executor loss, cuts the lineage) and
+    registered as a view."""
+    fixed = materialize(df)
     fixed.createOrReplaceTempView(name)
     return fixed
 

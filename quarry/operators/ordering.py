@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import checkpoint_root
+from quarry.session import new_work_dir
 
 _PID, _MID = "__range_id", "__row_in_range"
 
@@ -27,15 +27,28 @@ def _ranges(df: DataFrame) -> int:
 
 def range_layout(df: DataFrame, order: list[Column]) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, tagged with their range id
-    (``__range_id``) and a per-range increasing row id (``__row_in_range``), and
-    checkpointed to the shared checkpoint folder so the layout is fixed for later passes
-    and survives the loss of an executor."""
-    checkpoint_root(df.sparkSession)
-    return (df.repartitionByRange(_ranges(df), *order)
-            .sortWithinPartitions(*order)
-            .withColumn(_PID, F.spark_partition_id())
-            .withColumn(_MID, F.monotonically_increasing_id())
-            .checkpoint(eager=True))
+    (``__range_id``) and a per-range increasing row id (``__row_in_range``).
+
+    The tagged rows are written once as Parquet below the shared checkpoint folder and
+    read back: the ids become plain columns, so later passes need no particular physical
+    layout, the input is computed exactly once (an eager ``checkpoint()`` would compute
+    it twice), and the result survives the loss of an executor."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, "layout")
+    (df.repartitionByRange(_ranges(df), *order)
+     .sortWithinPartitions(*order)
+     .withColumn(_PID, F.spark_partition_id())
+     .withColumn(_MID, F.monotonically_increasing_id())
+     .write.mode("errorifexists").parquet(path))
+    return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table below the shared checkpoint folder and
+    read it back, so every later use sees the same values and the lineage is cut."""
+    path = new_work_dir(df.sparkSession, "materialized")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def literal_lookup(mapping: dict, key: Column, dtype: str | None = None) -> Column:
@@ -101,8 +114,7 @@ def with_dense_rank(df: DataFrame, value: str, descending: bool = True,
     that join see the same values (a floating-point sum recomputed in another order can
     differ in its last bits).
     """
-    checkpoint_root(df.sparkSession)
-    fixed = df.checkpoint(eager=True)
+    fixed = materialize(df)
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     distinct = fixed.select(value).distinct()
     ranked = with_position(distinct, [key], name).withColumn(name, F.col(name).cast("int"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import percent
@@ -34,7 +34,9 @@ def profile_columns(df: DataFrame, table_name: str | None = None) -> DataFrame:
     spark = df.sparkSession
     meta = spark.createDataFrame([(i, c, types[c]) for i, c in enumerate(df.columns)],
                                  "ordinal int, column_name string, data_type string")
-    rows = df.select(F.count(F.lit(1))).scalar()
+    # Every column contributes one pair per row, so any column's pair count is the row
+    # count; an empty table has no pairs at all and gets 0.
+    rows = F.coalesce(F.max(F.col("rows")).over(Window.partitionBy()), F.lit(0)).cast("long")
     out = meta.join(stats, "column_name", "left").select(
         "ordinal", "column_name", "data_type",
         rows.alias("rows"),

@@ -16,12 +16,13 @@ from quarry.functions.logformat import (ACCEPTED, AUTH_FAILURE_TEXT, BREAK_IN, B
                                         unwrap_repeated)
 from quarry.operators.quality import union_all
 from quarry.operators.relational import top_rows
+from quarry.sources.catalog import spread
 
 IPV4_ANYWHERE = r"\b\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b"
 
 
 def auth_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(starts_with("log_file", "auth/"))
+    return spread(lines.where(starts_with("log_file", "auth/")))
 
 
 def parse_auth_log(lines: DataFrame, strict: bool = False) -> DataFrame:

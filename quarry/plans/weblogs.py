@@ -9,15 +9,16 @@ per-address measure aggregates with map-side partial results before shuffling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import percent, starts_with, utc_date, utc_hour
 from quarry.functions.logformat import is_blank, parse_access_lines
-from quarry.functions.network import ip_family, ip_hex
+from quarry.functions.network import with_ip_key
 from quarry.operators.quality import union_all
 from quarry.operators.ranges import range_lookup
 from quarry.operators.relational import top_rows
+from quarry.sources.catalog import spread
 
 REQUEST_FIELDS = ["ip", "ts", "method", "url", "http_version", "status_code", "content_length",
                   "referrer", "user_agent"]
@@ -25,7 +26,7 @@ ACCESS_COLUMNS = ["log_file", "line_no", *REQUEST_FIELDS]
 
 
 def access_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(starts_with("log_file", "access/"))
+    return spread(lines.where(starts_with("log_file", "access/")))
 
 
 def classified_access_lines(lines: DataFrame) -> DataFrame:
@@ -64,18 +65,19 @@ def store_access_log(lines: DataFrame, accepted_path: str, rejected_path: str) -
 def client_addresses(lines: DataFrame) -> DataFrame:
     """Distinct trimmed client addresses of accepted requests, validated, with hex keys."""
     ips = access_requests(lines).select(F.trim("ip").alias("ip")).distinct()
-    key = ip_hex(F.col("ip"))
-    return ips.select("ip", key.isNotNull().alias("is_valid"), ip_family(F.col("ip")).alias("family"),
-                      key.alias("ip_hex"))
+    keyed = with_ip_key(ips, "ip", "ip_hex", "family")
+    return keyed.select("ip", F.col("ip_hex").isNotNull().alias("is_valid"), "family", "ip_hex")
 
 
 def geolocate_ips(addresses: DataFrame, networks: DataFrame) -> DataFrame:
     """Valid addresses with country, state and city from a network table holding
     non-overlapping ranges ``start_hex``..``end_hex`` (32-digit hex keys)."""
-    valid = addresses.where("is_valid").select("ip", "family", "ip_hex")
-    located = range_lookup(valid, "ip_hex", networks, "start_hex", "end_hex",
+    # The validity filter comes after the lookup: placed before it, the optimizer would
+    # push it below the address de-duplication and compute keys for every request row.
+    keyed = addresses.select("ip", "family", "ip_hex")
+    located = range_lookup(keyed, "ip_hex", networks, "start_hex", "end_hex",
                            ["country", "state", "city"])
-    return located.select("ip", "family", "country", "state", "city")
+    return located.where(F.col("ip_hex").isNotNull()).select("ip", "family", "country", "state", "city")
 
 
 def enrich_requests(lines: DataFrame, mapping: DataFrame) -> DataFrame:
@@ -100,16 +102,18 @@ def unlocated_percent(enriched: DataFrame) -> DataFrame:
 
 
 def traffic_overview(lines: DataFrame) -> DataFrame:
-    req = access_requests(lines)
-    distinct_rows = req.select(*REQUEST_FIELDS).distinct().select(F.count(F.lit(1))).scalar()
-    return req.agg(
-        F.count(F.lit(1)).alias("requests"), F.count_distinct("ip").alias("distinct_ips"),
-        F.count_distinct("url").alias("distinct_urls"),
-        F.coalesce(F.sum("content_length"), F.lit(0)).cast("long").alias("total_bytes"),
+    """One pass over the parsed requests: rows are first counted per distinct request
+    (the nine fields), which gives the repeats, and the one-row summary is aggregated
+    from those counts."""
+    per_request = access_requests(lines).groupBy(*REQUEST_FIELDS).agg(F.count(F.lit(1)).alias("n"))
+    return per_request.agg(
+        F.sum("n").alias("requests"), F.count(F.lit(1)).alias("distinct_rows"),
+        F.count_distinct("ip").alias("distinct_ips"), F.count_distinct("url").alias("distinct_urls"),
+        F.coalesce(F.sum(F.col("content_length") * F.col("n")), F.lit(0)).cast("long").alias("total_bytes"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")).select(
-        "requests", "distinct_ips", "distinct_urls",
-        (F.col("requests") - distinct_rows).alias("duplicate_rows"), "total_bytes",
-        (F.col("total_bytes") / F.lit(1048576.0)).alias("total_mib"), "first_ts", "last_ts",
+        F.coalesce("requests", F.lit(0)).cast("long").alias("requests"), "distinct_ips", "distinct_urls",
+        (F.coalesce("requests", F.lit(0)) - F.col("distinct_rows")).cast("long").alias("duplicate_rows"),
+        "total_bytes", (F.col("total_bytes") / F.lit(1048576.0)).alias("total_mib"), "first_ts", "last_ts",
         (F.unix_seconds("last_ts") - F.unix_seconds("first_ts")).alias("span_seconds"))
 
 
@@ -120,28 +124,35 @@ def status_class(status: str = "status_code"):
             .when(s.between(500, 599), "server_error").otherwise("invalid"))
 
 
-def _ranked_counts(req: DataFrame, dimension: str, value, k: int | None) -> DataFrame:
-    counts = req.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("requests"))
-    order = [F.col("requests").desc(), F.col("value").asc()]
-    if k is None:
-        # Few distinct values (methods, status codes, classes): rank them all.
-        from pyspark.sql import Window
-        ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
-    else:
-        ranked = top_rows(counts, order, k, "rank")
-    return ranked.select(F.lit(dimension).alias("dimension"), "value", "requests", "rank")
+BOUNDED_DIMENSIONS = ("method", "status_code", "status_class")
+TOP_DIMENSIONS = {"url": 20, "ip": 20, "user_agent": 10}
 
 
 def traffic_breakdown(lines: DataFrame) -> DataFrame:
+    """Request counts per (dimension, value) from one parse and one aggregation.
+
+    Methods, status codes and classes have few values and are ranked in full. URLs,
+    addresses and agents can have millions of values, so their ranking uses a row-number
+    limit that Spark evaluates as a top-k inside each partition before the shuffle; no
+    task ever holds all values of a dimension."""
     req = access_requests(lines)
-    return union_all([
-        _ranked_counts(req, "method", F.col("method"), None),
-        _ranked_counts(req, "status_code", F.col("status_code").cast("string"), None),
-        _ranked_counts(req, "status_class", status_class(), None),
-        _ranked_counts(req, "url", F.col("url"), 20),
-        _ranked_counts(req, "ip", F.col("ip"), 20),
-        _ranked_counts(req, "user_agent", F.col("user_agent"), 10),
-    ])
+    pairs = F.array(
+        F.struct(F.lit("method").alias("d"), F.col("method").alias("v")),
+        F.struct(F.lit("status_code").alias("d"), F.col("status_code").cast("string").alias("v")),
+        F.struct(F.lit("status_class").alias("d"), status_class().alias("v")),
+        *[F.struct(F.lit(d).alias("d"), F.col(d).alias("v")) for d in TOP_DIMENSIONS])
+    counts = (req.select(F.explode(pairs).alias("p"))
+              .groupBy(F.col("p.d").alias("dimension"), F.col("p.v").alias("value"))
+              .agg(F.count(F.lit(1)).alias("requests")))
+    order = Window.partitionBy("dimension").orderBy(F.col("requests").desc(), F.col("value").asc())
+    bounded = (counts.where(F.col("dimension").isin(*BOUNDED_DIMENSIONS))
+               .withColumn("rank", F.row_number().over(order)))
+    widest = max(TOP_DIMENSIONS.values())
+    top = (counts.where(F.col("dimension").isin(*TOP_DIMENSIONS))
+           .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= widest))
+    limits = F.create_map(*[x for d, k in TOP_DIMENSIONS.items() for x in (F.lit(d), F.lit(k))])
+    top = top.where(F.col("rank") <= F.element_at(limits, F.col("dimension")))
+    return bounded.unionByName(top).select("dimension", "value", "requests", "rank")
 
 
 def error_report(lines: DataFrame) -> DataFrame:
@@ -192,7 +203,6 @@ def traffic_by_time(lines: DataFrame) -> DataFrame:
     hours = (req.where(F.col("ts").isNotNull())
              .groupBy(F.lpad(utc_hour("ts").cast("string"), 2, "0").alias("bucket"))
              .agg(F.count(F.lit(1)).alias("requests")).withColumn("grain", F.lit("hour")))
-    from pyspark.sql import Window
     # At most 24 hours and one row per day: small groups for the busiest flag.
     busy = Window.partitionBy("grain")
     buckets = days.unionByName(hours).withColumn(

@@ -8,7 +8,6 @@ checkpoint folder (``spark.checkpoint.dir``), never to a machine-local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,9 +68,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one run of one job."""
+    """A fresh, unique (not yet existing) folder path below the checkpoint root for one
+    run of one job; writers create it."""
     root = checkpoint_root(spark)
-    path = f"{root}/quarry/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/quarry/{purpose}-{uuid.uuid4().hex[:12]}"

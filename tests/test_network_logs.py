@@ -7,7 +7,7 @@ import ipaddress
 
 from pyspark.sql import functions as F
 
-from quarry.functions.network import ip_family, ip_hex
+from quarry.functions.network import ip_family, ip_hex, with_ip_key
 from quarry.plans import authlogs, weblogs
 
 ADDRESSES = ["1.2.3.4", "255.255.255.255", "0.0.0.0", "256.1.1.1", "1.2.3", "01.2.3.4", "::", "::1",
@@ -29,8 +29,12 @@ def _python_hex(text: str):
 
 def test_ip_hex_matches_ipaddress(spark):
     df = spark.createDataFrame([(a,) for a in ADDRESSES], "ip string")
-    got = {r["ip"]: (r["h"], r["f"]) for r in df.select("ip", ip_hex(F.col("ip")).alias("h"),
-                                                        ip_family(F.col("ip")).alias("f")).collect()}
+    got = {r["ip"]: (r["ip_hex"], r["family"]) for r in with_ip_key(df).collect()}
+    plain = {r["ip"]: (r["h"], r["f"]) for r in df.select("ip", ip_hex(F.col("ip")).alias("h"),
+                                                          ip_family(F.col("ip")).alias("f")).collect()}
+    for a in ADDRESSES:
+        if "." not in a or ":" not in a:
+            assert plain[a] == got[a], a
     for a in ADDRESSES:
         expected = _python_hex(a)
         if a == "01.2.3.4":
