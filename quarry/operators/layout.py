@@ -125,6 +125,22 @@ def drop_partitions(spark: SparkSession, table: str, column: str, values: list)
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({column}='{v}')")
 
 
+def relayout_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                   buckets: tuple[int, list[str]] | None = None, name: str | None = None) -> int:
+    """Rewrite a table with a new layout (other partition columns, a new bucket count,
+    or none) to a new location; returns the rows written so the caller can check that
+    no row was gained or lost before switching readers over."""
+    writer = df.write.mode("errorifexists").format("parquet")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if buckets:
+        writer = writer.bucketBy(buckets[0], *buckets[1]).option("path", path)
+        writer.saveAsTable(name or f"relayout_{abs(hash(path))}")
+    else:
+        writer.save(path)
+    return df.sparkSession.read.parquet(path).count()
+
+
 def update_where(df: DataFrame, cond: Column, assignments: dict[str, Column]) -> DataFrame:
     """The table with ``assignments`` applied to rows where ``cond`` holds (null counts
     as false), as a new snapshot."""

@@ -117,3 +117,17 @@ def fill_calendar(df: DataFrame, by: list[str], month: str, measures: list[str])
     for m in measures:
         filled = filled.withColumn(m, F.coalesce(F.col(m), F.lit(0)))
     return filled
+
+
+def top_k_per_group(df: DataFrame, by: list[str], order: list[Column], k: int) -> DataFrame:
+    """At most ``k`` rows per group (``order`` must break ties). The literal row-number
+    limit lets Spark keep only the top k per group inside each partition before the
+    shuffle, so a large group never reaches one task whole."""
+    w = _window(by, order)
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= k).drop("__rn")
+
+
+def top_k_with_ties(df: DataFrame, order: list[Column], k: int, by: list[str] | None = None) -> DataFrame:
+    """All rows whose value is among the first ``k`` distinct values (dense rank <= k)."""
+    w = _window(by or [], order)
+    return df.withColumn("dense_rank", F.dense_rank().over(w)).where(F.col("dense_rank") <= k)

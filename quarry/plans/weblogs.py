@@ -219,6 +219,15 @@ def search_logs(lines: DataFrame, pattern: str = "Failed password", file_prefix:
         "log_file", "line_no", "line")
 
 
+def search_log_files(spark, path_glob: str, pattern: str) -> DataFrame:
+    """Lines matching ``pattern`` across raw log files (plain or gzip-compressed, which
+    Spark's text reader decompresses), with the file they came from. Line positions are
+    not known for raw files; use the line table for positions."""
+    text = spark.read.text(path_glob).select(F.col("value").alias("line"),
+                                             F.col("_metadata.file_path").alias("log_file"))
+    return text.where(F.coalesce(F.col("line").rlike(pattern), F.lit(False))).select("log_file", "line")
+
+
 def log_file_inventory(lines: DataFrame) -> DataFrame:
     per_file = lines.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(is_blank(F.col("line"))).alias("blank_lines"),
