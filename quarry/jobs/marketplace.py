@@ -225,6 +225,14 @@ def missing_dates_by_status(spark: SparkSession, data_dir: str, **params) -> Dat
     return mk.missing_dates_by_status(Tables(spark, data_dir), **params)
 
 
+def seller_delivery_lateness(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return mk.seller_delivery_lateness(Tables(spark, data_dir), **params)
+
+
+def review_missing_by_score(spark: SparkSession, data_dir: str, **params) -> DataFrame:
+    return mk.review_missing_by_score(Tables(spark, data_dir), **params)
+
+
 def marketplace_profile(spark: SparkSession, data_dir: str, **params) -> DataFrame:
     return checks.marketplace_profile(Tables(spark, data_dir), **params)
 

@@ -85,3 +85,7 @@ def retail_catalog_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retail_customer_order_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return retail.customer_order_summary(_lines(spark, data_dir))
+
+
+def retail_missing_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retail.missing_by_country(_lines(spark, data_dir))

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import calendar_days, exact_mean, month_label, percent, weekday_name
 from quarry.operators.ordering import with_position, with_rank_stats
+from quarry.operators.quality import missing_by_group
 from quarry.operators.relational import (group_ranks, latest_per_key, ntile_of_position,
                                          top_rows)
 
@@ -759,3 +760,21 @@ def missing_dates_by_status(m) -> DataFrame:
         F.count_if(missing == 3).alias("all_missing"),
         F.count_if((missing > 0) & (missing < 3)).alias("some_missing"),
         percent(F.count_if(d), _count()).alias("delivered_missing_percent"))
+
+
+def seller_delivery_lateness(m, min_orders: int = 50) -> DataFrame:
+    """Per seller: delivered orders (with a delivery date) among its distinct orders,
+    how many arrived after the estimated date (by calendar date) and the late percent,
+    for sellers with at least ``min_orders`` such orders."""
+    pairs = m.mkt_order_items.select("seller_id", "order_id").distinct()
+    delivered = _delivered_with_dates(m).select("order_id", _is_late().alias("is_late"))
+    return (pairs.join(delivered, "order_id").groupBy("seller_id").agg(
+        _count().alias("delivered_orders"), F.count_if("is_late").alias("late_orders"))
+        .where(F.col("delivered_orders") >= min_orders)
+        .withColumn("late_percent", percent(F.col("late_orders"), F.col("delivered_orders"))))
+
+
+def review_missing_by_score(m) -> DataFrame:
+    """Per review score: reviews, the share with no (or blank) title and message, and
+    how many reviews miss both or only one of them."""
+    return missing_by_group(m.mkt_reviews, ["review_score"], ["review_comment_title", "review_comment_message"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import month_label, percent, starts_with, weekday_name
 from quarry.operators.ordering import with_dense_rank
-from quarry.operators.quality import (describe_numeric, duplicate_rows, profile_columns,
+from quarry.operators.quality import (describe_numeric, duplicate_rows, missing_by_group, profile_columns,
                                       rule_counts, union_all)
 from quarry.operators.relational import top_rows
 
@@ -253,3 +253,10 @@ def customer_order_summary(lines: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("InvoiceNo")).alias("invoices"),
         F.sort_array(F.collect_set("StockCode")).alias("stock_codes"),
         F.sum("Quantity").alias("units"), F.sum("LineRevenue").alias("spend"))
+
+
+def missing_by_country(lines: DataFrame) -> DataFrame:
+    """Per (trimmed) country: raw lines, the share without a customer or without a
+    description (null or blank), and lines missing both or only one."""
+    trimmed = lines.withColumn("Country", _strip(F.col("Country")))
+    return missing_by_group(trimmed, ["Country"], ["CustomerID", "Description"])
