@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import starts_with
 from quarry.functions.logformat import (ACCEPTED, AUTH_FAILURE_TEXT, BREAK_IN, BREAK_IN_TEXT,
                                         FAILED_PASSWORD, INVALID_USER, parse_auth_lines,
                                         unwrap_repeated)
@@ -22,7 +21,7 @@ IPV4_ANYWHERE = r"\b\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b"
 
 
 def auth_lines(lines: DataFrame) -> DataFrame:
-    return spread(lines.where(starts_with("log_file", "auth/")))
+    return spread(lines.where(F.col("log_file").startswith("auth/")))
 
 
 def parse_auth_log(lines: DataFrame, strict: bool = False) -> DataFrame:

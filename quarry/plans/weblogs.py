@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import percent, starts_with, utc_date, utc_hour
+from quarry.functions.columns import percent, utc_date, utc_hour
 from quarry.functions.logformat import is_blank, parse_access_lines
 from quarry.functions.network import with_ip_key
 from quarry.operators.quality import union_all
@@ -26,7 +26,7 @@ ACCESS_COLUMNS = ["log_file", "line_no", *REQUEST_FIELDS]
 
 
 def access_lines(lines: DataFrame) -> DataFrame:
-    return spread(lines.where(starts_with("log_file", "access/")))
+    return spread(lines.where(F.col("log_file").startswith("access/")))
 
 
 def classified_access_lines(lines: DataFrame) -> DataFrame:
@@ -214,7 +214,7 @@ def traffic_by_time(lines: DataFrame) -> DataFrame:
 
 
 def search_logs(lines: DataFrame, pattern: str = "Failed password", file_prefix: str = "") -> DataFrame:
-    selected = lines.where(starts_with("log_file", file_prefix)) if file_prefix else lines
+    selected = lines.where(F.col("log_file").startswith(file_prefix)) if file_prefix else lines
     return selected.where(F.coalesce(F.col("line").rlike(pattern), F.lit(False))).select(
         "log_file", "line_no", "line")
 
