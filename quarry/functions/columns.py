@@ -31,6 +31,7 @@ def percent(part: Column, whole: Column) -> Column:
 
 
 def starts_with(value: Column | str, prefix: str) -> Column:
+    """Prefix test that treats a null value as false (for conditions, not scan filters)."""
     value = F.col(value) if isinstance(value, str) else value
     return F.coalesce(value.startswith(prefix), F.lit(False))
 

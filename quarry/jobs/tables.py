@@ -28,6 +28,10 @@ def _suffix() -> str:
 
 
 def marketplace_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each source as ``cur_<name>`` below ``target_dir`` (blank strings as null, placeholder
+    category rows added). A curated table that already holds rows is left alone, so a rerun after a
+    stop completes only the missing tables. Each table is written to a staging folder and renamed
+    into place when complete."""
     out_dir = out_dir or new_work_dir(spark, "curated")
     t = Tables(spark, data_dir)
     return tables.load_curated(spark, {name: getattr(t, name) for name in MARKETPLACE_TABLES}, out_dir)
@@ -49,6 +53,8 @@ def result_table_compare(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def canceled_orders_purge(spark: SparkSession, data_dir: str, status: str = "canceled",
                           out_dir: str | None = None) -> DataFrame:
+    """Orders with ``status`` removed, and every child row that belongs to one of them. Children
+    whose order is unknown are kept (an anti join against the removed ids)."""
     out_dir = out_dir or new_work_dir(spark, "purge")
     t = Tables(spark, data_dir)
     before = {"mkt_orders": t.mkt_orders, "mkt_order_items": t.mkt_order_items,
@@ -59,11 +65,14 @@ def canceled_orders_purge(spark: SparkSession, data_dir: str, status: str = "can
 
 
 def product_surrogate_keys(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
+    """Consecutive keys in product-id order plus defaults for missing attributes."""
     return tables.assign_surrogate_keys(load_table(spark, data_dir, "mkt_products"), start)
 
 
 def daily_sales_summary_table(spark: SparkSession, data_dir: str, name: str = "daily_sales_summary",
                               out_dir: str | None = None) -> DataFrame:
+    """Replace stored table ``name`` as a whole: write a new version, then swap the catalog entry
+    to it. Until the next rebuild the table may be stale."""
     out_dir = out_dir or new_work_dir(spark, "daily-summary")
     t = Tables(spark, data_dir)
     return tables.rebuild_table(spark, tables.daily_sales_summary(t.mkt_orders, t.mkt_order_items),
@@ -92,6 +101,7 @@ def orders_database_export(spark: SparkSession, data_dir: str, url: str | None =
 
 
 def nested_orders_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write JSON Lines with full-precision zoneless timestamps and explicit nulls."""
     out_dir = out_dir or new_work_dir(spark, "nested-orders")
     t = Tables(spark, data_dir)
     formats.write_jsonl(formats.nested_orders(t.mkt_orders, t.mkt_customers, t.mkt_order_items),
@@ -102,18 +112,23 @@ def nested_orders_table(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def review_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write as quoted CSV, read back and report the round trip and messages holding line breaks."""
     out_dir = out_dir or new_work_dir(spark, "reviews-csv")
     return formats.csv_round_trip(spark, load_table(spark, data_dir, "mkt_reviews"), f"{out_dir}/reviews",
                                   "review_comment_message")
 
 
 def ratings_columnar_conversion(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``df`` as CSV and as Parquet, read both back with its schema and report the round trip
+    and bytes of each format."""
     out_dir = out_dir or new_work_dir(spark, "ratings-formats")
     return formats.columnar_conversion(spark, load_table(spark, data_dir, "movie_ratings"), out_dir)
 
 
 def orders_partitioned_write(spark: SparkSession, data_dir: str, keep_from: str = "2022-01",
                              out_dir: str | None = None) -> DataFrame:
+    """Write orders partitioned by purchase month, register the table, drop partitions before
+    ``keep_from`` and report rows written and kept per month."""
     out_dir = out_dir or new_work_dir(spark, "orders-by-month")
     return tables.write_month_partitions(spark, load_table(spark, data_dir, "mkt_orders"),
                                          f"{out_dir}/orders", f"orders_by_month_{_suffix()}", keep_from)
@@ -133,6 +148,7 @@ def orders_incremental_extract(spark: SparkSession, data_dir: str,
 
 
 def table_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Point catalog table ``name`` at the fully written folder ``path``."""
     out_dir = out_dir or new_work_dir(spark, "statistics")
     name = f"order_items_{_suffix()}"
     items = load_table(spark, data_dir, "mkt_order_items")
@@ -143,6 +159,9 @@ def table_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def log_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 128 * 1024 * 1024,
                    out_dir: str | None = None) -> DataFrame:
+    """Rewrite ``df`` as about ``input_bytes / target_bytes`` files of similar size,
+    range-partitioned on ``order`` so each file holds a sorted key range (which also lets readers
+    skip files by their min/max statistics). Returns the new version folder."""
     out_dir = out_dir or new_work_dir(spark, "log-compaction")
     source = table_path(data_dir, "log_lines")
     path = tables.compact(spark, load_table(spark, data_dir, "log_lines"),
@@ -154,15 +173,19 @@ def log_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 128 *
 
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validity intervals of each order's status, built per order from its timestamps."""
     return changes.status_history(load_table(spark, data_dir, "mkt_orders"))
 
 
 def review_as_of_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review with the order status valid at its creation time (an as-of join: key equality
+    plus valid_from <= t < valid_to)."""
     return changes.status_as_of(load_table(spark, data_dir, "mkt_reviews"),
                                 changes.status_history(load_table(spark, data_dir, "mkt_orders")))
 
 
 def marketplace_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """An item-grain sales fact with date, customer, product and seller dimensions."""
     out_dir = out_dir or new_work_dir(spark, "star")
     for name, df in formats.star_schema(Tables(spark, data_dir)).items():
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
@@ -170,6 +193,7 @@ def marketplace_star_schema(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def weblog_parquet_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accepted access lines as typed requests (repeats kept)."""
     out_dir = out_dir or new_work_dir(spark, "weblog-store")
     requests = weblogs.access_requests(load_table(spark, data_dir, "log_lines"))
     per_day, report = formats.store_requests_by_day(spark, requests, f"{out_dir}/requests")
@@ -180,6 +204,8 @@ def weblog_parquet_store(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def event_props_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accept ``props`` when it is a JSON object; k as a long when it is a JSON integer, and the
+    object's top-level keys sorted. Rejected rows keep their raw text."""
     out_dir = out_dir or new_work_dir(spark, "event-props")
     parsed = formats.parse_properties(load_table(spark, data_dir, "events"))
     parsed.where(~F.col("valid")).select("event_id", "ts", "props").write.mode(

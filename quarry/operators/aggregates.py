@@ -64,6 +64,7 @@ def ratio_agg(df: DataFrame, keys: list[str], numerator: str, denominator: str)
 
 
 def value_counts(df: DataFrame, column: str, keep_null: bool = True) -> DataFrame:
+    """Frequency table of one column (nulls as a value unless dropped)."""
     rows = df if keep_null else df.where(F.col(column).isNotNull())
     return rows.groupBy(column).agg(F.count(F.lit(1)).alias("count"))
 
@@ -158,8 +159,10 @@ def group_agg(df: DataFrame, keys: list[Column | str], measures: dict[str, Colum
 
 
 def having(df: DataFrame, keys: list[str], measures: dict[str, Column], cond: Column) -> DataFrame:
+    """Grouped measures filtered on an aggregate condition."""
     return group_agg(df, keys, measures).where(cond)
 
 
 def mean_of(column: str) -> Column:
+    """Exact mean of a decimal or integer column as a double."""
     return exact_mean(column)

@@ -226,4 +226,5 @@ def curate(raw: DataFrame, types: dict[str, str]) -> tuple[DataFrame, DataFrame]
 
 
 def union_tables(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)

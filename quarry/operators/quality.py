@@ -88,6 +88,7 @@ def full_match(value: Column, pattern: str) -> Column:
 
 
 def format_counts(df: DataFrame, rule: str, column: str, pattern: str) -> DataFrame:
+    """Valid and invalid counts of one column against a whole-value pattern."""
     ok = full_match(F.col(column), pattern)
     return df.agg(F.count_if(ok).alias("valid"), F.count_if(~ok).alias("invalid")).select(
         F.lit(rule).alias("rule"), "valid", "invalid")
@@ -115,6 +116,7 @@ def describe_numeric(df: DataFrame, columns: list[str],
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames by column name."""
     return _union_all(frames)
 
 

@@ -109,6 +109,7 @@ def pivot(df: DataFrame, index: list[str], column: str, value: str, values: list
 
 def unpivot(df: DataFrame, ids: list[str], columns: list[str], variable: str = "variable",
             value: str = "value") -> DataFrame:
+    """Wide to long: one row per id and listed column."""
     return df.unpivot(ids, columns, variable, value)
 
 

@@ -26,6 +26,7 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 
 
 def union_distinct(*dfs: DataFrame) -> DataFrame:
+    """Stack inputs by position and keep distinct rows."""
     return union_all(*dfs).distinct()
 
 

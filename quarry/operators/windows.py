@@ -26,15 +26,18 @@ def rank_rows(df: DataFrame, by: list[str], order: list[Column], tiebreak: list[
 
 
 def ntile_bands(df: DataFrame, order: list[Column], n: int, by: list[str] | None = None) -> DataFrame:
+    """Equal-count bands 1..n in ``order`` (within ``by`` groups)."""
     return df.withColumn("band", F.ntile(n).over(_window(by or [], order)))
 
 
 def percent_rank(df: DataFrame, by: list[str], order: list[Column], top_fraction: float | None = None) -> DataFrame:
+    """Relative rank (rank - 1) / (rows - 1), optionally keeping the top fraction."""
     out = df.withColumn("percent_rank", F.percent_rank().over(_window(by, order)))
     return out if top_fraction is None else out.where(F.col("percent_rank") <= top_fraction)
 
 
 def cume_dist(df: DataFrame, by: list[str], order: list[Column]) -> DataFrame:
+    """Share of rows up to and including the current value."""
     return df.withColumn("cume_dist", F.cume_dist().over(_window(by, order)))
 
 
@@ -50,23 +53,27 @@ def cumulative_threshold(df: DataFrame, column: str, p: float) -> DataFrame:
 
 
 def lag_change(df: DataFrame, by: list[str], order: list[Column], column: str) -> DataFrame:
+    """Previous value, absolute change and percent change."""
     prev = F.lag(column).over(_window(by, order))
     return df.select("*", prev.alias(f"previous_{column}"), (F.col(column) - prev).alias(f"{column}_change"),
                      F.try_divide((F.col(column) - prev) * 100.0, prev).alias(f"{column}_change_percent"))
 
 
 def lead_gap(df: DataFrame, by: list[str], order: list[Column], ts: str) -> DataFrame:
+    """Next timestamp and whole days until it."""
     nxt = F.lead(ts).over(_window(by, order))
     return df.select("*", nxt.alias(f"next_{ts}"), F.datediff(F.to_date(nxt), F.to_date(ts)).alias("days_until_next"))
 
 
 def first_last(df: DataFrame, by: list[str], order: list[Column], column: str) -> DataFrame:
+    """First and last value of the whole group beside every row."""
     w = _window(by, order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.select("*", F.first(column).over(w).alias(f"first_{column}"),
                      F.last(column).over(w).alias(f"last_{column}"))
 
 
 def running_total(df: DataFrame, by: list[str], order: list[Column], column: str) -> DataFrame:
+    """Cumulative sum in ``order``."""
     w = _window(by, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return df.withColumn(f"running_{column}", F.sum(column).over(w))
 
@@ -96,6 +103,7 @@ def share_of_total(df: DataFrame, by: list[str], column: str) -> DataFrame:
 
 
 def above_group_mean(df: DataFrame, by: list[str], column: str, factor: float = 1.0) -> DataFrame:
+    """Rows whose value exceeds ``factor`` times their group's mean."""
     return (partition_agg(df, by, {"__mean": F.avg(column)})
             .where(F.col(column) > F.col("__mean") * factor).drop("__mean"))
 

@@ -21,6 +21,7 @@ IPV4_ANYWHERE = r"\b\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b"
 
 
 def auth_lines(lines: DataFrame) -> DataFrame:
+    """Lines of SSH auth files, spread over all cores when read from few files."""
     return spread(lines.where(F.col("log_file").startswith("auth/")))
 
 
@@ -42,6 +43,7 @@ def malformed_auth_lines(lines: DataFrame) -> DataFrame:
 
 
 def failed_logins(lines: DataFrame) -> DataFrame:
+    """Failed-password events: user, source address, port and whether the user was invalid."""
     parsed = parse_auth_log(lines)
     inner = unwrap_repeated(F.col("message"))
     events = parsed.select("log_file", "line_no", "host", "stamp", inner.alias("m")).where(
@@ -61,6 +63,7 @@ def failed_logins_with_stamp(lines: DataFrame) -> DataFrame:
 
 
 def failed_login_summary(lines: DataFrame, k: int = 5) -> DataFrame:
+    """Failures per user name and per source address, with the top five of each ranked."""
     events = failed_logins(lines)
     frames = []
     for kind, column in (("user", "username"), ("ip", "ip")):
@@ -73,6 +76,7 @@ def failed_login_summary(lines: DataFrame, k: int = 5) -> DataFrame:
 
 
 def suspicious_sources(lines: DataFrame) -> DataFrame:
+    """Addresses seen both in invalid-user events and in break-in warnings."""
     messages = parse_auth_log(lines).select("message")
     invalid = messages.where(F.col("message").rlike(INVALID_USER)).select(
         F.regexp_extract("message", INVALID_USER, 2).alias("ip"),
@@ -88,6 +92,7 @@ def suspicious_sources(lines: DataFrame) -> DataFrame:
 
 
 def accepted_logins(lines: DataFrame) -> DataFrame:
+    """Successful logins with method, user, source address and port."""
     parsed = parse_auth_log(lines).where(F.col("message").rlike(ACCEPTED))
     return parsed.select(
         "log_file", "line_no", "host",
@@ -98,6 +103,8 @@ def accepted_logins(lines: DataFrame) -> DataFrame:
 
 
 def security_report(lines: DataFrame, min_failures: int = 10) -> DataFrame:
+    """One-row security summary: event totals, accepted logins, distinct IPv4 addresses, suspicious
+    and top attacker."""
     raw = auth_lines(lines)
     parsed = parse_auth_log(lines)
     failures = failed_logins(lines)

@@ -60,10 +60,12 @@ def _is_late(orders_alias: str = "") -> Column:
 # ---------------------------------------------------------------- buyers and payments
 
 def customers_by_state(m) -> DataFrame:
+    """Customer records (one per order-level customer id) per customer state."""
     return m.mkt_customers.groupBy("customer_state").agg(_count().alias("customer_count"))
 
 
 def top_buyers(m, k: int = 10) -> DataFrame:
+    """The k persons who paid the most, with their number of distinct orders."""
     per_order = (m.mkt_orders.select("order_id", "customer_id")
                  .join(m.mkt_customers.select("customer_id", "customer_unique_id"), "customer_id")
                  .join(_order_payments(m), "order_id"))
@@ -82,11 +84,14 @@ def _payment_stats(df: DataFrame) -> list[Column]:
 
 
 def payment_summary(m) -> DataFrame:
+    """Count, extremes, mean and total payment value per payment type, undefined payments excluded."""
     p = m.mkt_payments.where(F.col("payment_type") != "not_defined")
     return p.groupBy("payment_type").agg(*_payment_stats(p))
 
 
 def installment_summary(m, min_rows: int = 100) -> DataFrame:
+    """Credit-card payment statistics per installment count 1-12, for counts with at least
+    ``min_rows`` payments."""
     p = m.mkt_payments.where((F.col("payment_type") == "credit_card")
                              & F.col("payment_installments").between(1, 12))
     return (p.groupBy("payment_installments").agg(*_payment_stats(p))
@@ -94,6 +99,7 @@ def installment_summary(m, min_rows: int = 100) -> DataFrame:
 
 
 def large_orders(m, min_items: int = 5, k: int = 10) -> DataFrame:
+    """The k delivered orders with the most item rows, with item, freight and combined totals."""
     delivered = m.mkt_orders.where(F.col("order_status") == DELIVERED).select("order_id")
     per_order = m.mkt_order_items.groupBy("order_id").agg(
         _count().alias("item_count"), F.sum("price").alias("item_total"),
@@ -105,6 +111,8 @@ def large_orders(m, min_items: int = 5, k: int = 10) -> DataFrame:
 
 
 def seller_state_summary(m, min_sellers: int = 100, min_revenue: float = 1000000) -> DataFrame:
+    """Sellers, items sold and item revenue per seller state, for states with many sellers and high
+    revenue."""
     per_seller = m.mkt_order_items.groupBy("seller_id").agg(
         _count().alias("n"), F.sum("price").alias("revenue"))
     return (per_seller.join(m.mkt_sellers.select("seller_id", "seller_state"), "seller_id")
@@ -116,6 +124,7 @@ def seller_state_summary(m, min_sellers: int = 100, min_revenue: float = 1000000
 
 
 def category_revenue(m, k: int = 10, keep_untranslated: bool = False) -> DataFrame:
+    """Top k English categories by item revenue, with distinct orders, items sold and mean item price."""
     if keep_untranslated:
         products = (m.mkt_products.where(F.col("product_category_name").isNotNull())
                     .select("product_id", "product_category_name"))
@@ -132,6 +141,7 @@ def category_revenue(m, k: int = 10, keep_untranslated: bool = False) -> DataFra
 
 
 def premium_categories(m, price: float = 500, min_items: int = 20) -> DataFrame:
+    """Price statistics of items priced at or above ``price`` per English category with enough of them."""
     items = _items_with_english_category(m).where(F.col("price") >= F.lit(price))
     return (items.groupBy("category").agg(
         _count().alias("premium_item_count"), F.min("price").alias("minimum_price"),
@@ -141,6 +151,8 @@ def premium_categories(m, price: float = 500, min_items: int = 20) -> DataFrame:
 
 
 def reviews_by_status(m, min_reviews: int = 10) -> DataFrame:
+    """Review score statistics per order status (every review row counts), for statuses with enough
+    reviews."""
     joined = m.mkt_orders.select("order_id", "order_status").join(
         m.mkt_reviews.select("order_id", "review_score"), "order_id")
     return (joined.groupBy("order_status").agg(
@@ -151,6 +163,7 @@ def reviews_by_status(m, min_reviews: int = 10) -> DataFrame:
 
 def freight_by_state(m) -> DataFrame:
     # Items are reduced to one row per order before meeting orders and customers.
+    """Freight statistics of delivered item rows per customer state."""
     per_order = m.mkt_order_items.groupBy("order_id").agg(
         _count().alias("n"), F.min("freight_value").alias("lo"), F.max("freight_value").alias("hi"),
         F.sum("freight_value").alias("total"))
@@ -165,6 +178,7 @@ def freight_by_state(m) -> DataFrame:
 
 
 def busy_cities(m, min_orders: int = 500) -> DataFrame:
+    """Customer (state, city) spellings with at least ``min_orders`` delivered orders."""
     orders = m.mkt_orders.where(F.col("order_status") == DELIVERED).select("order_id", "customer_id")
     joined = orders.join(m.mkt_customers.select("customer_id", "customer_state", "customer_city"),
                          "customer_id")
@@ -182,6 +196,7 @@ def _items_with_states(m) -> DataFrame:
 
 
 def same_state_sales(m, min_orders: int = 500) -> DataFrame:
+    """Sales where buyer and seller share a state, per state, for states with enough such orders."""
     same = _items_with_states(m).where(F.col("seller_state") == F.col("customer_state"))
     return (same.groupBy(F.col("customer_state").alias("state")).agg(
         F.count_distinct("order_id").alias("order_count"),
@@ -192,12 +207,15 @@ def same_state_sales(m, min_orders: int = 500) -> DataFrame:
 
 
 def orders_by_status_month(m) -> DataFrame:
+    """Order counts per status and purchase month."""
     return (m.mkt_orders.groupBy("order_status",
                                  month_label("order_purchase_timestamp").alias("purchase_month"))
             .agg(_count().alias("orders")))
 
 
 def monthly_delivered(m) -> DataFrame:
+    """Delivered orders, distinct buyers and total payment per purchase month (payments summed per
+    order first)."""
     orders = (m.mkt_orders.where(F.col("order_status") == DELIVERED)
               .select("order_id", "customer_id",
                       month_label("order_purchase_timestamp").alias("purchase_month")))
@@ -216,6 +234,8 @@ def _delivered_with_dates(m) -> DataFrame:
 
 
 def delivery_performance(m) -> DataFrame:
+    """Per customer state: delivered orders, mean actual and estimated delivery days, percent late
+    by calendar date."""
     orders = _delivered_with_dates(m).join(
         m.mkt_customers.select("customer_id", "customer_state"), "customer_id")
     late = _is_late()
@@ -229,6 +249,7 @@ def delivery_performance(m) -> DataFrame:
 
 
 def reviews_by_lateness(m) -> DataFrame:
+    """Score statistics of delivered orders' latest reviews, on-time against late."""
     orders = _delivered_with_dates(m).select("order_id", _is_late().alias("is_late"))
     scored = orders.join(latest_review_scores(m.mkt_reviews).select("order_id", "review_score"),
                          "order_id")
@@ -238,6 +259,7 @@ def reviews_by_lateness(m) -> DataFrame:
 
 
 def payment_by_review_score(m) -> DataFrame:
+    """Orders, mean and total order payment per latest review score, each order counted once."""
     scored = (latest_review_scores(m.mkt_reviews).select("order_id", "review_score")
               .join(_order_payments(m), "order_id"))
     return scored.groupBy("review_score").agg(
@@ -246,6 +268,7 @@ def payment_by_review_score(m) -> DataFrame:
 
 
 def freight_burden(m, min_items: int = 500, k: int = 10) -> DataFrame:
+    """English categories where freight is the largest share of price plus freight (top k, enough items)."""
     per_cat = _items_with_english_category(m).groupBy("category").agg(
         _count().alias("item_rows"), F.sum("price").alias("item_revenue"),
         F.sum("freight_value").alias("freight_total"))
@@ -256,6 +279,7 @@ def freight_burden(m, min_items: int = 500, k: int = 10) -> DataFrame:
 
 
 def supply_coverage(m) -> DataFrame:
+    """Per customer state, the distinct sellers and seller states that supplied its orders."""
     pairs = (m.mkt_order_items.select("order_id", "seller_id")
              .join(m.mkt_orders.select("order_id", "customer_id"), "order_id")
              .join(m.mkt_customers.select("customer_id", "customer_state"), "customer_id")
@@ -285,6 +309,7 @@ def _seller_item_totals(items: DataFrame) -> DataFrame:
 
 
 def seller_leaderboard(m, k: int = 15, min_revenue: float = 0) -> DataFrame:
+    """Top k sellers by item revenue with items, distinct orders, location and rank."""
     located = (_seller_item_totals(m.mkt_order_items)
                .join(m.mkt_sellers.select("seller_id", "seller_city", "seller_state"), "seller_id")
                .where(F.col("item_revenue") >= F.lit(min_revenue)))
@@ -294,10 +319,12 @@ def seller_leaderboard(m, k: int = 15, min_revenue: float = 0) -> DataFrame:
 
 
 def high_revenue_sellers(m, min_revenue: float = 100000) -> DataFrame:
+    """Sellers whose item revenue reaches ``min_revenue``, with item and order counts."""
     return _seller_item_totals(m.mkt_order_items).where(F.col("item_revenue") >= F.lit(min_revenue))
 
 
 def seller_delivered_sales(m, min_orders: int = 100) -> DataFrame:
+    """Seller totals over delivered orders, for sellers with at least ``min_orders`` of them."""
     delivered = m.mkt_orders.where(F.col("order_status") == DELIVERED).select("order_id")
     items = m.mkt_order_items.join(delivered, "order_id", "left_semi")
     return (items.groupBy("seller_id").agg(
@@ -311,6 +338,7 @@ def _seller_revenue(m) -> DataFrame:
 
 
 def seller_state_share(m, min_revenue: float = 0) -> DataFrame:
+    """Each seller's revenue beside its seller state's revenue and its percentage share."""
     sellers = _seller_revenue(m).join(m.mkt_sellers.select("seller_id", "seller_state"), "seller_id")
     # One row per state; joined back by state (a tiny table the planner broadcasts).
     states = sellers.groupBy("seller_state").agg(F.sum("seller_revenue").alias("state_revenue"))
@@ -322,6 +350,7 @@ def seller_state_share(m, min_revenue: float = 0) -> DataFrame:
 
 
 def seller_state_rank(m) -> DataFrame:
+    """Row number, rank and dense rank of sellers by revenue within their state."""
     sellers = _seller_revenue(m).join(m.mkt_sellers.select("seller_id", "seller_state"), "seller_id")
     ranked = group_ranks(sellers, ["seller_state"], "seller_revenue", [F.col("seller_id").asc()])
     return ranked.select("seller_state", "seller_id", "seller_revenue",
@@ -331,6 +360,7 @@ def seller_state_rank(m) -> DataFrame:
 
 
 def seller_category_diversity(m, min_categories: int = 20) -> DataFrame:
+    """Sellers selling in at least ``min_categories`` English categories, with items and revenue."""
     return (_items_with_english_category(m).groupBy("seller_id").agg(
         F.count_distinct("category").alias("category_count"), _count().alias("item_count"),
         F.sum("price").alias("item_revenue"))
@@ -338,6 +368,7 @@ def seller_category_diversity(m, min_categories: int = 20) -> DataFrame:
 
 
 def seller_concentration(m, share: float = 0.8) -> DataFrame:
+    """Sellers whose leading category brings at least ``share`` of their item revenue."""
     items = (m.mkt_order_items.select("seller_id", "product_id", "price")
              .join(m.mkt_products.select("product_id", "product_category_name"), "product_id", "left")
              .join(m.mkt_category_names, "product_category_name", "left")
@@ -359,6 +390,7 @@ def seller_concentration(m, share: float = 0.8) -> DataFrame:
 
 
 def seller_review_quality(m, min_orders: int = 100, min_score: float = 4.0) -> DataFrame:
+    """Review statistics per seller (weighted by item), for busy sellers with a high mean score."""
     joined = m.mkt_order_items.select("seller_id", "order_id").join(
         m.mkt_reviews.select("order_id", "review_score"), "order_id")
     return (joined.groupBy("seller_id").agg(
@@ -369,6 +401,7 @@ def seller_review_quality(m, min_orders: int = 100, min_score: float = 4.0) -> D
 
 
 def seller_local_split(m, min_orders: int = 100) -> DataFrame:
+    """Each busy seller's revenue from buyers in its own state against other states."""
     items = _items_with_states(m)
     same = F.col("seller_state") == F.col("customer_state")
     zero = F.lit(0).cast("decimal(22,2)")
@@ -382,6 +415,7 @@ def seller_local_split(m, min_orders: int = 100) -> DataFrame:
 
 def seller_monthly(m, year: int = 2023, min_orders: int = 50) -> DataFrame:
     # Half-open range on the raw timestamp, so the scan can skip row groups.
+    """Orders and item revenue per seller and purchase month of one year, for busy seller-months."""
     start, end = f"{year}-01-01 00:00:00", f"{year + 1}-01-01 00:00:00"
     orders = (m.mkt_orders
               .where((F.col("order_purchase_timestamp") >= F.lit(start).cast("timestamp_ntz"))
@@ -394,6 +428,7 @@ def seller_monthly(m, year: int = 2023, min_orders: int = 50) -> DataFrame:
 
 
 def active_sellers(m) -> DataFrame:
+    """Active sellers and distinct seller-order pairs per purchase month."""
     pairs = m.mkt_order_items.select("order_id", "seller_id").distinct()
     months = m.mkt_orders.select("order_id", month_label("order_purchase_timestamp").alias("purchase_month"))
     return (pairs.join(months, "order_id").groupBy("purchase_month").agg(
@@ -401,6 +436,7 @@ def active_sellers(m) -> DataFrame:
 
 
 def above_average_sellers(m) -> DataFrame:
+    """Sellers whose item revenue exceeds the mean seller revenue."""
     revenue = _seller_revenue(m)
     # The mean over sellers is a scalar subquery: computed once, then compared per row.
     mean = revenue.select(exact_mean("seller_revenue")).scalar()
@@ -410,6 +446,7 @@ def above_average_sellers(m) -> DataFrame:
 
 
 def seller_reach(m, k: int = 20) -> DataFrame:
+    """The k sellers serving the most distinct customer states, with their location."""
     pairs = (m.mkt_order_items.select("order_id", "seller_id")
              .join(m.mkt_orders.select("order_id", "customer_id"), "order_id")
              .join(m.mkt_customers.select("customer_id", "customer_state"), "customer_id")
@@ -421,6 +458,8 @@ def seller_reach(m, k: int = 20) -> DataFrame:
 
 
 def seller_scorecard(m, min_orders: int = 200, min_reviewed: int = 100, k: int = 20) -> DataFrame:
+    """Seller dashboard: sales and freight, reviewed orders and mean latest score, on-time percent,
+    for high-volume sellers."""
     items = m.mkt_order_items
     sales = items.groupBy("seller_id").agg(
         _count().alias("item_count"), F.count_distinct("order_id").alias("order_count"),
@@ -445,6 +484,8 @@ def seller_scorecard(m, min_orders: int = 200, min_reviewed: int = 100, k: int =
 
 
 def seller_revenue_trend(m) -> DataFrame:
+    """Per seller and active month: revenue, running revenue and the mean over the last three
+    active months."""
     items = m.mkt_order_items.select("order_id", "seller_id", "price").join(
         m.mkt_orders.select("order_id", month_label("order_purchase_timestamp").alias("purchase_month")),
         "order_id")
@@ -461,6 +502,7 @@ def seller_revenue_trend(m) -> DataFrame:
 
 
 def seller_review_trend(m) -> DataFrame:
+    """Centred three-review moving mean of each seller's latest review scores, one per seller-order pair."""
     pairs = m.mkt_order_items.select("seller_id", "order_id").distinct()
     reviews = latest_review_scores(m.mkt_reviews).select("order_id", "review_creation_date", "review_score")
     rows = pairs.join(reviews, "order_id")
@@ -483,6 +525,7 @@ def seller_review_trend(m) -> DataFrame:
 
 
 def seller_pareto(m, p: float = 0.8) -> DataFrame:
+    """Sellers by revenue with their running share of all revenue, marking the head that reaches ``p``."""
     revenue = _seller_revenue(m)
     total = revenue.select(F.sum("seller_revenue")).scalar()
     ranked = with_position(revenue, [F.col("seller_revenue").desc(), F.col("seller_id").asc()],
@@ -499,6 +542,7 @@ def seller_pareto(m, p: float = 0.8) -> DataFrame:
 
 
 def seller_revenue_bands(m, bands: int = 10) -> DataFrame:
+    """Ten equal-count revenue bands per seller, with percent rank and cumulative distribution."""
     revenue = _seller_revenue(m)
     n = revenue.select(F.count(F.lit(1))).scalar()
     ranked = with_rank_stats(revenue, "seller_revenue", [F.col("seller_id").asc()])
@@ -513,6 +557,7 @@ def seller_revenue_bands(m, bands: int = 10) -> DataFrame:
 # ---------------------------------------------------------------- trends and categories
 
 def monthly_trend(m) -> DataFrame:
+    """Per month: order count with its three-row mean, delivered revenue with its running total."""
     orders = m.mkt_orders.select("order_id", "order_status",
                                  month_label("order_purchase_timestamp").alias("purchase_month"))
     order_counts = orders.groupBy("purchase_month").agg(_count().alias("order_count"))
@@ -532,6 +577,8 @@ def monthly_trend(m) -> DataFrame:
 
 
 def monthly_sales_calendar(m) -> DataFrame:
+    """Delivered revenue for every calendar month of the purchase span (zero-filled) and a true
+    three-month mean."""
     orders = m.mkt_orders
     span = orders.agg(F.min("order_purchase_timestamp").alias("lo"),
                       F.max("order_purchase_timestamp").alias("hi"))
@@ -554,6 +601,7 @@ def monthly_sales_calendar(m) -> DataFrame:
 
 
 def category_growth(m) -> DataFrame:
+    """Month-over-month revenue change per English category against its previous active month."""
     items = (_items_with_english_category(m).select("order_id", "category", "price")
              .join(m.mkt_orders.select("order_id",
                                        month_label("order_purchase_timestamp").alias("purchase_month")),
@@ -568,6 +616,7 @@ def category_growth(m) -> DataFrame:
 
 
 def category_top_products(m, k: int = 3) -> DataFrame:
+    """The top k product revenues per English category (ties included) and the gap to the leader."""
     per_product = _items_with_english_category(m).groupBy("category", "product_id").agg(
         F.sum("price").alias("product_revenue"))
     ranked = group_ranks(per_product, ["category"], "product_revenue", [F.col("product_id").asc()])
@@ -579,6 +628,7 @@ def category_top_products(m, k: int = 3) -> DataFrame:
 
 
 def order_price_bounds(m) -> DataFrame:
+    """Every item of a multi-item order beside the order's first and last item price."""
     items = m.mkt_order_items.select("order_id", "order_item_id", "price")
     bounds = (items.groupBy("order_id").agg(
         _count().alias("n"), F.min_by("price", "order_item_id").alias("first_item_price"),
@@ -594,6 +644,8 @@ def _person_orders(m) -> DataFrame:
 
 
 def buyer_timeline(m) -> DataFrame:
+    """Per person and order: payment, previous payment and change, next purchase and days until it,
+    first and last purchase."""
     orders = (_person_orders(m).select("customer_unique_id", "order_id", "order_purchase_timestamp")
               .join(_order_payments(m), "order_id", "left"))
     w = Window.partitionBy("customer_unique_id").orderBy("order_purchase_timestamp", "order_id")
@@ -612,6 +664,7 @@ def buyer_timeline(m) -> DataFrame:
 
 
 def buyer_lifetime_value(m) -> DataFrame:
+    """Per person's orders: sequence, running payments and lifetime payments."""
     orders = (_person_orders(m).select("customer_unique_id", "order_id", "order_purchase_timestamp")
               .join(_order_payments(m), "order_id", "left")
               .withColumn("order_payment", F.coalesce("order_payment", F.lit(0).cast("decimal(22,2)"))
@@ -627,6 +680,7 @@ def buyer_lifetime_value(m) -> DataFrame:
 
 
 def repeat_buyers(m) -> DataFrame:
+    """Persons with more than one order, with their first and last purchase."""
     return (_person_orders(m).groupBy("customer_unique_id").agg(
         F.count_distinct("order_id").alias("orders"),
         F.min("order_purchase_timestamp").alias("first_purchase"),
@@ -635,6 +689,7 @@ def repeat_buyers(m) -> DataFrame:
 
 
 def buyer_cohorts(m) -> DataFrame:
+    """Persons, repeat persons and later orders per month of first purchase."""
     persons = _person_orders(m).groupBy("customer_unique_id").agg(
         F.min("order_purchase_timestamp").alias("first_ts"),
         F.count_distinct("order_id").alias("orders"))
@@ -644,6 +699,8 @@ def buyer_cohorts(m) -> DataFrame:
 
 
 def order_reconciliation(m, tolerance: float = 0.01) -> DataFrame:
+    """Each order as balanced, underpaid, overpaid or incomplete, comparing item-plus-freight with
+    payments."""
     items = m.mkt_order_items.groupBy("order_id").agg(
         F.sum(F.col("price") + F.col("freight_value")).alias("item_total"))
     pays = m.mkt_payments.groupBy("order_id").agg(F.sum("payment_value").alias("payment_total"))
@@ -662,6 +719,7 @@ def order_reconciliation(m, tolerance: float = 0.01) -> DataFrame:
 
 
 def late_streaks(m) -> DataFrame:
+    """Per person's delivered orders: lateness, transitions into and out of lateness, and streak groups."""
     orders = (_delivered_with_dates(m)
               .join(m.mkt_customers.select("customer_id", "customer_unique_id"), "customer_id")
               .select("customer_unique_id", "order_id", "order_purchase_timestamp",
@@ -684,6 +742,7 @@ def late_streaks(m) -> DataFrame:
 # ---------------------------------------------------------------- pivots and crosstabs
 
 def payment_type_month_pivot(m) -> DataFrame:
+    """Payment totals per purchase month with one column per payment type and an overall total."""
     pays = m.mkt_payments.select("order_id", "payment_type", "payment_value").join(
         m.mkt_orders.select("order_id", month_label("order_purchase_timestamp").alias("purchase_month")),
         "order_id")
@@ -696,6 +755,7 @@ def payment_type_month_pivot(m) -> DataFrame:
 
 
 def category_item_counts_all(m) -> DataFrame:
+    """Items sold and revenue for every declared category, zero for those that sold nothing."""
     per_cat = (m.mkt_order_items.select("product_id", "price")
                .join(m.mkt_products.select("product_id", "product_category_name"), "product_id")
                .groupBy("product_category_name").agg(_count().alias("items_sold"),
@@ -711,6 +771,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def orders_by_weekday_hour(m) -> DataFrame:
+    """Order counts by weekday and hour with 'All' margins; empty cells are zero."""
     cells = m.mkt_orders.select(weekday_name("order_purchase_timestamp").alias("weekday"),
                                 F.date_format("order_purchase_timestamp", "HH").alias("hour"))
     cube = (cells.cube("weekday", "hour").agg(_count().alias("orders"),
@@ -750,6 +811,7 @@ def delivery_time_quantiles(m, probabilities=(0.25, 0.5, 0.75, 0.9)) -> DataFram
 
 
 def missing_dates_by_status(m) -> DataFrame:
+    """Per order status: how often approval, carrier and delivery dates are missing, all or some of them."""
     a = F.col("order_approved_at").isNull()
     c = F.col("order_delivered_carrier_date").isNull()
     d = F.col("order_delivered_customer_date").isNull()

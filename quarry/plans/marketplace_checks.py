@@ -26,12 +26,14 @@ TABLE_KEYS = {
 
 
 def marketplace_profile(m) -> DataFrame:
+    """Per column of every marketplace table: type, rows, nulls, null percent and exact distinct values."""
     frames = [profile_columns(getattr(m, t), t) for t in MARKETPLACE_TABLES]
     return union_all(frames).select("table_name", "column_name", "data_type", "rows",
                                     "null_count", "null_percent", "distinct_count")
 
 
 def marketplace_foreign_keys(m) -> DataFrame:
+    """Child rows whose parent row is missing, for each relationship between marketplace tables."""
     checks = [
         ("orders without customer", m.mkt_orders, m.mkt_customers, "customer_id", "customer_id", False),
         ("items without order", m.mkt_order_items, m.mkt_orders, "order_id", "order_id", False),
@@ -49,6 +51,7 @@ def marketplace_foreign_keys(m) -> DataFrame:
 
 
 def marketplace_row_counts(m, expected: dict[str, int] | None = None) -> DataFrame:
+    """Actual row counts of the marketplace tables against caller-supplied expected counts."""
     expected = expected or {}
     frames = []
     for t in MARKETPLACE_TABLES:
@@ -72,6 +75,7 @@ def value_rules() -> dict[str, dict[str, Column]]:
 
 
 def marketplace_constraint_check(m) -> DataFrame:
+    """Key-null, key-duplicate and value-range violations per marketplace table, reported not enforced."""
     frames = []
     rules = value_rules()
     for t in MARKETPLACE_TABLES:
@@ -92,6 +96,7 @@ HEX32 = "[0-9a-f]{32}"
 
 
 def marketplace_format_check(m) -> DataFrame:
+    """Valid and invalid counts of ZIP, state and identifier formats."""
     return union_all([
         format_counts(m.mkt_customers, "customer_zip", "customer_zip_code_prefix", "[0-9]{5}"),
         format_counts(m.mkt_sellers, "seller_zip", "seller_zip_code_prefix", "[0-9]{5}"),
@@ -109,6 +114,7 @@ def clean_city_name(city: Column) -> Column:
 
 
 def zip_city_dependency(m, normalize: bool = False) -> DataFrame:
+    """ZIP prefixes with more than one city spelling (optionally after normalising), with the spellings."""
     pairs = (m.mkt_customers.select(F.col("customer_zip_code_prefix").alias("zip"),
                                     F.col("customer_city").alias("city"))
              .unionByName(m.mkt_sellers.select(F.col("seller_zip_code_prefix").alias("zip"),
@@ -122,6 +128,7 @@ def zip_city_dependency(m, normalize: bool = False) -> DataFrame:
 
 
 def city_name_cleanup(m) -> DataFrame:
+    """Normalised customer city names per state with the number of raw spellings and customers behind each."""
     return (m.mkt_customers.withColumn("clean_city", clean_city_name(F.col("customer_city")))
             .groupBy("customer_state", "clean_city")
             .agg(F.count_distinct("customer_city").alias("raw_spellings"),

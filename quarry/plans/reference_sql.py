@@ -11,6 +11,7 @@ from importlib import resources
 
 
 def reference_sql() -> dict[str, str]:
+    """Reference SQL of every report that has one, keyed by report name."""
     folder = resources.files("quarry.plans") / "sql"
     return {item.name.removesuffix(".sql"): item.read_text(encoding="utf-8")
             for item in folder.iterdir() if item.name.endswith(".sql")}

@@ -56,6 +56,7 @@ def _sales_measures() -> list[Column]:
 
 
 def sales_summary(lines: DataFrame) -> DataFrame:
+    """Revenue, units, invoices and customers of cleaned sales by month, country and product."""
     sales = clean_sales(lines)
     null_text = F.lit(None).cast("string")
     by_month = sales.groupBy(F.col("InvoiceMonth").alias("value")).agg(*_sales_measures()).select(
@@ -72,6 +73,7 @@ def sales_summary(lines: DataFrame) -> DataFrame:
 
 
 def basket_summary(lines: DataFrame) -> DataFrame:
+    """One row per invoice of cleaned sales: date, buyer, country, revenue, units and distinct products."""
     return clean_sales(lines).groupBy("InvoiceNo").agg(
         F.min("InvoiceDate").alias("invoice_date"), F.min("CustomerID").alias("customer_id"),
         F.min("Country").alias("country"), F.sum("LineRevenue").alias("basket_revenue"),
@@ -79,6 +81,8 @@ def basket_summary(lines: DataFrame) -> DataFrame:
 
 
 def customer_ranking(lines: DataFrame) -> DataFrame:
+    """Known customers by spend on valid lines (duplicates kept) with invoices, units, last
+    purchase and dense rank."""
     kept = lines.where(F.col("CustomerID").isNotNull() & _valid_sale())
     per_customer = kept.groupBy("CustomerID").agg(
         F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("total_spent"),
@@ -92,6 +96,8 @@ def customer_ranking(lines: DataFrame) -> DataFrame:
 
 
 def sku_ranking(lines: DataFrame) -> DataFrame:
+    """Stock codes by units sold on valid lines with revenue, invoices, commonest description and
+    dense rank."""
     kept = lines.where(_valid_sale())
     per_code = kept.groupBy("StockCode").agg(
         F.sum("Quantity").alias("units_sold"),
@@ -103,6 +109,7 @@ def sku_ranking(lines: DataFrame) -> DataFrame:
 
 
 def invoice_ranking(lines: DataFrame, k: int = 100) -> DataFrame:
+    """The k largest and k smallest invoices by amount over valid lines, with dense rank over all invoices."""
     kept = lines.where(_valid_sale())
     per_invoice = kept.groupBy("InvoiceNo").agg(
         F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("total_amount"),
@@ -116,6 +123,8 @@ def invoice_ranking(lines: DataFrame, k: int = 100) -> DataFrame:
 
 
 def return_losses(lines: DataFrame) -> DataFrame:
+    """Negative-quantity lines per reason (cancellation or adjustment) and in total: rows, units,
+    anonymous rows, value lost."""
     neg = lines.where(F.col("Quantity") < 0).withColumn(
         "reason_group", F.when(_cancelled(), "Cancellation / return")
         .otherwise("Stock or administrative adjustment"))
@@ -130,6 +139,7 @@ def return_losses(lines: DataFrame) -> DataFrame:
 
 
 def rfm(lines: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Recency, frequency and monetary value of every known customer of the cleaned sales."""
     sales = clean_sales(lines).where(F.col("CustomerID").isNotNull())
     if as_of is None:
         as_of_col = sales.select(F.date_add(F.to_date(F.max("InvoiceDate")), 1)).scalar()
@@ -145,6 +155,7 @@ def rfm(lines: DataFrame, as_of: str | None = None) -> DataFrame:
 
 
 def return_rates(lines: DataFrame) -> DataFrame:
+    """Share of sold units that come back through cancellations, per product and per country."""
     rows = lines.select(*LINE_COLUMNS).distinct()
     sold = F.when(_valid_sale(), F.col("Quantity"))
     returned = F.when(_cancelled() & (F.col("Quantity") < 0), -F.col("Quantity"))
@@ -180,11 +191,14 @@ def invoice_pricing(lines: DataFrame) -> DataFrame:
 
 
 def column_profile(lines: DataFrame) -> DataFrame:
+    """Per raw column: type, nulls, null percent and exact distinct values."""
     return profile_columns(lines).select("column_name", "data_type", "null_count", "null_percent",
                                          "distinct_count")
 
 
 def rule_flags(lines: DataFrame) -> DataFrame:
+    """Raw lines breaking each business rule (duplicates, cancellations, non-positive values,
+    missing data) with percents."""
     rows = lines.select(F.count(F.lit(1))).scalar()
     simple = rule_counts(lines, {
         "cancelled_invoice": _cancelled(),
@@ -204,6 +218,8 @@ def rule_flags(lines: DataFrame) -> DataFrame:
 
 
 def cancel_crosstab(lines: DataFrame) -> DataFrame:
+    """Crosstab of non-positive quantity against cancellation invoices with margins; all nine cells
+    present."""
     flags = lines.select((F.col("Quantity") <= 0).cast("string").alias("q"),
                          _cancelled().cast("string").alias("c"))
     cube = flags.cube("q", "c").agg(F.count(F.lit(1)).alias("rows"), F.grouping("q").alias("gq"),
@@ -220,6 +236,7 @@ def cancel_crosstab(lines: DataFrame) -> DataFrame:
 
 
 def quantity_outliers(lines: DataFrame) -> DataFrame:
+    """Lines whose quantity exceeds the upper interquartile fence of positive quantities."""
     positive = lines.where(F.col("Quantity") > 0)
     q = positive.select(F.percentile(F.col("Quantity").cast("double"), [0.25, 0.75]).alias("q"))
     fence = q.select(F.col("q")[1] + F.lit(1.5) * (F.col("q")[1] - F.col("q")[0])).scalar()
@@ -227,14 +244,17 @@ def quantity_outliers(lines: DataFrame) -> DataFrame:
 
 
 def numeric_describe(lines: DataFrame) -> DataFrame:
+    """Count, mean, deviation, extremes and exact percentiles of Quantity and UnitPrice."""
     return describe_numeric(lines, ["Quantity", "UnitPrice"])
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Invoice lines occurring more than once, with their number of copies."""
     return duplicate_rows(lines.select(*LINE_COLUMNS))
 
 
 def catalog_compare(lines: DataFrame) -> DataFrame:
+    """Each stock code as adjustment, both, only sales, only cancellations or neither."""
     per_code = lines.groupBy("StockCode").agg(
         F.bool_or(~_cancelled() & (F.col("Quantity") > 0)).alias("in_sales"),
         F.bool_or(_cancelled()).alias("in_cancellations"))
@@ -248,6 +268,7 @@ def catalog_compare(lines: DataFrame) -> DataFrame:
 
 
 def customer_order_summary(lines: DataFrame) -> DataFrame:
+    """Per known customer of cleaned sales: sorted distinct invoices and stock codes, units and spend."""
     sales = clean_sales(lines).where(F.col("CustomerID").isNotNull())
     return sales.groupBy("CustomerID").agg(
         F.sort_array(F.collect_set("InvoiceNo")).alias("invoices"),

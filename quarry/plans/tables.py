@@ -204,6 +204,7 @@ def incremental_copy(spark: SparkSession, source: DataFrame, ts_column: str, tar
 
 
 def read_incremental_target(spark: SparkSession, target_dir: str, columns: list[str]) -> DataFrame:
+    """The copied rows of an incremental target, without the run folders' partition column."""
     return spark.read.parquet(target_dir).select(*columns)
 
 
@@ -267,4 +268,5 @@ def compact(spark: SparkSession, df: DataFrame, input_bytes: int, target_dir: st
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Union of frames by column name."""
     return reduce(lambda a, b: a.unionByName(b), frames)

@@ -26,10 +26,12 @@ ACCESS_COLUMNS = ["log_file", "line_no", *REQUEST_FIELDS]
 
 
 def access_lines(lines: DataFrame) -> DataFrame:
+    """Lines of web access files, spread over all cores when read from few files."""
     return spread(lines.where(F.col("log_file").startswith("access/")))
 
 
 def classified_access_lines(lines: DataFrame) -> DataFrame:
+    """Access lines with blank and accepted flags and their parsed request fields."""
     return parse_access_lines(access_lines(lines))
 
 
@@ -96,6 +98,7 @@ def enrich_requests(lines: DataFrame, mapping: DataFrame) -> DataFrame:
 
 
 def unlocated_percent(enriched: DataFrame) -> DataFrame:
+    """Requests and the percent of them without a country."""
     return enriched.agg(F.count(F.lit(1)).alias("requests"),
                         percent(F.count_if(F.col("country").isNull()), F.count(F.lit(1)))
                         .alias("unlocated_percent"))
@@ -118,6 +121,7 @@ def traffic_overview(lines: DataFrame) -> DataFrame:
 
 
 def status_class(status: str = "status_code"):
+    """Status class name of an HTTP status code column."""
     s = F.col(status)
     return (F.when(s.between(100, 199), "informational").when(s.between(200, 299), "successful")
             .when(s.between(300, 399), "redirection").when(s.between(400, 499), "client_error")
@@ -156,6 +160,7 @@ def traffic_breakdown(lines: DataFrame) -> DataFrame:
 
 
 def error_report(lines: DataFrame) -> DataFrame:
+    """Client and server error counts with their share of all requests, per class and per status code."""
     req = access_requests(lines)
     total = req.select(F.count(F.lit(1))).scalar()
     share = F.coalesce(percent(F.col("requests"), total), F.lit(0.0))
@@ -173,6 +178,7 @@ def error_report(lines: DataFrame) -> DataFrame:
 
 
 def error_top_urls(lines: DataFrame, k: int = 5) -> DataFrame:
+    """The k URLs with the most client errors and the k with the most server errors."""
     req = access_requests(lines)
     frames = []
     for name, lo, hi in (("4xx", 400, 499), ("5xx", 500, 599)):
@@ -184,6 +190,8 @@ def error_top_urls(lines: DataFrame, k: int = 5) -> DataFrame:
 
 
 def geo_traffic(enriched: DataFrame) -> DataFrame:
+    """Requests, distinct addresses and errors per country, state and city; unlocated traffic is
+    its own group."""
     frames = []
     for level in ("country", "state", "city"):
         frames.append(enriched.groupBy(F.col(level).alias("place")).agg(
@@ -196,6 +204,7 @@ def geo_traffic(enriched: DataFrame) -> DataFrame:
 
 
 def traffic_by_time(lines: DataFrame) -> DataFrame:
+    """Requests per UTC day and hour of day, the busiest of each, and unparsed timestamps."""
     req = access_requests(lines).select("ts")
     days = (req.where(F.col("ts").isNotNull())
             .groupBy(F.date_format(utc_date("ts"), "yyyy-MM-dd").alias("bucket"))
@@ -214,6 +223,7 @@ def traffic_by_time(lines: DataFrame) -> DataFrame:
 
 
 def search_logs(lines: DataFrame, pattern: str = "Failed password", file_prefix: str = "") -> DataFrame:
+    """Lines matching a regular expression, optionally within files with a given prefix."""
     selected = lines.where(F.col("log_file").startswith(file_prefix)) if file_prefix else lines
     return selected.where(F.coalesce(F.col("line").rlike(pattern), F.lit(False))).select(
         "log_file", "line_no", "line")
@@ -229,6 +239,7 @@ def search_log_files(spark, path_glob: str, pattern: str) -> DataFrame:
 
 
 def log_file_inventory(lines: DataFrame) -> DataFrame:
+    """Per log file: lines, blank lines, first and last position and whether positions are gap-free."""
     per_file = lines.groupBy("log_file").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(is_blank(F.col("line"))).alias("blank_lines"),
         F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"),

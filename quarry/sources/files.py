@@ -84,10 +84,12 @@ def write_parquet(df: DataFrame, path: str, codec: str = "snappy", block_size: i
 
 
 def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write ORC files."""
     df.write.mode(mode).orc(path)
 
 
 def read_orc(spark: SparkSession, path: str) -> DataFrame:
+    """Read ORC files."""
     return spark.read.orc(path)
 
 

@@ -22,6 +22,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -46,6 +47,7 @@ def data_file_sizes(spark: SparkSession, path: str) -> list[int]:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst``; true on success."""
     fs, hsrc = _fs_and_path(spark, src)
     _, hdst = _fs_and_path(spark, dst)
     return bool(fs.rename(hsrc, hdst))

@@ -81,6 +81,7 @@ def dedup_stream(events: DataFrame, delay: str = "1 day") -> DataFrame:
 
 
 def run_to_files(stream: DataFrame, path: str, checkpoint: str, mode: str = "append") -> None:
+    """Run a stream into a Parquet file sink until the available input is processed."""
     _run(stream.writeStream.format("parquet").outputMode(mode).option("path", path)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
@@ -121,6 +122,7 @@ def failure_stream(lines: DataFrame, year: int = 2024, delay: str = "10 minutes"
 
 
 def alert_stream(failures: DataFrame, threshold: int = 5, size: str = "1 hour") -> DataFrame:
+    """Per tumbling window and address, failures reaching ``threshold``."""
     counts = (failures.groupBy(F.window("event_time", size), "ip")
               .agg(F.count(F.lit(1)).alias("failures")))
     return counts.where(F.col("failures") >= threshold).select(
@@ -154,6 +156,7 @@ def run_failed_login_alerts(lines: DataFrame, history_path: str, alerts_path: st
 
 
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts written so far (an empty frame before the first)."""
     if not storage.exists(spark, alerts_path):
         return spark.createDataFrame([], "window_start timestamp, ip string, failures bigint")
     return spark.read.parquet(alerts_path).select("window_start", "ip", "failures")
