@@ -102,3 +102,8 @@ def security_report(spark: SparkSession, data_dir: str, min_failures: int = 10)
 def accepted_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful logins with method, user, source address and port."""
     return authlogs.accepted_logins(_lines(spark, data_dir))
+
+
+def weblog_daily_uniques(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day of accepted requests: requests and distinct client addresses."""
+    return weblogs.daily_uniques(_lines(spark, data_dir))

@@ -222,6 +222,14 @@ def traffic_by_time(lines: DataFrame) -> DataFrame:
     return buckets.select("grain", "bucket", "requests", "busiest").unionByName(unparsed)
 
 
+def daily_uniques(lines: DataFrame) -> DataFrame:
+    """Per UTC day of accepted requests: requests and distinct client addresses (trimmed),
+    to follow traffic growth; requests without a valid time are left out."""
+    req = access_requests(lines).where(F.col("ts").isNotNull())
+    return req.groupBy(utc_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count_distinct(F.trim("ip")).alias("distinct_ips"))
+
+
 def search_logs(lines: DataFrame, pattern: str = "Failed password", file_prefix: str = "") -> DataFrame:
     """Lines matching a regular expression, optionally within files with a given prefix."""
     selected = lines.where(F.col("log_file").startswith(file_prefix)) if file_prefix else lines
