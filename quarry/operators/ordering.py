@@ -3,14 +3,18 @@
 A window without ``partitionBy`` moves every row to one task. For entity-grain
 positions (ranks of millions of sellers, surrogate keys, change sequence numbers) this
 module instead range-partitions the rows on the order keys, sorts inside each range,
-checkpoints that layout so it cannot change between the two passes, counts the rows (and
-optionally sums a measure) per range, and turns those per-range totals into offsets.
-Only one small row per range ever reaches the driver.
+writes that layout once, counts the rows (and optionally sums measures) per range, and
+turns those per-range totals into offsets with a window over the ranges themselves.
+
+The number of ranges follows the estimated input size (about 256 MB per range, never
+fewer than the session's shuffle partitions, at most ``MAX_RANGES``), so a range stays
+small whatever the data volume. The per-range table has one row per range, which bounds
+the size of its broadcast; nothing is collected to the driver.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,10 +23,24 @@ from quarry.session import new_work_dir
 
 _PID, _MID = "__range_id", "__row_in_range"
 
+TARGET_RANGE_BYTES = 256 * 1024 * 1024
+MAX_RANGES = 50_000
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    """Catalyst's size estimate of ``df`` (from file sizes; no job is run)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return 0
 
-def _ranges(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+
+def range_count(df: DataFrame) -> int:
+    """Ranges for a global order of ``df``: enough that each holds about
+    ``TARGET_RANGE_BYTES``, at least the shuffle partitions, at most ``MAX_RANGES``."""
+    base = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+    by_size = math.ceil(_estimated_bytes(df) / TARGET_RANGE_BYTES)
+    return int(min(MAX_RANGES, max(base, by_size)))
 
 
 def range_layout(df: DataFrame, order: list[Column]) -> DataFrame:
@@ -35,7 +53,7 @@ def range_layout(df: DataFrame, order: list[Column]) -> DataFrame:
     it twice), and the result survives the loss of an executor."""
     spark = df.sparkSession
     path = new_work_dir(spark, "layout")
-    (df.repartitionByRange(_ranges(df), *order)
+    (df.repartitionByRange(range_count(df), *order)
      .sortWithinPartitions(*order)
      .withColumn(_PID, F.spark_partition_id())
      .withColumn(_MID, F.monotonically_increasing_id())
@@ -51,58 +69,38 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def literal_lookup(mapping: dict, key: Column, dtype: str | None = None) -> Column:
-    """Look ``key`` up in a small literal map (one entry per range, never per row)."""
-    if not mapping:
-        return F.lit(None).cast(dtype) if dtype else F.lit(None)
-    entries = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
-    value = F.element_at(entries, key)
-    return value.cast(dtype) if dtype else value
-
-
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
                   running: dict[str, Column] | None = None) -> DataFrame:
     """Add a 1-based position in the total order ``order`` (which must break all ties).
 
     ``running`` maps output names to numeric columns whose running sum in that order is
     also added (sum of all rows up to and including the current one). Decimal sums stay
-    exact: the within-range part is a JVM window over the range, the carry-in from earlier
-    ranges is a literal offset.
+    exact: the within-range part is a window over one range, the carry-in from earlier
+    ranges comes from the per-range totals.
     """
     running = running or {}
     measures = {f"__m{i}": expr for i, expr in enumerate(running.values())}
     staged = df.select("*", *[expr.alias(alias) for alias, expr in measures.items()])
-    laid_out = range_layout(staged, order)
-
-    totals = (laid_out.groupBy(_PID)
-              .agg(F.count(F.lit(1)).alias("n"), F.min(_MID).alias("first"),
-                   *[F.sum(alias).alias(alias) for alias in measures])
-              .orderBy(_PID).collect())
-    row_offsets = dict(zip([r[_PID] for r in totals],
-                           [0, *accumulate(r["n"] for r in totals)][:-1]))
-    first_ids = {r[_PID]: r["first"] for r in totals}
-    sum_offsets = {}
-    for alias in measures:
-        values = [r[alias] if r[alias] is not None else 0 for r in totals]
-        sum_offsets[alias] = dict(zip([r[_PID] for r in totals], [0, *accumulate(values)][:-1]))
-
-    def lookup(mapping: dict, dtype: str | None = None) -> Column:
-        if not mapping:
-            return F.lit(0)
-        keys = list(mapping)
-        expr = F.create_map(*[x for k in keys for x in (F.lit(k), F.lit(mapping[k]))])
-        value = F.element_at(expr, F.col(_PID))
-        return value.cast(dtype) if dtype else value
-
-    result = laid_out.withColumn(
-        name, (lookup(row_offsets, "long") + F.col(_MID) - lookup(first_ids, "long") + 1).cast("long"))
+    laid = range_layout(staged, order)
+
+    per_range = laid.groupBy(_PID).agg(
+        F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__first"),
+        *[F.sum(alias).alias(f"{alias}_total") for alias in measures])
+    # One row per range (bounded by MAX_RANGES): earlier ranges' totals are the offsets.
+    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_range.select(
+        _PID, "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__row_offset"),
+        *[F.coalesce(F.sum(f"{alias}_total").over(before), F.lit(0)).alias(f"{alias}_offset")
+          for alias in measures])
+    joined = laid.join(F.broadcast(offsets), _PID)
+    result = joined.withColumn(
+        name, (F.col("__row_offset") + F.col(_MID) - F.col("__first") + 1).cast("long"))
     if measures:
         within = Window.partitionBy(_PID).orderBy(_MID).rowsBetween(Window.unboundedPreceding, 0)
         for out_name, alias in zip(running, measures):
-            dtype = dict(laid_out.dtypes)[alias]
-            result = result.withColumn(
-                out_name, F.sum(alias).over(within) + lookup(sum_offsets[alias], dtype))
-    return result.drop(_PID, _MID, *measures)
+            result = result.withColumn(out_name, F.sum(alias).over(within) + F.col(f"{alias}_offset"))
+    helpers = [_PID, _MID, "__first", "__row_offset", *measures, *[f"{a}_offset" for a in measures]]
+    return result.drop(*helpers)
 
 
 def with_dense_rank(df: DataFrame, value: str, descending: bool = True,
@@ -110,7 +108,7 @@ def with_dense_rank(df: DataFrame, value: str, descending: bool = True,
     """Dense rank of ``value`` over all rows (equal values share a rank, no gaps).
 
     Ranks are positions of the distinct values, so only the distinct values are ordered;
-    the result joins back on the value. ``df`` is checkpointed first so both sides of
+    the result joins back on the value. ``df`` is materialised first so both sides of
     that join see the same values (a floating-point sum recomputed in another order can
     differ in its last bits).
     """
