@@ -94,10 +94,10 @@ def orders_database_export(spark: SparkSession, data_dir: str, url: str | None =
                         F.max("order_purchase_timestamp").alias("hi")).first()
     back = formats.read_jdbc_by_range(spark, url, table, "order_purchase_timestamp",
                                       bounds["lo"], bounds["hi"], partitions)
-    return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c)
-                         for c in ORDER_COLUMNS]).select(
-        *[F.col(c).cast("timestamp_ntz").alias(c) if "timestamp" in c or c.endswith(("_at", "_date"))
-          else F.col(c) for c in ORDER_COLUMNS])
+    # Databases may return upper-case names and zoned timestamps: restore the schema.
+    by_name = {c.lower(): c for c in back.columns}
+    return back.select(*[F.col(by_name[f.name.lower()]).cast(f.dataType).alias(f.name)
+                         for f in orders.schema.fields])
 
 
 def nested_orders_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -195,11 +195,15 @@ def marketplace_star_schema(spark: SparkSession, data_dir: str, out_dir: str | N
 def weblog_parquet_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Accepted access lines as typed requests (repeats kept)."""
     out_dir = out_dir or new_work_dir(spark, "weblog-store")
-    requests = weblogs.access_requests(load_table(spark, data_dir, "log_lines"))
+    lines = load_table(spark, data_dir, "log_lines")
+    requests = weblogs.access_requests(lines)
     per_day, report = formats.store_requests_by_day(spark, requests, f"{out_dir}/requests")
     checked = report.first()
     if checked["missing_rows"] or checked["extra_rows"]:
         raise RuntimeError(f"stored requests differ from the parsed input: {checked.asDict()}")
+    # Bytes stored against the raw access text, kept beside the table for inspection.
+    formats.stored_size_report(spark, f"{out_dir}/requests", weblogs.access_lines(lines)).write.mode(
+        "errorifexists").json(f"{out_dir}/size_report")
     return per_day
 
 

@@ -157,6 +157,10 @@ def write_month_partitions(spark: SparkSession, orders: DataFrame, path: str, ta
         if month < keep_from:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (purchase_month='{month}')")
     after = spark.table(table).groupBy("purchase_month").agg(F.count(F.lit(1)).alias("rows_after"))
+    # Reading the kept month range touches only those partitions' folders.
+    kept_rows = read_month_range(spark, table, keep_from, "9999-12").count()
+    if kept_rows != orders.where(month_label("order_purchase_timestamp") >= keep_from).count():
+        raise RuntimeError("kept partitions do not hold the rows written for them")
     return written.join(after, "purchase_month", "left").select(
         "purchase_month", "rows_written", (F.col("purchase_month") >= keep_from).alias("kept"),
         F.coalesce("rows_after", F.lit(0)).cast("long").alias("rows_after"))
