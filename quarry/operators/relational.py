@@ -66,24 +66,25 @@ def group_ranks(df: DataFrame, group: list[str], value: str, tiebreak: list[Colu
     key = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
     gkeys = [F.col(g).asc_nulls_first() for g in group]
     rows = with_position(df, [*gkeys, key, *tiebreak], "__pos")
-    group_first = rows.groupBy(*group).agg(F.min("__pos").alias("__gfirst"),
-                                           F.count(F.lit(1)).alias("group_rows"))
+    # Everything per (group, value) and per group is assembled on the small tables first;
+    # the row set is joined once, at the end.
     value_bounds = rows.groupBy(*group, value).agg(F.min("__pos").alias("__vfirst"),
-                                                   F.max("__pos").alias("__vlast"))
-    # Distinct values come from the checkpointed rows, not from ``df`` again, so a
-    # floating-point value cannot change between the two uses.
-    distinct_values = with_position(rows.select(*group, value).distinct(), [*gkeys, key], "__dpos")
-    dense_first = distinct_values.groupBy(*group).agg(F.min("__dpos").alias("__dfirst"))
-    dense = join_null_safe(distinct_values, dense_first, group)
-    out = join_null_safe(rows, group_first, group)
-    out = join_null_safe(out, value_bounds, [*group, value])
-    out = join_null_safe(out, dense, [*group, value])
+                                                   F.max("__pos").alias("__vlast"),
+                                                   F.count(F.lit(1)).alias("__vrows"))
+    # Distinct values in order: __vfirst is unique per value and follows (group, value).
+    dense = with_position(value_bounds, [*gkeys, F.col("__vfirst").asc()], "__dpos")
+    per_group = dense.groupBy(*group).agg(F.min("__vfirst").alias("__gfirst"),
+                                          F.min("__dpos").alias("__dfirst"),
+                                          F.sum("__vrows").alias("group_rows"))
+    per_value = join_null_safe(dense, per_group, group)
+    out = join_null_safe(rows, per_value, [*group, value])
     return (out
             .withColumn("row_number", (F.col("__pos") - F.col("__gfirst") + 1).cast("int"))
             .withColumn("rank", (F.col("__vfirst") - F.col("__gfirst") + 1).cast("int"))
             .withColumn("dense_rank", (F.col("__dpos") - F.col("__dfirst") + 1).cast("int"))
             .withColumn("value_last", (F.col("__vlast") - F.col("__gfirst") + 1).cast("long"))
-            .drop("__pos", "__gfirst", "__vfirst", "__vlast", "__dpos", "__dfirst"))
+            .withColumn("group_rows", F.col("group_rows").cast("long"))
+            .drop("__pos", "__gfirst", "__vfirst", "__vlast", "__vrows", "__dpos", "__dfirst"))
 
 
 def multiset_difference_counts(a: DataFrame, b: DataFrame) -> DataFrame:
