@@ -27,14 +27,21 @@ def _suffix() -> str:
     return uuid.uuid4().hex[:10]
 
 
-def marketplace_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each source as ``cur_<name>`` below ``target_dir`` (blank strings as null, placeholder
-    category rows added). A curated table that already holds rows is left alone, so a rerun after a
-    stop completes only the missing tables. Each table is written to a staging folder and renamed
-    into place when complete."""
+ORDER_KEYED = {"mkt_orders": "order_id", "mkt_order_items": "order_id", "mkt_payments": "order_id",
+               "mkt_reviews": "order_id"}
+
+
+def marketplace_load(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     table_prefix: str | None = None) -> DataFrame:
+    """Load the eight marketplace tables into curated ``cur_<name>`` tables below ``out_dir``
+    (blank strings as null, placeholder category rows added), registered in the catalog as
+    ``<table_prefix><name>``; safe to rerun after a stop. Reports rows read and written."""
     out_dir = out_dir or new_work_dir(spark, "curated")
     t = Tables(spark, data_dir)
-    return tables.load_curated(spark, {name: getattr(t, name) for name in MARKETPLACE_TABLES}, out_dir)
+    # Orders and their children are bucketed on order_id, so reports joining them from
+    # the curated tables reuse that partitioning instead of shuffling.
+    return tables.load_curated(spark, {name: getattr(t, name) for name in MARKETPLACE_TABLES}, out_dir,
+                               bucket_keys=ORDER_KEYED, table_prefix=table_prefix or f"cur_{_suffix()}_")
 
 
 def _seller_revenue_of(items: DataFrame) -> DataFrame:

@@ -44,11 +44,24 @@ def _row_count(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()
 
 
-def load_curated(spark: SparkSession, sources: dict[str, DataFrame], target_dir: str) -> DataFrame:
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
+def load_curated(spark: SparkSession, sources: dict[str, DataFrame], target_dir: str,
+                 bucket_keys: dict[str, str] | None = None, buckets: int | None = None,
+                 table_prefix: str | None = None) -> DataFrame:
     """Write each source as ``cur_<name>`` below ``target_dir`` (blank strings as null,
     placeholder category rows added). A curated table that already holds rows is left
     alone, so a rerun after a stop completes only the missing tables. Each table is
-    written to a staging folder and renamed into place when complete."""
+    written to a staging folder and renamed into place when complete.
+
+    ``bucket_keys`` maps table names to a key column: those tables are written hash-
+    bucketed and sorted on the key into ``buckets`` buckets, and, with ``table_prefix``,
+    registered as bucketed catalog tables, so later joins and aggregations on that key
+    between them need no shuffle."""
+    bucket_keys = bucket_keys or {}
+    n_buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     report = []
     for name, df in sources.items():
         curated = blank_strings_to_null(df)
@@ -59,19 +72,49 @@ def load_curated(spark: SparkSession, sources: dict[str, DataFrame], target_dir:
             curated = curated.unionByName(extra)
         rows_read = df.count()
         path = f"{target_dir.rstrip('/')}/cur_{name}"
+        key = bucket_keys.get(name)
         if _row_count(spark, path) == 0:
-            staging = f"{target_dir.rstrip('/')}/_staging/cur_{name}-{uuid.uuid4().hex[:12]}"
-            curated.write.mode("errorifexists").parquet(staging)
+            run = uuid.uuid4().hex[:12]
+            staging = f"{target_dir.rstrip('/')}/_staging/cur_{name}-{run}"
+            if key:
+                # Bucketed files carry their bucket id in the file name, so they can be
+                # moved and registered again under the final location.
+                staging_table = f"curated_staging_{run}"
+                (curated.write.format("parquet").bucketBy(n_buckets, key).sortBy(key)
+                 .option("path", staging).saveAsTable(staging_table))
+                spark.sql(f"DROP TABLE {staging_table}")
+            else:
+                curated.write.mode("errorifexists").parquet(staging)
             if storage.exists(spark, path):
                 # An earlier run left the table folder empty: add the new files to it.
                 spark.read.parquet(staging).write.mode("append").parquet(path)
             elif not storage.rename(spark, staging, path):
                 raise RuntimeError(f"could not publish {path}")
+        if table_prefix:
+            table = f"{table_prefix}{name}"
+            if not spark.catalog.tableExists(table):
+                clustered = (f" CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n_buckets} BUCKETS"
+                             if key else "")
+                spark.sql(f"CREATE TABLE {table} ({_ddl(curated)}) USING parquet{clustered} LOCATION '{path}'")
         report.append((name, rows_read, placeholders, _row_count(spark, path)))
     return spark.createDataFrame(report, "table_name string, rows_read bigint, placeholder_rows bigint, "
                                          "rows_written bigint")
 
 
+class CuratedTables:
+    """Attribute access to curated tables registered as ``<prefix><name>`` (bucketed
+    tables keep their bucketing when read by name)."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self.spark = spark
+        self.prefix = prefix
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        return self.spark.table(f"{self.prefix}{name}")
+
+
 # ---------------------------------------------------------------- purge with cascade
 
 def purge_orders(orders: DataFrame, children: dict[str, DataFrame], status: str = "canceled"
