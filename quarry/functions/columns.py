@@ -68,3 +68,10 @@ def utc_date(ts: Column | str) -> Column:
 def utc_hour(ts: Column | str) -> Column:
     """UTC hour of day (0-23) of an instant, independent of the session time zone."""
     return F.pmod(F.floor(utc_epoch_seconds(ts) / F.lit(3600)), F.lit(24)).cast("int")
+
+
+def collated(value: Column | str, collation: str = "UNICODE_CI_AI") -> Column:
+    """The column under a collation, so comparisons, grouping and ordering ignore case
+    and accents ('UNICODE_CI_AI') or only case ('UNICODE_CI')."""
+    value = F.col(value) if isinstance(value, str) else value
+    return F.collate(value, collation)

@@ -42,5 +42,8 @@ def apply_groups(df: DataFrame, keys: list[str], fn: Callable[[pd.DataFrame], pd
 def aggregate_groups(df: DataFrame, keys: list[str], column: str, fn: Callable[[pd.Series], object],
                      return_type: str, output: str) -> DataFrame:
     """A caller's aggregate over each group's values (a grouped-aggregate pandas UDF)."""
-    udf = F.pandas_udf(fn, return_type)
+    def aggregate(values: pd.Series) -> object:
+        return fn(values)
+
+    udf = F.pandas_udf(aggregate, return_type)
     return df.groupBy(*keys).agg(udf(F.col(column)).alias(output))

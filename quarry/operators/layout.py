@@ -21,11 +21,15 @@ def create_table_as(df: DataFrame, name: str, fmt: str = "parquet") -> None:
 
 
 def external_table(spark: SparkSession, name: str, schema: str, path: str, fmt: str = "parquet",
-                   options: dict | None = None) -> None:
-    """Register existing files as a table; dropping it keeps the files."""
+                   options: dict | None = None, partition_by: list[str] | None = None) -> None:
+    """Register existing files as a table; dropping it keeps the files. Partitioned
+    folders (``col=value``) are registered with their partitions."""
     opts = ", ".join(f"'{k}' '{v}'" for k, v in (options or {}).items())
+    parts = f"PARTITIONED BY ({', '.join(partition_by)}) " if partition_by else ""
     spark.sql(f"CREATE TABLE {name} ({schema}) USING {fmt} "
-              + (f"OPTIONS ({opts}) " if opts else "") + f"LOCATION '{path}'")
+              + (f"OPTIONS ({opts}) " if opts else "") + parts + f"LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
 
 
 def load_table(df: DataFrame, name: str, mode: str = "append") -> bool:

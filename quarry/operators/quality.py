@@ -149,9 +149,9 @@ def mark_duplicates(df: DataFrame, subset: list[str], keep: str = "first", order
     packed = F.struct(*[F.col(c) for c in df.columns])
     survivors = df.groupBy(*subset).agg(chooser(packed, F.struct(*order)).alias("__row")).select("__row.*")
     flagged = survivors.withColumn("__survivor", F.lit(True))
-    joined = df.join(flagged, [F.col(c).eqNullSafe(flagged[c]) for c in df.columns], "left")
-    return joined.select(*[df[c] for c in df.columns],
-                         (~F.coalesce(F.col("__survivor"), F.lit(False))).alias("is_duplicate"))
+    from quarry.operators.relational import join_null_safe
+    joined = join_null_safe(df, flagged, list(df.columns), how="left")
+    return joined.select(*df.columns, (~F.coalesce(F.col("__survivor"), F.lit(False))).alias("is_duplicate"))
 
 
 def iqr_outliers(df: DataFrame, column: str, lower: bool = False) -> DataFrame:
