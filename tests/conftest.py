@@ -31,7 +31,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="quarry-tests", shuffle_partitions=8)
+    session = build_session("local[4]", app_name="quarry-tests", shuffle_partitions=8,
+                            extra={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quarry-test-warehouse-")})
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-test-checkpoints-"))
     session.sparkContext.setLogLevel("ERROR")

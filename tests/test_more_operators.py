@@ -81,26 +81,28 @@ def test_joins_and_quality(spark):
 
 
 def test_catalog_and_layout(spark, workdir):
+    import uuid
+    tag = uuid.uuid4().hex[:8]
     df = spark.createDataFrame([(1, "2024-01", 5.0), (2, "2024-02", 7.0), (3, "2024-03", 9.0)],
                                "id int, month string, v double")
     layout.write_partitioned(df, f"{workdir}/p", F.col("month"), "month_part")
-    layout.external_table(spark, "ext_sales_test", "id int, month string, v double, month_part string",
+    layout.external_table(spark, f"ext_sales_test_{tag}", "id int, month string, v double, month_part string",
                           f"{workdir}/p", partition_by=["month_part"])
-    assert layout.read_partitions(spark, "ext_sales_test", "month_part", values=["2024-02"]).count() == 1
-    layout.drop_partitions(spark, "ext_sales_test", "month_part", ["2024-01"])
-    assert spark.table("ext_sales_test").count() == 2
-    layout.create_table_as(df, "managed_sales_test")
-    assert layout.load_table(df, "managed_sales_test", mode="if_empty") is False
-    layout.load_table(df, "managed_sales_test", mode="overwrite")
-    assert spark.table("managed_sales_test").count() == 3
-    layout.create_view(spark, "sales_view_test", "SELECT id FROM managed_sales_test WHERE v > 6")
-    assert spark.table("sales_view_test").count() == 2
-    layout.temp_table(df.where("v > 8"), "temp_sales_test")
-    assert spark.table("temp_sales_test").count() == 1
+    assert layout.read_partitions(spark, f"ext_sales_test_{tag}", "month_part", values=["2024-02"]).count() == 1
+    layout.drop_partitions(spark, f"ext_sales_test_{tag}", "month_part", ["2024-01"])
+    assert spark.table(f"ext_sales_test_{tag}").count() == 2
+    layout.create_table_as(df, f"managed_sales_test_{tag}")
+    assert layout.load_table(df, f"managed_sales_test_{tag}", mode="if_empty") is False
+    layout.load_table(df, f"managed_sales_test_{tag}", mode="overwrite")
+    assert spark.table(f"managed_sales_test_{tag}").count() == 3
+    layout.create_view(spark, f"sales_view_test_{tag}", f"SELECT id FROM managed_sales_test_{tag} WHERE v > 6")
+    assert spark.table(f"sales_view_test_{tag}").count() == 2
+    layout.temp_table(df.where("v > 8"), f"temp_sales_test_{tag}")
+    assert spark.table(f"temp_sales_test_{tag}").count() == 1
     dictionary = layout.data_dictionary(spark)
-    assert dictionary.where("table_name = 'managed_sales_test'").count() == 3
-    layout.bucket_table(df, "bucketed_sales_test", ["id"], 4, sort_by=["id"])
-    assert spark.table("bucketed_sales_test").count() == 3
+    assert dictionary.where(f"table_name = 'managed_sales_test_{tag}'").count() == 3
+    layout.bucket_table(df, f"bucketed_sales_test_{tag}", ["id"], 4, sort_by=["id"])
+    assert spark.table(f"bucketed_sales_test_{tag}").count() == 3
     rows = layout.relayout_table(df, f"{workdir}/relayout", partition_by=["month"])
     assert rows == 3
     keyed = layout.assign_keys(df, [F.col("id").desc()], start=100, name="sk")
