@@ -17,6 +17,7 @@ from quarry.functions.logformat import is_blank, parse_access_lines
 from quarry.functions.network import with_ip_key
 from quarry.operators.quality import union_all
 from quarry.operators.ranges import range_lookup
+from quarry.operators.ordering import materialize
 from quarry.operators.relational import top_rows
 from quarry.sources.catalog import spread
 
@@ -145,9 +146,11 @@ def traffic_breakdown(lines: DataFrame) -> DataFrame:
         F.struct(F.lit("status_code").alias("d"), F.col("status_code").cast("string").alias("v")),
         F.struct(F.lit("status_class").alias("d"), status_class().alias("v")),
         *[F.struct(F.lit(d).alias("d"), F.col(d).alias("v")) for d in TOP_DIMENSIONS])
-    counts = (req.select(F.explode(pairs).alias("p"))
-              .groupBy(F.col("p.d").alias("dimension"), F.col("p.v").alias("value"))
-              .agg(F.count(F.lit(1)).alias("requests")))
+    # The counts (one row per distinct value) are written once, so the two ranking
+    # branches below do not each parse the log lines again.
+    counts = materialize(req.select(F.explode(pairs).alias("p"))
+                         .groupBy(F.col("p.d").alias("dimension"), F.col("p.v").alias("value"))
+                         .agg(F.count(F.lit(1)).alias("requests")))
     order = Window.partitionBy("dimension").orderBy(F.col("requests").desc(), F.col("value").asc())
     bounded = (counts.where(F.col("dimension").isin(*BOUNDED_DIMENSIONS))
                .withColumn("rank", F.row_number().over(order)))
@@ -178,15 +181,17 @@ def error_report(lines: DataFrame) -> DataFrame:
 
 
 def error_top_urls(lines: DataFrame, k: int = 5) -> DataFrame:
-    """The k URLs with the most client errors and the k with the most server errors."""
-    req = access_requests(lines)
-    frames = []
-    for name, lo, hi in (("4xx", 400, 499), ("5xx", 500, 599)):
-        counts = (req.where(F.col("status_code").between(lo, hi)).groupBy("url")
-                  .agg(F.count(F.lit(1)).alias("requests")))
-        top = top_rows(counts, [F.col("requests").desc(), F.col("url").asc()], k, "rank")
-        frames.append(top.select(F.lit(name).alias("error_class"), "url", "requests", "rank"))
-    return union_all(frames)
+    """The k URLs with the most client errors and the k with the most server errors.
+
+    One aggregation over (class, URL); the literal rank limit lets Spark keep only the
+    top k per class inside each partition before the shuffle."""
+    cls = (F.when(F.col("status_code").between(400, 499), "4xx")
+           .when(F.col("status_code").between(500, 599), "5xx"))
+    counts = (access_requests(lines).select(cls.alias("error_class"), "url").where(F.col("error_class").isNotNull())
+              .groupBy("error_class", "url").agg(F.count(F.lit(1)).alias("requests")))
+    order = Window.partitionBy("error_class").orderBy(F.col("requests").desc(), F.col("url").asc())
+    return (counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("error_class", "url", "requests", "rank"))
 
 
 def geo_traffic(enriched: DataFrame) -> DataFrame:
@@ -204,22 +209,27 @@ def geo_traffic(enriched: DataFrame) -> DataFrame:
 
 
 def traffic_by_time(lines: DataFrame) -> DataFrame:
-    """Requests per UTC day and hour of day, the busiest of each, and unparsed timestamps."""
+    """Requests per UTC day and hour of day, the busiest of each, and unparsed timestamps.
+
+    One parse and one aggregation over weighted (grain, bucket) pairs, plus one literal
+    zero row so the unparsed count is present even when it is 0; the busiest flag then
+    compares at most 24 hours and one row per day."""
     req = access_requests(lines).select("ts")
-    days = (req.where(F.col("ts").isNotNull())
-            .groupBy(F.date_format(utc_date("ts"), "yyyy-MM-dd").alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("requests")).withColumn("grain", F.lit("day")))
-    hours = (req.where(F.col("ts").isNotNull())
-             .groupBy(F.lpad(utc_hour("ts").cast("string"), 2, "0").alias("bucket"))
-             .agg(F.count(F.lit(1)).alias("requests")).withColumn("grain", F.lit("hour")))
-    # At most 24 hours and one row per day: small groups for the busiest flag.
+
+    def pair(grain: str, bucket, weight) -> F.Column:
+        return F.struct(F.lit(grain).alias("grain"), bucket.cast("string").alias("bucket"),
+                        F.lit(weight).cast("long").alias("w"))
+
+    pairs = F.when(F.col("ts").isNull(), F.array(pair("unparsed", F.lit(None), 1))).otherwise(F.array(
+        pair("day", F.date_format(utc_date("ts"), "yyyy-MM-dd"), 1),
+        pair("hour", F.lpad(utc_hour("ts").cast("string"), 2, "0"), 1)))
+    exploded = req.select(F.explode(pairs).alias("p")).select("p.*")
+    zero = req.sparkSession.createDataFrame([("unparsed", None, 0)], "grain string, bucket string, w bigint")
+    counts = exploded.unionByName(zero).groupBy("grain", "bucket").agg(F.sum("w").alias("requests"))
     busy = Window.partitionBy("grain")
-    buckets = days.unionByName(hours).withColumn(
-        "busiest", F.col("requests") == F.max("requests").over(busy))
-    unparsed = req.agg(F.count_if(F.col("ts").isNull()).alias("requests")).select(
-        F.lit("unparsed").alias("grain"), F.lit(None).cast("string").alias("bucket"), "requests",
-        F.lit(False).alias("busiest"))
-    return buckets.select("grain", "bucket", "requests", "busiest").unionByName(unparsed)
+    return counts.select("grain", "bucket", F.col("requests").cast("long").alias("requests"),
+                         ((F.col("grain") != "unparsed")
+                          & (F.col("requests") == F.max("requests").over(busy))).alias("busiest"))
 
 
 def daily_uniques(lines: DataFrame) -> DataFrame:
