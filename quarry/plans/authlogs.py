@@ -103,30 +103,35 @@ def accepted_logins(lines: DataFrame) -> DataFrame:
 
 
 def security_report(lines: DataFrame, min_failures: int = 10) -> DataFrame:
-    """One-row security summary: event totals, accepted logins, distinct IPv4 addresses, suspicious
-    and top attacker."""
-    raw = auth_lines(lines)
-    parsed = parse_auth_log(lines)
-    failures = failed_logins(lines)
-    per_ip = failures.groupBy("ip").agg(F.count(F.lit(1)).alias("n"))
+    """One-row security summary: event totals, accepted logins, distinct IPv4 addresses,
+    suspicious addresses and the top attacker.
+
+    Every auth line is parsed once into flags (and the failure's source address), from
+    which one aggregation gives the line counts; failures per address and the distinct
+    IPv4 set are the two other passes."""
+    parsed = parse_auth_lines(auth_lines(lines))
+    message = F.when(F.col("matched"), F.col("message"))
+    inner = unwrap_repeated(message)
+    is_failure = F.coalesce(inner.rlike(FAILED_PASSWORD), F.lit(False))
+    flagged = parsed.select(
+        "line", is_failure.alias("failure"),
+        F.when(is_failure, F.regexp_extract(inner, FAILED_PASSWORD, 3)).alias("failure_ip"),
+        F.coalesce(message.rlike(INVALID_USER), F.lit(False)).alias("invalid_user"),
+        F.coalesce(message.rlike(ACCEPTED), F.lit(False)).alias("accepted"))
+    counts = flagged.agg(
+        F.count(F.lit(1)).alias("total_lines"), F.count_if("failure").alias("failed_passwords"),
+        F.count_if(F.col("line").contains(AUTH_FAILURE_TEXT)).alias("authentication_failures"),
+        F.count_if("invalid_user").alias("invalid_user_events"),
+        F.count_if(F.col("line").contains(BREAK_IN_TEXT)).alias("breakin_warnings"),
+        F.count_if("accepted").alias("accepted_logins"))
+    per_ip = flagged.where("failure").groupBy(F.col("failure_ip").alias("ip")).agg(F.count(F.lit(1)).alias("n"))
     top = per_ip.orderBy(F.col("n").desc(), F.col("ip").asc()).limit(1)
     octets_ok = "forall(split(x, '\\\\.'), o -> cast(o as int) <= 255)"
-    ipv4s = (raw.select(F.explode(F.regexp_extract_all("line", F.lit(IPV4_ANYWHERE), 0)).alias("x"))
+    ipv4s = (auth_lines(lines).select(F.explode(F.regexp_extract_all("line", F.lit(IPV4_ANYWHERE), 0)).alias("x"))
              .where(F.expr(octets_ok)).select("x").distinct())
-    line_counts = raw.agg(
-        F.count(F.lit(1)).alias("total_lines"),
-        F.count_if(F.col("line").contains(AUTH_FAILURE_TEXT)).alias("authentication_failures"),
-        F.count_if(F.col("line").contains(BREAK_IN_TEXT)).alias("breakin_warnings"))
-    message_counts = parsed.agg(
-        F.count_if(F.col("message").rlike(INVALID_USER)).alias("invalid_user_events"),
-        F.count_if(F.col("message").rlike(ACCEPTED)).alias("accepted_logins"))
-    return line_counts.select(
-        "total_lines",
-        failures.select(F.count(F.lit(1))).scalar().alias("failed_passwords"),
-        "authentication_failures",
-        message_counts.select("invalid_user_events").scalar().alias("invalid_user_events"),
-        "breakin_warnings",
-        message_counts.select("accepted_logins").scalar().alias("accepted_logins"),
+    return counts.select(
+        "total_lines", "failed_passwords", "authentication_failures", "invalid_user_events",
+        "breakin_warnings", "accepted_logins",
         ipv4s.select(F.count(F.lit(1))).scalar().alias("distinct_ipv4"),
         per_ip.where(F.col("n") >= min_failures).select(F.count(F.lit(1))).scalar().alias("suspicious_ips"),
         top.select("ip").scalar().alias("top_attacker_ip"),
