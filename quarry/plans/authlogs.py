@@ -14,6 +14,7 @@ from quarry.functions.logformat import (ACCEPTED, AUTH_FAILURE_TEXT, BREAK_IN, B
                                         FAILED_PASSWORD, INVALID_USER, parse_auth_lines,
                                         unwrap_repeated)
 from quarry.operators.quality import union_all
+from quarry.operators.ordering import materialize
 from quarry.operators.relational import top_rows
 from quarry.sources.catalog import spread
 
@@ -63,32 +64,45 @@ def failed_logins_with_stamp(lines: DataFrame) -> DataFrame:
 
 
 def failed_login_summary(lines: DataFrame, k: int = 5) -> DataFrame:
-    """Failures per user name and per source address, with the top five of each ranked."""
+    """Failures per user name and per source address, with the top five of each ranked.
+
+    One aggregation over (kind, value) pairs, written once; the top k per kind come from
+    that small table and are joined back, so every value keeps its count."""
     events = failed_logins(lines)
+    pairs = F.array(F.struct(F.lit("user").alias("kind"), F.col("username").alias("value")),
+                    F.struct(F.lit("ip").alias("kind"), F.col("ip").alias("value")))
+    counts = materialize(events.select(F.explode(pairs).alias("p")).groupBy("p.kind", "p.value")
+                         .agg(F.count(F.lit(1)).alias("failures")))
     frames = []
-    for kind, column in (("user", "username"), ("ip", "ip")):
-        counts = events.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("failures"))
-        top = top_rows(counts, [F.col("failures").desc(), F.col("value").asc()], k, "top_rank").select(
+    for kind in ("user", "ip"):
+        of_kind = counts.where(F.col("kind") == kind)
+        top = top_rows(of_kind, [F.col("failures").desc(), F.col("value").asc()], k, "top_rank").select(
             "value", "top_rank")
-        frames.append(counts.join(top, "value", "left").select(
-            F.lit(kind).alias("kind"), "value", "failures", F.col("top_rank").cast("int")))
+        frames.append(of_kind.join(top, "value", "left").select(
+            "kind", "value", "failures", F.col("top_rank").cast("int")))
     return union_all(frames)
 
 
 def suspicious_sources(lines: DataFrame) -> DataFrame:
-    """Addresses seen both in invalid-user events and in break-in warnings."""
+    """Addresses seen both in invalid-user events and in break-in warnings.
+
+    Each message is classified once; one aggregation per address counts both kinds."""
     messages = parse_auth_log(lines).select("message")
-    invalid = messages.where(F.col("message").rlike(INVALID_USER)).select(
-        F.regexp_extract("message", INVALID_USER, 2).alias("ip"),
-        F.regexp_extract("message", INVALID_USER, 1).alias("user"))
-    breakin = messages.where(F.col("message").rlike(BREAK_IN)).select(
-        F.regexp_extract("message", BREAK_IN, 2).alias("ip"),
-        F.regexp_extract("message", BREAK_IN, 1).alias("name"))
-    inv = invalid.groupBy("ip").agg(F.count(F.lit(1)).alias("invalid_user_events"),
-                                    F.count_distinct("user").alias("distinct_invalid_users"))
-    brk = breakin.groupBy("ip").agg(F.count(F.lit(1)).alias("breakin_events"),
-                                    F.count_distinct("name").alias("distinct_breakin_names"))
-    return inv.join(brk, "ip")
+    invalid = F.col("message").rlike(INVALID_USER)
+    breakin = F.col("message").rlike(BREAK_IN)
+    events = messages.where(invalid | breakin).select(
+        F.when(invalid, F.lit("invalid")).otherwise(F.lit("breakin")).alias("kind"),
+        F.when(invalid, F.regexp_extract("message", INVALID_USER, 2))
+        .otherwise(F.regexp_extract("message", BREAK_IN, 2)).alias("ip"),
+        F.when(invalid, F.regexp_extract("message", INVALID_USER, 1))
+        .otherwise(F.regexp_extract("message", BREAK_IN, 1)).alias("name"))
+    is_invalid, is_breakin = F.col("kind") == "invalid", F.col("kind") == "breakin"
+    per_ip = events.groupBy("ip").agg(
+        F.count_if(is_invalid).alias("invalid_user_events"),
+        F.count_distinct(F.when(is_invalid, F.col("name"))).alias("distinct_invalid_users"),
+        F.count_if(is_breakin).alias("breakin_events"),
+        F.count_distinct(F.when(is_breakin, F.col("name"))).alias("distinct_breakin_names"))
+    return per_ip.where((F.col("invalid_user_events") > 0) & (F.col("breakin_events") > 0))
 
 
 def accepted_logins(lines: DataFrame) -> DataFrame:
