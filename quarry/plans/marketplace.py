@@ -53,7 +53,7 @@ def latest_review_scores(reviews: DataFrame) -> DataFrame:
                           ["review_score", "review_creation_date", "review_id"])
 
 
-def _is_late(orders_alias: str = "") -> Column:
+def _is_late() -> Column:
     return F.to_date("order_delivered_customer_date") > F.to_date("order_estimated_delivery_date")
 
 
