@@ -44,3 +44,23 @@ def test_range_lookup_against_python(spark, starts, keys):
     for i, k in points:
         expected = [t for lo, hi, t in ranges if k is not None and lo <= k <= hi]
         assert got[i] == (expected[0] if expected else None)
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.ip_addresses(v=4), st.ip_addresses(v=6)), min_size=1, max_size=30))
+def test_ip_keys_match_ipaddress(spark, addresses):
+    import ipaddress
+
+    from quarry.functions.network import with_ip_key
+    texts = []
+    for a in addresses:
+        texts.append(str(a))
+        if a.version == 6:
+            texts.append(a.exploded)
+    df = spark.createDataFrame([(t,) for t in texts], "ip string")
+    got = {r["ip"]: (r["ip_hex"], r["family"]) for r in with_ip_key(df).collect()}
+    for t in texts:
+        addr = ipaddress.ip_address(t)
+        if addr.version == 4:
+            addr = ipaddress.IPv6Address(b"\x00" * 10 + b"\xff\xff" + addr.packed)
+        assert got[t] == (f"{int(addr):032x}", ipaddress.ip_address(t).version), t
