@@ -28,7 +28,8 @@ SPACE = "▁"
 # No piece joins a character to a space mark after it, so every path meets where a run of
 # space marks begins.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
+ROWS_AT_ONCE = 500
 CACHED_PAIRS = 200_000
 
 
@@ -61,6 +62,7 @@ class PieceCoder:
         self.marks = [n for n in range(self.longest, 0, -1) if SPACE * n in self.ids]
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}  # words seen before the last change of caches
 
     def halves(self) -> dict[str, tuple[str, str]]:
         """The two pieces whose merging completes each piece. Pieces come in the order in
@@ -167,10 +169,13 @@ class PieceCoder:
             word = match[0]
             ids = words.get(word)
             if ids is None:
-                ids = self.word(word)
+                ids = self.older.get(word)
+                if ids is None:
+                    ids = self.word(word)
                 if len(word) <= 64:
                     if len(words) >= CACHED_WORDS:
-                        words.clear()
+                        self.older, words = words, {}
+                        self.words = words
                     words[word] = ids
             found += ids
         return np.array(found, dtype=np.int32)
@@ -215,13 +220,16 @@ def encoded_texts(docs: DataFrame, model: bytes, id_column: str = "doc_id", text
     is. Repeated rows stay as they are, and other columns are not looked at. A text that
     itself contains the space mark U+2581 comes back with spaces and so isn't restored.
     """
-    @F.pandas_udf("piece_ids array<int>, restored boolean")
-    def round_trip(texts: pd.Series) -> pd.DataFrame:
+    def round_trips(batches):
         own = coder(model)
-        ids = [None if t is None else own.encode(t) for t in texts]
-        same = [t is not None and own.decode(x.tolist()) == t for t, x in zip(texts, ids)]
-        return pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": same})
-
-    both = docs.select(F.col(id_column), round_trip(F.col(text_column)).alias("coded"))
-    return both.select(id_column, F.size("coded.piece_ids").alias("n_pieces"), "coded.piece_ids", "coded.restored") \
-        .withColumn("n_pieces", F.when(F.col("piece_ids").isNotNull(), F.col("n_pieces")))
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.iloc[at:at + ROWS_AT_ONCE]
+                ids = [None if t is None else own.encode(t) for t in part["text"]]
+                same = [t is not None and own.decode(x.tolist()) == t for t, x in zip(part["text"], ids)]
+                yield part[["id"]].assign(n_pieces=pd.array([None if x is None else len(x) for x in ids], dtype="Int32"), piece_ids=pd.Series(ids, dtype=object, index=part.index), restored=same)
+
+    # A numeric id with nulls would lose digits on the way through pandas.
+    kind = docs.schema[id_column].dataType
+    named = docs.select(F.col(id_column).cast("string").alias("id"), F.col(text_column).alias("text"))
+    return named.mapInPandas(round_trips, "id string, n_pieces int, piece_ids array<int>, restored boolean").withColumn("id", F.col("id").cast(kind)).withColumnRenamed("id", id_column)
