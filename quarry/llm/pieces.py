@@ -28,9 +28,9 @@ SPACE = "▁"
 # No piece joins a character to a space mark after it, so every path meets where a run of
 # space marks begins.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 150_000
+CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 500
-CACHED_PAIRS = 200_000
+CACHED_PAIRS = 500_000
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -60,6 +60,7 @@ class PieceCoder:
         made = self.halves()
         self.usable = {p for p in self.ids if len(p) == 1 or p in made}
         self.marks = [n for n in range(self.longest, 0, -1) if SPACE * n in self.ids]
+        self.sizes = [2, 3, 1, *range(4, self.longest + 1)]
         self.pairs: dict[tuple[str, str], bool] = {}
         self.words: dict[str, list[int]] = {}
         self.older: dict[str, list[int]] = {}  # words seen before the last change of caches
@@ -102,15 +103,18 @@ class PieceCoder:
         """Yield the pieces of ``text``, each as soon as no later character can change it."""
         last, base, usable, pairs, longest = {0: ""}, 0, self.usable, self.pairs, self.longest
         for end in range(1, len(text) + 1):
-            for start in range(end - 1, max(base, end - longest) - 1, -1):
-                piece = text[start:end]
-                if piece in usable or end - start == 1:
-                    pair = last[start], piece
+            # Exactly one piece fits at each boundary, so the usual sizes are tried first.
+            for size in self.sizes:
+                if size > end - base:
+                    continue
+                piece = text[end - size:end]
+                if piece in usable or size == 1:
+                    pair = last[end - size], piece
                     fits = pairs.get(pair)
                     if fits is None:
                         if len(pairs) >= CACHED_PAIRS:
                             pairs.clear()
-                        fits = pairs[pair] = not start or self.fits(*pair)
+                        fits = pairs[pair] = not pair[0] or self.fits(*pair)
                     if fits:
                         last[end] = piece
                         break
