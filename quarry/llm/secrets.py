@@ -20,7 +20,8 @@ from quarry.llm.spans import between, joined, matches
 # A run of token characters with a digit in it, or any value given to a credential's name.
 NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|client[_-]?secret|authorization|bearer|credential"
 CANDIDATE = (r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,200}[0-9])[A-Za-z0-9_+/=-]{16,}"
-             rf"|(?<=(?i:password|secret|token|pwd)\s?[:=]\s?[\"']?)[^\s\"']{{8,}}")
+             r"|(?<=[\s\"':=])"  # one character rules most places out before the names are looked for
+             rf"(?<=(?i:password|secret|token|pwd)\s?[:=]\s?[\"']?)[^\s\"']{{8,}}")
 BESIDE = 40  # characters on either side that count as neighbouring words
 HARMLESS = "commit|sha|md5|checksum|digest|uuid|guid|isbn|order|invoice|version|revision|build|id|ref|card|phone|tracking"
 # Words that name things in paths, identifiers and examples.
