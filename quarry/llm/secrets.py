@@ -108,14 +108,14 @@ def train_forest(findings: DataFrame) -> SecretForest:
 
 def judged(text: Column, forest: SecretForest) -> Column:
     """Array of ``(found, score)`` for each candidate in a text; null where there is none."""
+    # Each candidate with the text before and after it, cut out once for the whole text.
     parts = between(text, CANDIDATE)
-
-    def values(found: Column, i: Column) -> Column:
-        before = F.substring(F.element_at(parts, i + 1), -BESIDE, BESIDE)
-        return F.struct(found.alias("found"), F.array(*[v.cast("double") for v in features(before, found, F.element_at(parts, i + 2))]).alias("values"))
-
-    return F.when(text.rlike(CANDIDATE), F.transform(F.transform(matches(text, CANDIDATE), values), lambda c: F.struct(
-        c.found.alias("found"), forest.score(c.values).alias("score"))))
+    open_ended = F.zip_with(parts, matches(text, CANDIDATE), lambda p, m: F.struct(p.alias("before"), m.alias("found")))
+    placed = F.zip_with(open_ended, F.slice(parts, 2, F.size(parts)), lambda c, after: F.struct(
+        F.substring(c.before, -BESIDE, BESIDE).alias("before"), c.found.alias("found"), F.substring(after, 1, BESIDE).alias("after")))
+    values = F.transform(F.filter(placed, lambda c: c.found.isNotNull()), lambda c: F.struct(
+        c.found.alias("found"), F.array(*[v.cast("double") for v in features(c.before, c.found, c.after)]).alias("values")))
+    return F.when(text.rlike(CANDIDATE), F.transform(values, lambda c: F.struct(c.found.alias("found"), forest.score(c["values"]).alias("score"))))
 
 
 def secret_findings(docs: DataFrame, forest: SecretForest, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
