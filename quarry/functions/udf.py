@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 
 def sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
-    """Register a session SQL function, e.g. tax(amount DECIMAL(12,2), rate DECIMAL(5,2))
-    RETURNS DECIMAL(12,2) RETURN round(amount * rate / 100, 2)."""
+    """Register a session SQL function, for example with name ``tank_litres``, params
+    ``side_cm INT``, returns ``DOUBLE`` and body ``power(side_cm, 3) / 1000``."""
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
 
 

@@ -6,16 +6,14 @@ module instead range-partitions the rows on the order keys, sorts inside each ra
 writes that layout once, counts the rows (and optionally sums measures) per range, and
 turns those per-range totals into offsets with a window over the ranges themselves.
 
-The number of ranges follows the estimated input size (about 256 MB per range, never
-fewer than the session's shuffle partitions, at most ``MAX_RANGES``), so a range stays
-small whatever the data volume. The per-range table has one row per range, which bounds
-the size of its broadcast; nothing is collected to the driver.
+Ranges are the session's shuffle partitions, which adaptive execution joins by the bytes
+that were really written, so a small input gets few ranges after any number of joins. The
+per-range table has one row per range, which bounds the size of its broadcast; nothing is
+collected to the driver.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,26 +21,6 @@ from quarry.session import new_work_dir
 
 _PID, _MID = "__range_id", "__row_in_range"
 
-TARGET_RANGE_BYTES = 256 * 1024 * 1024
-MAX_RANGES = 50_000
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (from file sizes; no job is run)."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 0
-
-
-def range_count(df: DataFrame) -> int:
-    """Ranges for a global order of ``df``: enough that each holds about
-    ``TARGET_RANGE_BYTES``, at least the shuffle partitions, at most ``MAX_RANGES``."""
-    base = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
-    by_size = math.ceil(_estimated_bytes(df) / TARGET_RANGE_BYTES)
-    return int(min(MAX_RANGES, max(base, by_size)))
-
-
 def range_layout(df: DataFrame, order: list[Column]) -> DataFrame:
     """Rows range-partitioned and sorted by ``order``, tagged with their range id
     (``__range_id``) and a per-range increasing row id (``__row_in_range``).
@@ -53,7 +31,7 @@ def range_layout(df: DataFrame, order: list[Column]) -> DataFrame:
     it twice), and the result survives the loss of an executor."""
     spark = df.sparkSession
     path = new_work_dir(spark, "layout")
-    (df.repartitionByRange(range_count(df), *order)
+    (df.repartitionByRange(*order)
      .sortWithinPartitions(*order)
      .withColumn(_PID, F.spark_partition_id())
      .withColumn(_MID, F.monotonically_increasing_id())
@@ -86,7 +64,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     per_range = laid.groupBy(_PID).agg(
         F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__first"),
         *[F.sum(alias).alias(f"{alias}_total") for alias in measures])
-    # One row per range (bounded by MAX_RANGES): earlier ranges' totals are the offsets.
+    # One row per range (at most the session's shuffle partitions): earlier ranges' totals are the offsets.
     before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select(
         _PID, "__first", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__row_offset"),

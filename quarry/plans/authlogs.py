@@ -16,14 +16,13 @@ from quarry.functions.logformat import (ACCEPTED, AUTH_FAILURE_TEXT, BREAK_IN, B
 from quarry.operators.quality import union_all
 from quarry.operators.ordering import materialize
 from quarry.operators.relational import top_rows
-from quarry.sources.catalog import spread
 
 IPV4_ANYWHERE = r"\b\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}\b"
 
 
 def auth_lines(lines: DataFrame) -> DataFrame:
-    """Lines of SSH auth files, spread over all cores when read from few files."""
-    return spread(lines.where(F.col("log_file").startswith("auth/")))
+    """Lines of SSH auth files."""
+    return lines.where(F.col("log_file").startswith("auth/"))
 
 
 def parse_auth_log(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -34,6 +34,12 @@ def _valid_sale() -> Column:
     return ~_cancelled() & (F.col("Quantity") > 0) & (F.col("UnitPrice") > 0)
 
 
+def _exact_amount() -> Column:
+    """Sum of quantity times price as a decimal: equal totals are equal in any order of
+    addition, so they share a rank."""
+    return F.sum(F.col("Quantity").cast("decimal(18,0)") * F.col("UnitPrice").cast("decimal(14,4)"))
+
+
 def clean_sales(lines: DataFrame) -> DataFrame:
     """Exact duplicates once, no cancellations or non-positive lines; anonymous buyers
     stay. Adds revenue and calendar parts."""
@@ -85,13 +91,13 @@ def customer_ranking(lines: DataFrame) -> DataFrame:
     purchase and dense rank."""
     kept = lines.where(F.col("CustomerID").isNotNull() & _valid_sale())
     per_customer = kept.groupBy("CustomerID").agg(
-        F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("total_spent"),
+        _exact_amount().alias("total_spent"),
         F.count_distinct("InvoiceNo").alias("invoice_count"),
         F.sum("Quantity").alias("units_purchased"), F.max("InvoiceDate").alias("last_purchase"))
     per_customer = per_customer.withColumn(
-        "average_invoice_value", F.col("total_spent") / F.col("invoice_count"))
+        "average_invoice_value", F.col("total_spent").cast("double") / F.col("invoice_count"))
     return with_dense_rank(per_customer, "total_spent", name="spend_rank").select(
-        "CustomerID", "total_spent", "invoice_count", "units_purchased", "last_purchase",
+        "CustomerID", F.col("total_spent").cast("double").alias("total_spent"), "invoice_count", "units_purchased", "last_purchase",
         "average_invoice_value", "spend_rank")
 
 
@@ -112,12 +118,12 @@ def invoice_ranking(lines: DataFrame, k: int = 100) -> DataFrame:
     """The k largest and k smallest invoices by amount over valid lines, with dense rank over all invoices."""
     kept = lines.where(_valid_sale())
     per_invoice = kept.groupBy("InvoiceNo").agg(
-        F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("total_amount"),
+        _exact_amount().alias("total_amount"),
         F.sum("Quantity").alias("total_quantity"), F.count(F.lit(1)).alias("total_items"))
     ranked = with_dense_rank(per_invoice, "total_amount", name="amount_rank")
     top = top_rows(ranked, [F.col("total_amount").desc(), F.col("InvoiceNo").asc()], k)
     bottom = top_rows(ranked, [F.col("total_amount").asc(), F.col("InvoiceNo").asc()], k)
-    columns = ["side", "InvoiceNo", "total_amount", "total_quantity", "total_items", "amount_rank"]
+    columns = ["side", "InvoiceNo", F.col("total_amount").cast("double").alias("total_amount"), "total_quantity", "total_items", "amount_rank"]
     return (top.withColumn("side", F.lit("top")).select(*columns)
             .unionByName(bottom.withColumn("side", F.lit("bottom")).select(*columns)))
 

@@ -222,17 +222,31 @@ def incremental_copy(spark: SparkSession, source: DataFrame, ts_column: str, tar
     """Copy rows with ``mark < ts <= cutoff`` into ``target_dir`` and then record the
     cutoff as the new mark.
 
-    Each run's rows go to a folder named by its range, renamed into place only when
-    complete; the mark is recorded only after that. A run repeated after a stop finds its
-    folder already in place and only records the mark, so nothing is copied twice."""
+    The cut-off is recorded before anything is copied. Each run's rows go to a folder named
+    by its range, renamed into place only when complete; the mark is recorded after that. A
+    run after a stop first completes the range that was under way, up to its own cut-off,
+    and then copies what came later, so nothing is copied twice or left out."""
     state = storage.latest_state(spark, state_dir)
+    if state and state.get("under_way"):
+        done = _copy_range(spark, source, ts_column, target_dir, state_dir, state, state["under_way"])
+        more = incremental_copy(spark, source, ts_column, target_dir, state_dir, cutoff)
+        return {"mark": more["mark"], "copied": done["copied"] + more["copied"]}
     mark = state["mark"] if state else None
-    sequence = (state["sequence"] if state else 0) + 1
     if cutoff is None:
         latest = source.agg(F.max(ts_column)).first()[0]
         cutoff = latest.isoformat(sep=" ") if latest is not None else None
     if cutoff is None:
         return {"mark": mark, "copied": 0}
+    state = {"sequence": (state["sequence"] if state else 0) + 1, "mark": mark, "under_way": cutoff}
+    storage.append_state(spark, state_dir, state)
+    return _copy_range(spark, source, ts_column, target_dir, state_dir, state, cutoff)
+
+
+def _copy_range(spark: SparkSession, source: DataFrame, ts_column: str, target_dir: str, state_dir: str,
+                state: dict, cutoff: str) -> dict:
+    """Copy the rows after the state's mark up to ``cutoff`` unless they are in place, then
+    record the cut-off as the new mark."""
+    mark = state["mark"]
     ts = F.col(ts_column)
     cond = ts <= F.lit(cutoff).cast("timestamp_ntz")
     if mark is not None:
@@ -246,7 +260,7 @@ def incremental_copy(spark: SparkSession, source: DataFrame, ts_column: str, tar
         if not storage.rename(spark, staging, batch_dir):
             raise RuntimeError(f"could not publish {batch_dir}")
         copied = spark.read.parquet(batch_dir).count()
-    storage.append_state(spark, state_dir, {"sequence": sequence, "mark": cutoff})
+    storage.append_state(spark, state_dir, {"sequence": state["sequence"] + 1, "mark": cutoff})
     return {"mark": cutoff, "copied": copied}
 
 

@@ -19,7 +19,6 @@ from quarry.operators.quality import union_all
 from quarry.operators.ranges import range_lookup
 from quarry.operators.ordering import materialize
 from quarry.operators.relational import top_rows
-from quarry.sources.catalog import spread
 
 REQUEST_FIELDS = ["ip", "ts", "method", "url", "http_version", "status_code", "content_length",
                   "referrer", "user_agent"]
@@ -27,8 +26,8 @@ ACCESS_COLUMNS = ["log_file", "line_no", *REQUEST_FIELDS]
 
 
 def access_lines(lines: DataFrame) -> DataFrame:
-    """Lines of web access files, spread over all cores when read from few files."""
-    return spread(lines.where(F.col("log_file").startswith("access/")))
+    """Lines of web access files."""
+    return lines.where(F.col("log_file").startswith("access/"))
 
 
 def classified_access_lines(lines: DataFrame) -> DataFrame:

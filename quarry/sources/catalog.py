@@ -82,19 +82,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over all cores when it is read from fewer files than cores.
-
-    For CPU-heavy per-row work (regular expressions over log lines): a table stored as
-    one file of one row group is otherwise parsed by a single task. A cluster job reading
-    many files gets ``df`` back unchanged, with no added shuffle. Only the file listing
-    is consulted; nothing is executed."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) >= cores:
-        return df
-    return df.repartition(cores)
-
-
 class Tables:
     """Lazy attribute access to the input tables of one data folder.
 

@@ -12,32 +12,23 @@ from quarry.functions import udf
 from quarry.operators import aggregates, joins, layout, quality, reshape, setops, windows
 from quarry.sources import files
 
-ENROL = "student_id int, student_name string, city string"
-
-
-def _sets(spark):
-    a = spark.createDataFrame([(101, "Asha", "Pune"), (102, "Ben", "Goa"), (103, None, "Agra"),
-                               (104, "Dev", "Pune"), (108, "Hana", "Delhi")], ENROL)
-    b = spark.createDataFrame([(102, "Ben", "Goa"), (103, None, "Agra"), (105, "Eli", "Goa"),
-                               (106, "Fay", "Agra"), (108, "Hana", "Mumbai")], ENROL)
-    return a, b
-
-
 def _ids(df):
     return sorted(r[0] for r in df.collect())
 
 
 def test_set_operations(spark):
-    a, b = _sets(spark)
-    assert setops.union_all(a, b).count() == 10
-    assert setops.union_distinct(a, b).count() == 8
-    ids_a, ids_b = a.select("student_id"), b.select("student_id")
-    assert _ids(setops.intersect(ids_a, ids_b)) == [102, 103, 108]
-    assert _ids(setops.except_distinct(ids_a, ids_b)) == [101, 104]
-    assert _ids(setops.symmetric_difference(ids_a, ids_b)) == [101, 104, 105, 106]
-    assert setops.intersect_all(a.union(a), a).count() == 5
-    assert setops.except_all(a.union(a), a).count() == 5
-    rel = setops.set_relation(ids_a.where("student_id in (102, 103)"), ids_a).first()
+    # Two depots' valve lists: one repeated row, one null, one code that differs in size.
+    north = spark.createDataFrame([(7, 15), (7, 15), (9, None), (12, 40)], "valve int, size int")
+    south = spark.createDataFrame([(7, 15), (9, None), (12, 50), (30, 80), (31, 80)], "valve int, size int")
+    assert setops.union_all(north, south).count() == 9
+    assert setops.union_distinct(north, south).count() == 6
+    assert _ids(setops.intersect(north, south)) == [7, 9]
+    assert _ids(setops.except_distinct(north, south)) == [12]
+    codes_n, codes_s = north.select("valve"), south.select("valve")
+    assert _ids(setops.symmetric_difference(codes_n, codes_s)) == [30, 31]
+    assert _ids(setops.intersect_all(north, north)) == [7, 7, 9, 12]
+    assert _ids(setops.except_all(north, south)) == [7, 12]
+    rel = setops.set_relation(codes_n, codes_s).first()
     assert rel["is_subset"] and rel["is_proper_subset"] and not rel["is_disjoint"]
     cat = spark.createDataFrame([("x",), ("y",), ("z",), ("w",)], "sku string")
     la = spark.createDataFrame([("x",), ("y",), ("q",)], "sku string")
@@ -179,8 +170,8 @@ def test_files_and_udfs(spark, workdir):
     assert report["only_in_a"] == 0 and report["only_in_b"] == 0 and report["bytes"] > 0
     files.write_parquet(df, f"{workdir}/pq", codec="zstd")
     assert files.read_parquet(spark, f"{workdir}/pq", ["id"]).columns == ["id"]
-    udf.sql_function(spark, "tax_of", "amount DOUBLE, rate DOUBLE", "DOUBLE", "round(amount * rate / 100, 2)")
-    assert spark.sql("SELECT tax_of(200.0, 18.0) AS t").first()["t"] == 36.0
+    udf.sql_function(spark, "tank_litres", "side_cm INT", "DOUBLE", "power(side_cm, 3) / 1000")
+    assert spark.sql("SELECT tank_litres(30) AS t").first()["t"] == 27.0
     doubled = udf.apply_rows(spark.range(3), "id", lambda s: s * 2, "long", "twice")
     assert [r["twice"] for r in doubled.orderBy("id").collect()] == [0, 2, 4]
     grouped = udf.apply_groups(spark.createDataFrame([("a", 1), ("a", 3)], "k string, v long"), ["k"],
