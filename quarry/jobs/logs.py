@@ -73,9 +73,13 @@ def log_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return weblogs.log_file_inventory(_lines(spark, data_dir))
 
 
-def parse_auth_log(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Matching auth lines split into stamp, host, process id and message."""
-    return authlogs.parse_auth_log(_lines(spark, data_dir), strict)
+def parse_auth_log(spark: SparkSession, data_dir: str, strict: bool = False,
+                   out_dir: str | None = None) -> DataFrame:
+    """Matching auth lines split into stamp, host, process id and message. Other lines are
+    stored and counted apart; with ``strict`` they make the job fail."""
+    lines = _lines(spark, data_dir)
+    authlogs.store_malformed_auth_lines(lines, out_dir or new_work_dir(spark, "auth-log"))
+    return authlogs.parse_auth_log(lines, strict)
 
 
 def failed_logins(spark: SparkSession, data_dir: str) -> DataFrame:

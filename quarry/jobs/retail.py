@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import retail
+from quarry.session import new_work_dir
 from quarry.sources.catalog import load_table
 
 
@@ -15,10 +16,10 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "retail_lines")
 
 
-def retail_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_clean_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Exact duplicates once, no cancellations or non-positive lines; anonymous buyers stay. Adds
-    revenue and calendar parts."""
-    return retail.clean_sales(_lines(spark, data_dir))
+    revenue and calendar parts. Stores the sales and the raw and kept row counts."""
+    return retail.store_clean_sales(_lines(spark, data_dir), out_dir or new_work_dir(spark, "retail-sales"))
 
 
 def retail_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,3 +120,8 @@ def retail_missing_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (trimmed) country: raw lines, the share without a customer or without a description
     (null or blank), and lines missing both or only one."""
     return retail.missing_by_country(_lines(spark, data_dir))
+
+
+def retail_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each month's new customers who buy again in later months."""
+    return retail.cohort_retention(_lines(spark, data_dir))

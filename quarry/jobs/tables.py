@@ -51,9 +51,10 @@ def _seller_revenue_of(items: DataFrame) -> DataFrame:
 def result_table_compare(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Seller revenue from the source items against the same report from the curated copy."""
     out_dir = out_dir or new_work_dir(spark, "curated")
-    marketplace_load(spark, data_dir, out_dir)
+    prefix = f"compared_{_suffix()}_"
+    marketplace_load(spark, data_dir, out_dir, prefix)
     a = _seller_revenue_of(load_table(spark, data_dir, "mkt_order_items"))
-    b = _seller_revenue_of(spark.read.parquet(f"{out_dir}/cur_mkt_order_items"))
+    b = _seller_revenue_of(tables.CuratedTables(spark, prefix).mkt_order_items)
     return multiset_difference_counts(a, b).withColumn(
         "identical", (F.col("only_in_a") == 0) & (F.col("only_in_b") == 0))
 
@@ -68,7 +69,7 @@ def canceled_orders_purge(spark: SparkSession, data_dir: str, status: str = "can
               "mkt_payments": t.mkt_payments, "mkt_reviews": t.mkt_reviews}
     after = tables.purge_orders(before["mkt_orders"], {k: v for k, v in before.items() if k != "mkt_orders"},
                                 status)
-    return tables.publish_purge(spark, before, after, out_dir, table_prefix=f"purged_{_suffix()}_")
+    return tables.publish_purge(spark, before, after, out_dir)
 
 
 def product_surrogate_keys(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
@@ -155,7 +156,8 @@ def orders_incremental_extract(spark: SparkSession, data_dir: str,
 
 
 def table_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Point catalog table ``name`` at the fully written folder ``path``."""
+    """Store the order items as a table, collect its statistics for the optimizer and report
+    how unevenly its rows fall on purchase months."""
     out_dir = out_dir or new_work_dir(spark, "statistics")
     name = f"order_items_{_suffix()}"
     items = load_table(spark, data_dir, "mkt_order_items")
@@ -166,9 +168,8 @@ def table_statistics(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def log_compaction(spark: SparkSession, data_dir: str, target_bytes: int = 128 * 1024 * 1024,
                    out_dir: str | None = None) -> DataFrame:
-    """Rewrite ``df`` as about ``input_bytes / target_bytes`` files of similar size,
-    range-partitioned on ``order`` so each file holds a sorted key range (which also lets readers
-    skip files by their min/max statistics). Returns the new version folder."""
+    """Rewrite the raw log lines as files of about ``target_bytes``, each with a sorted range
+    of log files and line numbers, and return them as a table."""
     out_dir = out_dir or new_work_dir(spark, "log-compaction")
     source = table_path(data_dir, "log_lines")
     path = tables.compact(spark, load_table(spark, data_dir, "log_lines"),
@@ -222,3 +223,14 @@ def event_props_quarantine(spark: SparkSession, data_dir: str, out_dir: str | No
     parsed.where(~F.col("valid")).select("event_id", "ts", "props").write.mode(
         "errorifexists").parquet(f"{out_dir}/quarantine")
     return parsed.select("event_id", "ts", "valid", "k", "keys")
+
+
+def orders_partition_split(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep orders in date ranges and split the catch-all once its first year is over; reports
+    the stored rows of every partition before and after."""
+    out_dir = out_dir or new_work_dir(spark, "order-ranges")
+    orders = load_table(spark, data_dir, "mkt_orders")
+    tables.create_ranges(spark, orders, out_dir)
+    created = tables.range_counts(spark, orders.schema, out_dir, "created")
+    tables.split_future(spark, orders.schema, out_dir)
+    return created.unionByName(tables.range_counts(spark, orders.schema, out_dir, "split"))

@@ -42,6 +42,15 @@ def malformed_auth_lines(lines: DataFrame) -> DataFrame:
     return parse_auth_lines(auth_lines(lines)).where(~F.col("matched")).select("log_file", "line_no", "line")
 
 
+def store_malformed_auth_lines(lines: DataFrame, base_dir: str) -> None:
+    """Write the auth lines that do not fit the format to ``base_dir``/malformed and their
+    number per log file to ``base_dir``/malformed_counts."""
+    malformed_auth_lines(lines).write.mode("errorifexists").parquet(f"{base_dir}/malformed")
+    (lines.sparkSession.read.parquet(f"{base_dir}/malformed").groupBy("log_file")
+     .agg(F.count(F.lit(1)).alias("malformed_lines"))
+     .write.mode("errorifexists").parquet(f"{base_dir}/malformed_counts"))
+
+
 def failed_logins(lines: DataFrame) -> DataFrame:
     """Failed-password events: user, source address, port and whether the user was invalid."""
     parsed = parse_auth_log(lines)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_position
+from quarry.sources import storage
 
 DELETE, INSERT, BEFORE, AFTER = 1, 2, 3, 4
 
@@ -42,6 +43,19 @@ def capture_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
     return numbered.select(F.col("seq").cast("long"), F.col("op_code").cast("int"), *cols)
 
 
+def append_changes(spark: SparkSession, rows: DataFrame, history_dir: str, capture: str) -> DataFrame:
+    """Add the change rows of one ``capture`` (any unique label, such as the date of the new
+    snapshot) to the stored history and return those rows as stored. A capture that is
+    already there stays as it is, so a repeated run adds nothing twice."""
+    target = f"{history_dir.rstrip('/')}/capture={capture}"
+    if not storage.exists(spark, target):
+        staging = storage.version_path(f"{history_dir.rstrip('/')}/_staging")
+        rows.write.mode("errorifexists").parquet(staging)
+        if not storage.rename(spark, staging, target):
+            raise RuntimeError(f"could not publish {target}")
+    return spark.read.schema(rows.schema).parquet(target)
+
+
 def apply_changes(snapshot: DataFrame, changes: DataFrame, key: str, as_of_seq: int | None = None) -> DataFrame:
     """The table after applying ``changes`` with seq <= ``as_of_seq`` (all when None):
     per key the last change among codes 1, 2 and 4 decides (1 removes the row)."""

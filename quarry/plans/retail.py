@@ -55,6 +55,18 @@ def clean_sales(lines: DataFrame) -> DataFrame:
         weekday_name("InvoiceDate").alias("DayName"))
 
 
+def store_clean_sales(lines: DataFrame, base_dir: str) -> DataFrame:
+    """Write the cleaned sales to ``base_dir``/sales and the numbers of raw and kept rows to
+    ``base_dir``/row_counts; returns the stored sales."""
+    spark = lines.sparkSession
+    clean_sales(lines).write.mode("errorifexists").parquet(f"{base_dir}/sales")
+    sales = spark.read.parquet(f"{base_dir}/sales")
+    kept = sales.select(F.count(F.lit(1))).scalar()
+    lines.agg(F.count(F.lit(1)).alias("raw_rows")).select("raw_rows", kept.alias("kept_rows")).write.mode(
+        "errorifexists").parquet(f"{base_dir}/row_counts")
+    return sales
+
+
 def _sales_measures() -> list[Column]:
     return [F.sum("LineRevenue").alias("revenue"), F.sum("Quantity").alias("units"),
             F.count_distinct("InvoiceNo").alias("invoices"),
@@ -184,16 +196,16 @@ def invoice_pricing(lines: DataFrame) -> DataFrame:
     18% tax after discount, and a flat 120 shipping (untaxed) below 3,000 after discount."""
     kept = lines.select(*LINE_COLUMNS).distinct().where(_valid_sale())
     per_invoice = kept.groupBy("InvoiceNo").agg(
-        F.sum(F.col("Quantity") * F.col("UnitPrice")).alias("subtotal"))
-    rate = (F.when(F.col("subtotal") >= 5000, 0.15).when(F.col("subtotal") >= 2000, 0.10)
-            .otherwise(0.0))
+        _exact_amount().cast("decimal(26,4)").alias("subtotal"))
+    # Exact decimals up to the end: a total on a limit must not tip over it by a last bit.
+    rate = F.when(F.col("subtotal") >= 5000, "0.15").when(F.col("subtotal") >= 2000, "0.10").otherwise("0").cast("decimal(3,2)")
     priced = (per_invoice.withColumn("discount_rate", rate)
               .withColumn("discount_amount", F.col("subtotal") * F.col("discount_rate"))
               .withColumn("discounted_total", F.col("subtotal") - F.col("discount_amount"))
-              .withColumn("shipping_fee", F.when(F.col("discounted_total") >= 3000, 0.0).otherwise(120.0))
-              .withColumn("tax_amount", F.col("discounted_total") * 0.18))
-    return priced.withColumn("grand_total", F.col("discounted_total") + F.col("tax_amount")
-                             + F.col("shipping_fee"))
+              .withColumn("shipping_fee", F.when(F.col("discounted_total") >= 3000, 0).otherwise(120))
+              .withColumn("tax_amount", F.col("discounted_total") * F.lit("0.18").cast("decimal(3,2)"))
+              .withColumn("grand_total", F.col("discounted_total") + F.col("tax_amount") + F.col("shipping_fee")))
+    return priced.select("InvoiceNo", *[F.col(c).cast("double").alias(c) for c in priced.columns if c != "InvoiceNo"])
 
 
 def column_profile(lines: DataFrame) -> DataFrame:
@@ -287,3 +299,19 @@ def missing_by_country(lines: DataFrame) -> DataFrame:
     description (null or blank), and lines missing both or only one."""
     trimmed = lines.withColumn("Country", _strip(F.col("Country")))
     return missing_by_group(trimmed, ["Country"], ["CustomerID", "Description"])
+
+
+def cohort_retention(lines: DataFrame) -> DataFrame:
+    """Share of each month's new customers who buy again in later months. A customer is one
+    row with the set of months in which they bought, so one shuffle of customers is enough."""
+    at = F.col("InvoiceDate")
+    customers = clean_sales(lines).where(F.col("CustomerID").isNotNull() & at.isNotNull()).groupBy("CustomerID").agg(
+        F.collect_set(F.year(at) * 12 + F.month(at) - 1).alias("months"))
+    first = F.array_min("months")
+    active = customers.select(first.alias("cohort"), F.explode("months").alias("m")).groupBy("cohort", "m").agg(
+        F.count(F.lit(1)).alias("active"))
+    sizes = customers.groupBy(first.alias("cohort")).agg(F.count(F.lit(1)).alias("cohort_size"))
+    label = F.date_format(F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1)), "yyyy-MM")
+    return active.join(sizes, "cohort").select(
+        label.alias("cohort_month"), (F.col("m") - F.col("cohort")).alias("months_since"), "cohort_size", "active",
+        (F.col("active") / F.col("cohort_size")).alias("retention"))

@@ -12,7 +12,7 @@ import math
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,9 @@ def placeholder_categories(products: DataFrame, names: DataFrame) -> DataFrame:
         "product_category_name", F.lit(None).cast("string").alias("product_category_name_english"))
 
 
-def _row_count(spark: SparkSession, path: str) -> int:
-    if not storage.exists(spark, path):
-        return 0
-    return spark.read.parquet(path).count()
+def _row_count(spark: SparkSession, path: str, schema: T.StructType) -> int:
+    # The declared schema also reads a folder without data files.
+    return spark.read.schema(schema).parquet(path).count() if storage.exists(spark, path) else 0
 
 
 def _ddl(df: DataFrame) -> str:
@@ -54,7 +53,9 @@ def load_curated(spark: SparkSession, sources: dict[str, DataFrame], target_dir:
     """Write each source as ``cur_<name>`` below ``target_dir`` (blank strings as null,
     placeholder category rows added). A curated table that already holds rows is left
     alone, so a rerun after a stop completes only the missing tables. Each table is
-    written to a staging folder and renamed into place when complete.
+    written to a staging folder and renamed into place when complete. While a source is
+    empty, nothing is renamed and its catalog table points at the empty staging folder, so
+    a later run can still load it.
 
     ``bucket_keys`` maps table names to a key column: those tables are written hash-
     bucketed and sorted on the key into ``buckets`` buckets, and, with ``table_prefix``,
@@ -73,30 +74,35 @@ def load_curated(spark: SparkSession, sources: dict[str, DataFrame], target_dir:
         rows_read = df.count()
         path = f"{target_dir.rstrip('/')}/cur_{name}"
         key = bucket_keys.get(name)
-        if _row_count(spark, path) == 0:
+        location, written = path, _row_count(spark, path, curated.schema)
+        if written == 0:
             run = uuid.uuid4().hex[:12]
             staging = f"{target_dir.rstrip('/')}/_staging/cur_{name}-{run}"
             if key:
                 # Bucketed files carry their bucket id in the file name, so they can be
                 # moved and registered again under the final location.
                 staging_table = f"curated_staging_{run}"
-                (curated.write.format("parquet").bucketBy(n_buckets, key).sortBy(key)
+                # Rows go to the task that writes their bucket: one file for each bucket.
+                (curated.repartition(n_buckets, key).write.format("parquet").bucketBy(n_buckets, key).sortBy(key)
                  .option("path", staging).saveAsTable(staging_table))
                 spark.sql(f"DROP TABLE {staging_table}")
             else:
                 curated.write.mode("errorifexists").parquet(staging)
-            if storage.exists(spark, path):
-                # An earlier run left the table folder empty: add the new files to it.
-                spark.read.parquet(staging).write.mode("append").parquet(path)
+            written = _row_count(spark, staging, curated.schema)
+            if written == 0:
+                location = staging
             elif not storage.rename(spark, staging, path):
                 raise RuntimeError(f"could not publish {path}")
         if table_prefix:
             table = f"{table_prefix}{name}"
-            if not spark.catalog.tableExists(table):
+            if spark.catalog.tableExists(table):
+                spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+                spark.sql(f"REFRESH TABLE {table}")
+            else:
                 clustered = (f" CLUSTERED BY (`{key}`) SORTED BY (`{key}`) INTO {n_buckets} BUCKETS"
                              if key else "")
-                spark.sql(f"CREATE TABLE {table} ({_ddl(curated)}) USING parquet{clustered} LOCATION '{path}'")
-        report.append((name, rows_read, placeholders, _row_count(spark, path)))
+                spark.sql(f"CREATE TABLE {table} ({_ddl(curated)}) USING parquet{clustered} LOCATION '{location}'")
+        report.append((name, rows_read, placeholders, written))
     return spark.createDataFrame(report, "table_name string, rows_read bigint, placeholder_rows bigint, "
                                          "rows_written bigint")
 
@@ -128,16 +134,34 @@ def purge_orders(orders: DataFrame, children: dict[str, DataFrame], status: str
     return kept
 
 
+def publish_together(spark: SparkSession, frames: dict[str, DataFrame], base_dir: str) -> str:
+    """Write all tables into one new version folder, then make it the current one with a
+    single state entry, so readers see either all old or all new tables."""
+    version = storage.version_path(base_dir)
+    for name, df in frames.items():
+        df.write.mode("errorifexists").parquet(f"{version}/{name}")
+    pointer = f"{base_dir.rstrip('/')}/current"
+    last = storage.latest_state(spark, pointer)
+    storage.append_state(spark, pointer, {"sequence": last["sequence"] + 1 if last else 1, "version": version})
+    return version
+
+
+def read_current(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Table ``name`` of the version that :func:`publish_together` published last."""
+    state = storage.latest_state(spark, f"{base_dir.rstrip('/')}/current")
+    if state is None:
+        raise ValueError(f"nothing is published in {base_dir}")
+    return spark.read.parquet(f"{state['version']}/{name}")
+
+
 def publish_purge(spark: SparkSession, before: dict[str, DataFrame], after: dict[str, DataFrame],
-                  base_dir: str, table_prefix: str = "purged_") -> DataFrame:
-    """Write every purged table as a new version, then publish all of them; report rows."""
-    paths = {name: storage.write_version(df, f"{base_dir.rstrip('/')}/{name}") for name, df in after.items()}
-    for name, path in paths.items():
-        storage.publish_table(spark, f"{table_prefix}{name}", path)
+                  base_dir: str) -> DataFrame:
+    """Publish all purged tables together and report their rows."""
+    version = publish_together(spark, after, base_dir)
     report = []
     for name, df in before.items():
         rows_before = df.count()
-        rows_after = spark.read.parquet(paths[name]).count()
+        rows_after = spark.read.parquet(f"{version}/{name}").count()
         report.append((name, rows_before, rows_before - rows_after, rows_after))
     return spark.createDataFrame(report, "table_name string, rows_before bigint, rows_removed bigint, "
                                          "rows_after bigint")
@@ -215,6 +239,73 @@ def read_month_range(spark: SparkSession, table: str, first: str, last: str) ->
     return spark.table(table).where(F.col("purchase_month").between(first, last))
 
 
+# ---------------------------------------------------------------- date ranges with a catch-all
+
+def _write_range(orders: DataFrame, base_dir: str) -> str:
+    """Store one partition, divided in two by customer."""
+    path = storage.version_path(base_dir)
+    half = F.pmod(F.xxhash64("customer_id"), F.lit(2)).alias("customer_half")
+    orders.select("*", half).write.mode("errorifexists").partitionBy("customer_half").parquet(path)
+    return path
+
+
+def create_ranges(spark: SparkSession, orders: DataFrame, base_dir: str, bound: str = "2022") -> None:
+    """Store orders before the year ``bound`` in one partition and all others, undated ones
+    included, in the catch-all ``future``."""
+    early = F.coalesce(F.col("order_purchase_timestamp") < F.lit(f"{bound}-01-01").cast("timestamp_ntz"), F.lit(False))
+    folders = {f"before_{bound}": _write_range(orders.where(early), base_dir), "future": _write_range(orders.where(~early), base_dir)}
+    storage.append_state(spark, f"{base_dir}/current", {"sequence": 1, "folders": folders})
+
+
+def split_future(spark: SparkSession, schema: T.StructType, base_dir: str, year: int = 2022) -> None:
+    """Move the orders up to the end of ``year`` out of the catch-all into a partition of their
+    own. Other partitions aren't touched, and readers see the old catch-all until both parts
+    are complete."""
+    state = storage.latest_state(spark, f"{base_dir}/current")
+    future = spark.read.schema(schema).parquet(state["folders"]["future"]).select(*schema.names)
+    over = F.coalesce(F.col("order_purchase_timestamp") < F.lit(f"{year + 1}-01-01").cast("timestamp_ntz"), F.lit(False))
+    parts = {str(year): _write_range(future.where(over), base_dir), "future": _write_range(future.where(~over), base_dir)}
+    storage.append_state(spark, f"{base_dir}/current", {"sequence": state["sequence"] + 1, "folders": state["folders"] | parts})
+
+
+def range_counts(spark: SparkSession, schema: T.StructType, base_dir: str, stage: str) -> DataFrame:
+    """Rows of each current partition, as stored."""
+    folders = storage.latest_state(spark, f"{base_dir}/current")["folders"]
+    return union_all([spark.read.schema(schema).parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
+        F.lit(stage).alias("stage"), F.lit(name).alias("partition_name"), "row_count") for name, path in folders.items()])
+
+
+# ---------------------------------------------------------------- import of raw text
+
+TEXT_TIMESTAMP = r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}"
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.TimestampNTZType):
+        return F.when(text.rlike(f"^{TEXT_TIMESTAMP}$"), text.try_cast(kind))
+    return text if isinstance(kind, T.StringType) else text.try_cast(kind)
+
+
+def import_text(raw: DataFrame, schema: T.StructType, name: str, base_dir: str) -> DataFrame:
+    """Give a table of text columns the types of ``schema`` and store it in ``base_dir``/name.
+
+    Empty text becomes null. So does text that doesn't fit its type, which is also kept in
+    ``base_dir``/failed/name with its column. Reports blank, failed and typed values per
+    column; all are counted in one pass."""
+    text = {f.name: F.when(F.col(f.name) != "", F.col(f.name)) for f in schema.fields}
+    typed = {f.name: _typed(text[f.name], f.dataType) for f in schema.fields}
+    failed = {c: text[c].isNotNull() & typed[c].isNull() for c in text}
+    raw.select(*[typed[c].alias(c) for c in typed]).write.mode("errorifexists").parquet(f"{base_dir}/{name}")
+    raw.select(F.explode(F.array(*[F.when(failed[c], F.struct(
+        F.lit(name).alias("table_name"), F.lit(c).alias("column_name"), F.col(c).alias("raw_text"))) for c in text])).alias("f")).where(
+        "f IS NOT NULL").select("f.*").write.mode("errorifexists").parquet(f"{base_dir}/failed/{name}")
+    counts = raw.agg(F.count(F.lit(1)).alias("row_count"), *[F.struct(
+        F.lit(c).alias("column_name"), F.count_if(text[c].isNull()).alias("blank"), F.count_if(failed[c]).alias("failed"),
+        F.count(typed[c]).alias("typed")).alias(f"__{c}") for c in text])
+    return counts.select("row_count", F.explode(F.array(*[f"__{c}" for c in text])).alias("c")).select(
+        F.lit(name).alias("table_name"), "c.column_name", "row_count", "c.blank", "c.failed", "c.typed")
+
+
 # ---------------------------------------------------------------- incremental extract
 
 def incremental_copy(spark: SparkSession, source: DataFrame, ts_column: str, target_dir: str,

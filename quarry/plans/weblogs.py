@@ -104,6 +104,15 @@ def unlocated_percent(enriched: DataFrame) -> DataFrame:
                         .alias("unlocated_percent"))
 
 
+def store_enriched_requests(lines: DataFrame, mapping: DataFrame, base_dir: str) -> DataFrame:
+    """Write the requests with their places to ``base_dir``/requests and the percent without
+    a country to ``base_dir``/unlocated; returns the stored requests."""
+    enrich_requests(lines, mapping).write.mode("errorifexists").parquet(f"{base_dir}/requests")
+    stored = lines.sparkSession.read.parquet(f"{base_dir}/requests")
+    unlocated_percent(stored).write.mode("errorifexists").parquet(f"{base_dir}/unlocated")
+    return stored
+
+
 def traffic_overview(lines: DataFrame) -> DataFrame:
     """One pass over the parsed requests: rows are first counted per distinct request
     (the nine fields), which gives the repeats, and the one-row summary is aggregated

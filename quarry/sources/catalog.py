@@ -60,6 +60,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "events": _schema(
         ("event_id", _L), ("ts", _TS), ("user_id", _L), ("event_type", _S),
         ("value", _D), ("props", _S)),
+    "shop_products": _schema(
+        ("sku", _S), ("name", _S), ("category", _S), ("price", T.DecimalType(12, 2)), ("stock", _I)),
+    "shop_order_lines": _schema(
+        ("order_id", _L), ("customer_id", _S), ("sku", _S), ("quantity", _I), ("status", _S)),
     "nation": _schema(("n_nationkey", _I), ("n_name", _S), ("n_regionkey", _I)),
 }
 

@@ -146,7 +146,9 @@ def run_failed_login_alerts(lines: DataFrame, history_path: str, alerts_path: st
             return
         staging = f"{alerts_path}/_tmp-{batch_id}-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(staging)
-        storage.rename(spark, staging, target)
+        if not storage.rename(spark, staging, target):
+            # The stream stops here and repeats the batch when it is started again.
+            raise RuntimeError(f"could not publish {target}")
 
     q2 = (alert_stream(failure_stream(lines, year), threshold).writeStream.outputMode("append")
           .foreachBatch(write_batch).option("checkpointLocation", f"{checkpoint}/alerts")
@@ -155,6 +157,24 @@ def run_failed_login_alerts(lines: DataFrame, history_path: str, alerts_path: st
     _run(q2)
 
 
+def close_alerts(spark: SparkSession, history_path: str, alerts_path: str, threshold: int = 5,
+                 size: str = "1 hour") -> None:
+    """Alerts of the windows still open at the end of a finite input, counted from the stored
+    failures. Call it once no more lines will come: an open window can't close by itself
+    then, and stamps without a year leave no later time that could close it."""
+    counts = (spark.read.parquet(history_path).groupBy(F.window("event_time", size), "ip")
+              .agg(F.count(F.lit(1)).alias("failures")).where(F.col("failures") >= threshold)
+              .select(F.col("window.start").alias("window_start"), "ip", "failures"))
+    target = f"{alerts_path}/batch=last"
+    if storage.exists(spark, target):
+        return
+    staging = f"{alerts_path}/_tmp-last-{uuid.uuid4().hex[:8]}"
+    counts.join(read_alerts(spark, alerts_path), ["window_start", "ip"], "left_anti").write.mode(
+        "errorifexists").parquet(staging)
+    if not storage.rename(spark, staging, target):
+        raise RuntimeError(f"could not publish {target}")
+
+
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
     """The alerts written so far (an empty frame before the first)."""
     if not storage.exists(spark, alerts_path):

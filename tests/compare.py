@@ -19,7 +19,8 @@ import quarry.jobs
 
 TABLES = ("mkt_orders", "mkt_customers", "mkt_order_items", "mkt_payments", "mkt_reviews", "mkt_products",
           "mkt_sellers", "mkt_category_names", "retail_lines", "movie_titles", "movie_ratings", "log_lines",
-          "events", "nation")
+          "events", "nation",
+          "shop_products", "shop_order_lines")
 
 
 def job_by_name(name: str):

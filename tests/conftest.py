@@ -14,7 +14,7 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-from quarry.session import build_session  # noqa: E402
+from quarry.session import build_session
 
 
 def _data_root() -> str:
