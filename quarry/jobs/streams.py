@@ -20,7 +20,8 @@ def _glob(data_dir: str, name: str) -> str:
 
 
 def stream_access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parquet files arriving under ``path_glob`` as a stream with a declared schema."""
+    """Parse log lines as they arrive; returns the stored requests. Rejected lines are stored
+    apart."""
     out_dir = out_dir or new_work_dir(spark, "stream-access")
     lines = streaming.read_stream(spark, _glob(data_dir, "log_lines"), streaming.LINES_SCHEMA)
     streaming.run_access_log_ingest(lines, f"{out_dir}/requests", f"{out_dir}/quarantine",
@@ -30,7 +31,7 @@ def stream_access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, delay: str = "1 day",
                        out_dir: str | None = None) -> DataFrame:
-    """Parquet files arriving under ``path_glob`` as a stream with a declared schema."""
+    """Events without those delivered again within ``delay``, as stored."""
     out_dir = out_dir or new_work_dir(spark, "stream-dedup")
     events = streaming.read_stream(spark, _glob(data_dir, "events"), streaming.EVENTS_SCHEMA)
     streaming.run_to_files(streaming.dedup_stream(events, delay), f"{out_dir}/events",

@@ -109,7 +109,7 @@ def orders_database_export(spark: SparkSession, data_dir: str, url: str | None =
 
 
 def nested_orders_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write JSON Lines with full-precision zoneless timestamps and explicit nulls."""
+    """Store orders with their items as nested JSON Lines, read them back and total each order."""
     out_dir = out_dir or new_work_dir(spark, "nested-orders")
     t = Tables(spark, data_dir)
     formats.write_jsonl(formats.nested_orders(t.mkt_orders, t.mkt_customers, t.mkt_order_items),
@@ -201,7 +201,7 @@ def marketplace_star_schema(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def weblog_parquet_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Accepted access lines as typed requests (repeats kept)."""
+    """Store requests by UTC day, check them against the parsed lines and report rows per day."""
     out_dir = out_dir or new_work_dir(spark, "weblog-store")
     lines = load_table(spark, data_dir, "log_lines")
     requests = weblogs.access_requests(lines)
