@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import percent
+from quarry.operators.ordering import with_position
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -100,6 +101,23 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
             .where(F.col("copies") > 1))
 
 
+def exact_percentiles(df: DataFrame, value: Column, percentiles) -> DataFrame:
+    """One row with the array ``p`` of exact percentiles, interpolated between neighbouring
+    rows. Rows are counted per value and the distinct values put in order over all tasks;
+    a percentile is then the first value whose running count passes its position."""
+    counts = df.select(value.cast("double").alias("v")).where("v IS NOT NULL").groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+    ordered = with_position(counts, [F.col("v").asc()], running={"upto": F.col("n")})
+    rows = ordered.select(F.sum("n")).scalar()
+
+    def at(p: float) -> Column:
+        place = F.lit(float(p)) * (rows - 1)
+        low, high = F.floor(place), F.ceil(place)
+        below, above = F.min(F.when(F.col("upto") > low, F.col("v"))), F.min(F.when(F.col("upto") > high, F.col("v")))
+        return F.when(low == high, below).otherwise((high - place) * below + (place - low) * above)
+
+    return ordered.agg(F.array(*[at(p) for p in percentiles]).alias("p"))
+
+
 def describe_numeric(df: DataFrame, columns: list[str],
                      percentiles=(0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)) -> DataFrame:
     """count, mean, sample std, min, exact interpolated percentiles and max per column."""
@@ -107,8 +125,8 @@ def describe_numeric(df: DataFrame, columns: list[str],
     for c in columns:
         v = F.col(c).cast("double")
         stats = df.agg(F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-                       F.min(v).alias("min"), F.percentile(v, list(percentiles)).alias("p"),
-                       F.max(v).alias("max"))
+                       F.min(v).alias("min"), F.max(v).alias("max")).withColumn(
+                           "p", exact_percentiles(df, v, percentiles).select("p").scalar())
         names = [f"p{int(round(p * 100)):02d}" for p in percentiles]
         frames.append(stats.select(F.lit(c).alias("column_name"), "count", "mean", "std", "min",
                                    *[F.col("p")[i].alias(n) for i, n in enumerate(names)], "max"))
