@@ -125,3 +125,8 @@ def retail_missing_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each month's new customers who buy again in later months."""
     return retail.cohort_retention(_lines(spark, data_dir))
+
+
+def retail_assortment_changes(spark: SparkSession, data_dir: str, split: str = "2023-06-01") -> DataFrame:
+    """Per country, stock codes sold before and since the day ``split``: kept, dropped and added."""
+    return retail.assortment_changes(_lines(spark, data_dir), split)

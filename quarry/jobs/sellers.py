@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.ordering import with_position
+from quarry.operators.quality import mark_duplicates
 from quarry.sources.catalog import Tables, load_table
 
 
@@ -72,3 +73,11 @@ def supply_triple_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return real.join(found, "customer_state").select(
         "customer_state", "triples", "rebuilt", (F.col("rebuilt") - F.col("triples")).alias("spurious"),
         (F.col("rebuilt") == F.col("triples")).alias("lossless"))
+
+
+def superseded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every review of an order with ``is_duplicate``: whether a later answered review of the
+    same order takes its place. Reviews that name no order are left out."""
+    reviews = load_table(spark, data_dir, "mkt_reviews").where(F.col("order_id").isNotNull()).select(
+        "order_id", "review_id", "review_score", "review_answer_timestamp")
+    return mark_duplicates(reviews, ["order_id"], "last", [F.col("review_answer_timestamp"), F.col("review_id")])

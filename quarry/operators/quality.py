@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.columns import percent
 from quarry.operators.ordering import with_position
+from quarry.operators.relational import join_null_safe
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -156,20 +157,20 @@ def mark_duplicates(df: DataFrame, subset: list[str], keep: str = "first", order
                     ) -> DataFrame:
     """Adds ``is_duplicate``: every copy but the first ('first') or the last ('last') in
     ``order`` (rows have no inherent order, so one must be given), or every copy of a
-    repeated key ('none'). Counts per key are aggregated and joined back."""
-    counts = df.groupBy(*subset).agg(F.count(F.lit(1)).alias("__copies"))
+    repeated key ('none'). Of rows that are equal throughout, one counts as the first.
+    Each key's survivor is aggregated, so no key's rows are gathered in one task."""
     if keep == "none":
-        return (df.join(counts, subset, "left").withColumn("is_duplicate", F.col("__copies") > 1)
-                .drop("__copies"))
+        counts = df.groupBy(*subset).agg(F.count(F.lit(1)).alias("__copies"))
+        return join_null_safe(df, counts, subset, "left").withColumn("is_duplicate", F.col("__copies") > 1).drop("__copies")
     if not order:
         raise ValueError("keep='first' or 'last' needs an order")
     chooser = F.min_by if keep == "first" else F.max_by
     packed = F.struct(*[F.col(c) for c in df.columns])
-    survivors = df.groupBy(*subset).agg(chooser(packed, F.struct(*order)).alias("__row")).select("__row.*")
-    flagged = survivors.withColumn("__survivor", F.lit(True))
-    from quarry.operators.relational import join_null_safe
-    joined = join_null_safe(df, flagged, list(df.columns), how="left")
-    return joined.select(*df.columns, (~F.coalesce(F.col("__survivor"), F.lit(False))).alias("is_duplicate"))
+    # The row itself breaks ties, so both uses below see the same survivors.
+    survivors = df.groupBy(*[F.col(c).alias(f"__key_{c}") for c in subset]).agg(
+        chooser(packed, F.struct(*order, packed)).alias("__row")).select("__row.*")
+    return survivors.withColumn("is_duplicate", F.lit(False)).unionByName(
+        df.exceptAll(survivors).withColumn("is_duplicate", F.lit(True)))
 
 
 def iqr_outliers(df: DataFrame, column: str, lower: bool = False) -> DataFrame:

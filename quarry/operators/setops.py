@@ -53,10 +53,10 @@ def except_all(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def symmetric_difference(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows that are in exactly one input."""
-    return _membership(a, b).where(F.col("in_a") != F.col("in_b")).select(*a.columns)
+    return membership(a, b).where(F.col("in_a") != F.col("in_b")).select(*a.columns)
 
 
-def _membership(a: DataFrame, b: DataFrame) -> DataFrame:
+def membership(a: DataFrame, b: DataFrame) -> DataFrame:
     """Distinct rows of both inputs with whether each input holds them (one shuffle)."""
     tagged = a.withColumn("__src", F.lit(1)).unionByName(_aligned(a, b).withColumn("__src", F.lit(2)))
     return tagged.groupBy(*a.columns).agg(F.bool_or(F.col("__src") == 1).alias("in_a"),
@@ -66,7 +66,7 @@ def _membership(a: DataFrame, b: DataFrame) -> DataFrame:
 def set_relation(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row: is_subset, is_proper_subset, is_superset, is_proper_superset, is_disjoint,
     are_equal, comparing the distinct rows of the two inputs."""
-    m = _membership(a, b)
+    m = membership(a, b)
     counts = m.agg(F.count_if(F.col("in_a") & ~F.col("in_b")).alias("only_a"),
                    F.count_if(F.col("in_b") & ~F.col("in_a")).alias("only_b"),
                    F.count_if(F.col("in_a") & F.col("in_b")).alias("both"))

@@ -16,6 +16,7 @@ from quarry.operators.ordering import with_dense_rank
 from quarry.operators.quality import (describe_numeric, duplicate_rows, exact_percentiles, missing_by_group, profile_columns,
                                       rule_counts, union_all)
 from quarry.operators.relational import top_rows
+from quarry.operators.setops import membership
 
 LINE_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
                 "UnitPrice", "CustomerID", "Country"]
@@ -315,3 +316,16 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort").select(
         label.alias("cohort_month"), (F.col("m") - F.col("cohort")).alias("months_since"), "cohort_size", "active",
         (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+def assortment_changes(lines: DataFrame, split: str) -> DataFrame:
+    """Per country, how many stock codes were sold before the day ``split``, since then, in
+    both periods, only before (dropped) and only since (added)."""
+    sold = lines.where(_valid_sale()).select(_strip(F.col("Country")).alias("Country"), "StockCode", "InvoiceDate")
+    day = F.lit(split).cast("timestamp_ntz")
+    before = sold.where(F.col("InvoiceDate") < day).drop("InvoiceDate")
+    since = sold.where(F.col("InvoiceDate") >= day).drop("InvoiceDate")
+    return membership(before, since).groupBy("Country").agg(
+        F.count_if("in_a").alias("codes_before"), F.count_if("in_b").alias("codes_since"),
+        F.count_if(F.col("in_a") & F.col("in_b")).alias("kept"),
+        F.count_if(~F.col("in_b")).alias("dropped"), F.count_if(~F.col("in_a")).alias("added"))

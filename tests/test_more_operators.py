@@ -66,6 +66,10 @@ def test_joins_and_quality(spark):
     marked = {r["seq"] if r["k"] == 1 else 0: r["is_duplicate"]
               for r in quality.mark_duplicates(dup, ["k"], "first", [F.col("seq")]).collect()}
     assert marked == {1: False, 2: True, 0: False}
+    equal = spark.createDataFrame([(1, 5), (1, 5), (1, 5), (None, 2), (None, 3)], "k int, seq int")
+    flags = sorted((r["k"] or 0, r["seq"], r["is_duplicate"]) for r in quality.mark_duplicates(equal, ["k"], "last", [F.col("seq")]).collect())
+    assert flags == [(0, 2, True), (0, 3, False), (1, 5, False), (1, 5, True), (1, 5, True)]
+    assert all(r["is_duplicate"] for r in quality.mark_duplicates(equal, ["k"], "none").collect())
     outliers = quality.iqr_outliers(spark.createDataFrame([(v,) for v in [1, 2, 3, 4, 100]], "q int"), "q")
     assert [r["q"] for r in outliers.collect()] == [100]
     miss = quality.missing_by_group(spark.createDataFrame([("g", None, "x"), ("g", " ", None)], "g string, a string, b string"),

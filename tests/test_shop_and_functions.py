@@ -1,4 +1,4 @@
-"""Shop exercises and one conformance check per family of built-in scalar functions
+"""Shop reports and one conformance check per family of built-in scalar functions
 (rows made up for the test)."""
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ LINES = "order_id int, customer_id string, sku string, quantity int, status stri
 
 
 def _shop(spark):
-    catalog = spark.createDataFrame([("A1", "Lamp", "home", 500.0, 10), ("B2", "Mug", "home", 12.99, 0),
-                                     ("C3", "Desk", "office", 6500.0, 5)], CATALOG)
-    lines = spark.createDataFrame([(1, "c1", "A1", 2, "paid"), (1, "c1", "A1", 1, "paid"), (2, "c2", "C3", 10, "paid"),
+    catalog = spark.createDataFrame([("A1", "Lamp", "home", 84.0, 10), ("B2", "Mug", "home", 7.45, 0),
+                                     ("C3", "Desk", "office", 420.0, 5)], CATALOG)
+    lines = spark.createDataFrame([(1, "c1", "A1", 2, "paid"), (1, "c1", "A1", 1, "paid"), (2, "c2", "C3", 4, "paid"),
                                    (3, "c2", "B2", 1, "cancelled"), (4, "c3", "ZZ", 1, "paid"),
-                                   (5, "c3", "B2", 2, "paid"), (6, "c1", "A1", 127, "paid")], LINES)
+                                   (5, "c3", "B2", 2, "paid"), (6, "c1", "A1", 17, "paid")], LINES)
     return catalog, lines
 
 
@@ -30,12 +30,12 @@ def test_shop_reports(spark):
     carts = {(r["order_id"], r["sku"]): (r["quantity"], r["status"]) for r in shop.validate_carts(lines, catalog).collect()}
     assert carts[(1, "A1")] == (3, "valid") and carts[(4, "ZZ")][1] == "unknown" and carts[(5, "B2")][1] == "unavailable"
     top = [(r["sku"], round(r["revenue"], 2)) for r in shop.product_revenue(lines, catalog, 3).collect()]
-    assert top == [("A1", 65000.0), ("C3", 65000.0), ("B2", 25.98)]
+    assert top == [("A1", 1680.0), ("C3", 1680.0), ("B2", 14.9)]
     summary = {r["customer_id"]: r for r in shop.customer_order_summary(lines, catalog).collect()}
-    assert summary["c1"]["orders"] == [1, 6] and summary["c1"]["units"] == 130
-    orders = spark.createDataFrame([(1, 2500.0), (2, 100.0)], "order_id int, amount double")
-    priced = shop.apply_pricing(orders, F.col("amount") > 0, F.col("amount") * 0.1, F.col("amount") * 0.9 * 0.18)
-    assert round(priced.where("order_id = 1").first()["payable"], 2) == 2655.0
+    assert summary["c1"]["orders"] == [1, 6] and summary["c1"]["units"] == 20
+    orders = spark.createDataFrame([(1, 300.0), (2, 40.0)], "order_id int, amount double")
+    priced = shop.apply_pricing(orders, F.col("amount") > 0, F.col("amount") * 0.2, F.col("amount") * 0.8 * 0.05)
+    assert round(priced.where("order_id = 1").first()["payable"], 2) == 252.0
 
 
 def test_top_k_operators(spark):
