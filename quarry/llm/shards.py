@@ -11,7 +11,6 @@ group that is larger than a shard is split.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left, insort
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -25,17 +24,79 @@ BLOCK_GROUPS = 50_000
 BLOCK_ROWS = 100_000
 
 
+class BinTree:
+    """Bins ordered by free room in an AVL tree: adding a bin and taking out the tightest one
+    that holds a size each follow one path, whose length is the logarithm of the bins.
+
+    A node is ``(bin, left, right, height)`` with ``bin`` as ``(room, number)``."""
+
+    def __init__(self, bins):
+        self.root = None
+        for entry in bins:
+            self.add(entry)
+
+    @staticmethod
+    def _node(entry, left, right):
+        height = lambda node: node[3] if node else 0
+        make = lambda e, l, r: (e, l, r, 1 + max(height(l), height(r)))
+        if height(left) > height(right) + 1:
+            top, outer, inner, _ = left
+            if height(inner) > height(outer):
+                return make(inner[0], make(top, outer, inner[1]), make(entry, inner[2], right))
+            return make(top, outer, make(entry, inner, right))
+        if height(right) > height(left) + 1:
+            top, inner, outer, _ = right
+            if height(inner) > height(outer):
+                return make(inner[0], make(entry, left, inner[1]), make(top, inner[2], outer))
+            return make(top, make(entry, left, inner), outer)
+        return make(entry, left, right)
+
+    def _with(self, node, entry):
+        if node is None:
+            return entry, None, None, 1
+        own, left, right, _ = node
+        return self._node(own, self._with(left, entry), right) if entry < own else self._node(own, left, self._with(right, entry))
+
+    def _without(self, node, entry):
+        own, left, right, _ = node
+        if entry < own:
+            return self._node(own, self._without(left, entry), right)
+        if entry > own:
+            return self._node(own, left, self._without(right, entry))
+        if left is None or right is None:
+            return left or right
+        following = right
+        while following[1]:
+            following = following[1]
+        return self._node(following[0], left, self._without(right, following[0]))
+
+    def add(self, entry: tuple[float, int]) -> None:
+        self.root = self._with(self.root, entry)
+
+    def take(self, size: float) -> tuple[float, int]:
+        """Remove and return the bin with the least room that holds ``size``; if none does,
+        the one with the most room."""
+        node, tightest, widest = self.root, None, None
+        while node:
+            if node[0][0] >= size:
+                tightest, node = node[0], node[1]
+            else:
+                widest, node = node[0], node[2]
+        chosen = tightest or widest
+        self.root = self._without(self.root, chosen)
+        return chosen
+
+
 def best_fit(sizes: list[int], room: list[float]) -> list[int]:
     """Bin for each size, given in descending order: the tightest that holds it, else the
-    one with the most room. The bins are kept in order of room, so the right one is found
-    by binary search. ``room`` is updated."""
-    bins = sorted((free, i) for i, free in enumerate(room))
+    one with the most room. ``room`` is updated."""
+    bins = BinTree((free, i) for i, free in enumerate(room))
     chosen = []
     for size in sizes:
-        free, i = bins.pop(min(bisect_left(bins, (size,)), len(bins) - 1))
+        free, i = bins.take(size)
         chosen.append(i)
         room[i] = free - size
-        insort(bins, (room[i], i))
+        bins.add((room[i], i))
     return chosen
 
 
