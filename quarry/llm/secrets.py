@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from quarry.llm.spans import between, joined, matches
 
-# A run of token characters with a digit in it, or any value given to a credential's name.
+# A run of token characters with a digit in it, or any value given to a credential's name. "=" only
+# belongs to it as padding at the end, so that in NAME=value the value stands apart from its name.
 NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|client[_-]?secret|authorization|bearer|credential"
-CANDIDATE = (r"(?<![A-Za-z0-9_+/=-])(?=[A-Za-z_+/=-]{0,200}[0-9])[A-Za-z0-9_+/=-]{16,}"
+CANDIDATE = (r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,200}[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
              r"|(?<=[\s\"':=])"  # one character rules most places out before the names are looked for
-             rf"(?<=(?i:password|secret|token|pwd)\s?[:=]\s?[\"']?)[^\s\"']{{8,}}")
+             r"(?<=(?i:password|passwd|secret|token|pwd|(?:api|access|private|secret)[_-]?key)\s?[:=]\s?[\"']?)"
+             # The next parameter of a URL isn't part of the value.
+             r"(?=(?:[^\s\"'&]|&(?![\w-]{1,40}=)){8})[^\s\"'&]*+(?:&(?![\w-]{1,40}=)[^\s\"'&]*+)*+")
 BESIDE = 40  # characters on either side that count as neighbouring words
 HARMLESS = "commit|sha|md5|checksum|digest|uuid|guid|isbn|order|invoice|version|revision|build|id|ref|card|phone|tracking"
 # Words that name things in paths, identifiers and examples.
@@ -34,6 +37,18 @@ TREES, DEPTH = 15, 5
 MASK = "[secret]"
 
 
+def candidates(text: Column) -> Column:
+    """Array of ``(before, found, after)`` for each candidate in a text."""
+    # The text around all candidates is cut out once. A name with a digit in it can be a
+    # candidate too, so what stands before a candidate includes the one before it.
+    parts, found = between(text, CANDIDATE), matches(text, CANDIDATE)
+    led = F.zip_with(F.concat(F.array(F.lit("")), found), parts, lambda f, p: F.concat(F.substring(f, -BESIDE, BESIDE), F.substring(p, -BESIDE, BESIDE)))
+    open_ended = F.zip_with(led, found, lambda b, m: F.struct(F.substring(b, -BESIDE, BESIDE).alias("before"), m.alias("found")))
+    placed = F.zip_with(open_ended, F.slice(parts, 2, F.size(parts)), lambda c, after: F.struct(
+        c.before.alias("before"), c.found.alias("found"), F.substring(after, 1, BESIDE).alias("after")))
+    return F.filter(placed, lambda c: c.found.isNotNull())
+
+
 def features(before: Column, found: Column, after: Column) -> list[Column]:
     """The numbers in FEATURES for one candidate and its surroundings."""
     size = F.greatest(F.length(found), F.lit(1)).cast("double")
@@ -53,7 +68,8 @@ def features(before: Column, found: Column, after: Column) -> list[Column]:
 def starter_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
     """Made-up labelled findings (``before, found, after, is_secret``) to train from until
     reviewed findings of one's own exist: random values behind credential names and known
-    key prefixes, against hashes, ids, numbers, names and paths in their usual places."""
+    key prefixes, against hashes, ids, numbers, names and paths in their usual places. They
+    are cut out of ``n`` whole lines in the same way as candidates are cut out of texts."""
     pick = lambda salt, options: F.element_at(F.array(*[o if isinstance(o, Column) else F.lit(o) for o in options]), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
     hexes = F.sha2(F.concat(F.lit("value"), F.col("id").cast("string")), 256)
     mixed = F.regexp_replace(F.base64(F.unhex(hexes)), "=", "")
@@ -63,15 +79,20 @@ def starter_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
     uuid = F.concat_ws("-", *[F.substring(hexes, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
     word = lambda salt: pick(salt, DICTIONARY)
     harmless = pick("harmless", [F.substring(hexes, 1, 40), hexes, uuid, F.substring(number, 1, 16), F.substring(number, 1, 20),
-                                 F.concat_ws("_", word("a"), word("b"), word("c"), F.substring(number, 1, 2)),
-                                 F.concat(F.lit("/"), F.concat_ws("/", word("d"), word("e"), word("f")), F.substring(number, 1, 3)),
+                                 F.concat_ws("_", word("a"), word("b"), word("c"), F.substring(number, 1, 4)),
+                                 F.concat(F.lit("/"), F.concat_ws("/", word("d"), word("e"), word("f")), F.substring(number, 1, 4)),
                                  F.concat_ws("-", word("g"), word("h"), F.lit("2024"), word("i"))])
-    named = ['token = "', "token: ", "password=", 'api_key = "', "SECRET_KEY=", "Authorization: Bearer ", 'client_secret: "', "access_key = "]
-    plain = ["commit ", "sha256:", "md5 ", "id=", "order ", "see ", "version ", "uuid: ", "in the ", "checksum ", "call ", "file "]
-    row = F.when(F.col("id") % 2 == 0, F.struct(pick("n", named).alias("before"), secret.alias("found"), pick("q", ['"', " ", "\n"]).alias("after"), F.lit(1.0).alias("is_secret"))) \
-        .when(F.col("id") % 10 == 1, F.struct(pick("n", named).alias("before"), F.concat_ws("-", word("a"), word("b"), word("c")).alias("found"), F.lit('"').alias("after"), F.lit(0.0).alias("is_secret"))) \
-        .otherwise(F.struct(pick("p", plain).alias("before"), harmless.alias("found"), F.lit(" and").alias("after"), F.lit(0.0).alias("is_secret")))
-    return spark.range(n).select(row.alias("row")).select("row.*")
+    named = ['token = "', "token: ", "password=", 'api_key = "', "SECRET_KEY=", "Authorization: Bearer ", 'client_secret: "', "access_key = ",
+             "export AWS_SECRET_ACCESS_KEY=", "API_KEY=", "https://example.com/call?token=", "GET /v1/list?page=2&api_key="]
+    plain = ["commit ", "sha256:", "md5 ", "id=", "order ", "see ", "version ", "uuid: ", "in the ", "checksum ", "call ", "file ", "https://example.com/list?page=", "BUILD="]
+    example = F.concat_ws("-", word("a"), word("b"), word("c"), word("j"), F.substring(number, 1, 2))
+    line = lambda before, value, after, is_secret: F.struct(F.concat(before, value, after).alias("text"), value.alias("value"), F.lit(is_secret).alias("is_secret"))
+    row = F.when(F.col("id") % 2 == 0, line(pick("n", named), secret, pick("q", ['"', " ", "\n", "&page=2"]), 1.0)) \
+        .when(F.col("id") % 10 == 1, line(pick("n", named), example, F.lit('"'), 0.0)) \
+        .otherwise(line(pick("p", plain), harmless, F.lit(" and"), 0.0))
+    lines = spark.range(n).select(row.alias("row")).select("row.*")
+    return lines.select(F.explode(candidates(F.col("text"))).alias("c"), "value", "is_secret").select(
+        "c.*", F.when(F.col("c.found").contains(F.col("value")), F.col("is_secret")).otherwise(0.0).alias("is_secret"))
 
 
 def _tree(lines: list[str], values: Column) -> Column:
@@ -108,12 +129,7 @@ def train_forest(findings: DataFrame) -> SecretForest:
 
 def judged(text: Column, forest: SecretForest) -> Column:
     """Array of ``(found, score)`` for each candidate in a text; null where there is none."""
-    # Each candidate with the text before and after it, cut out once for the whole text.
-    parts = between(text, CANDIDATE)
-    open_ended = F.zip_with(parts, matches(text, CANDIDATE), lambda p, m: F.struct(p.alias("before"), m.alias("found")))
-    placed = F.zip_with(open_ended, F.slice(parts, 2, F.size(parts)), lambda c, after: F.struct(
-        F.substring(c.before, -BESIDE, BESIDE).alias("before"), c.found.alias("found"), F.substring(after, 1, BESIDE).alias("after")))
-    values = F.transform(F.filter(placed, lambda c: c.found.isNotNull()), lambda c: F.struct(
+    values = F.transform(candidates(text), lambda c: F.struct(
         c.found.alias("found"), F.array(*[v.cast("double") for v in features(c.before, c.found, c.after)]).alias("values")))
     return F.when(text.rlike(CANDIDATE), F.transform(values, lambda c: F.struct(c.found.alias("found"), forest.score(c["values"]).alias("score"))))
 
