@@ -7,7 +7,9 @@ so scanning needs no join and no second pass over the texts.
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from functools import reduce
 
 from pyspark.ml.classification import RandomForestClassifier
@@ -21,10 +23,13 @@ from quarry.llm.spans import between, joined, matches
 # belongs to it as padding at the end, so that in NAME=value the value stands apart from its name.
 NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|client[_-]?secret|authorization|bearer|credential"
 CANDIDATE = (r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,200}[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
-             r"|(?<=[\s\"':=])"  # one character rules most places out before the names are looked for
+             r"|(?<=[\s\"':=])(?<=[:=]\s?[\"']?)"  # a separator rules most places out before the names are looked for
              r"(?<=(?i:password|passwd|secret|token|pwd|(?:api|access|private|secret)[_-]?key)\s?[:=]\s?[\"']?)"
              # The next parameter of a URL isn't part of the value.
              r"(?=(?:[^\s\"'&]|&(?![\w-]{1,40}=)){8})[^\s\"'&]*+(?:&(?![\w-]{1,40}=)[^\s\"'&]*+)*+")
+# Keys that their issuers mark with a prefix are secrets wherever they stand.
+ISSUED = (r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[opsur]_[A-Za-z0-9]{30}|github_pat_[A-Za-z0-9_]{30}|glpat-[A-Za-z0-9_-]{20}"
+          r"|xox[abeoprs]-[A-Za-z0-9-]{10}|[rs]k_(?:live|test)_[A-Za-z0-9]{16}|sk-[A-Za-z0-9_-]{32}|AIza[A-Za-z0-9_-]{35}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30})")
 BESIDE = 40  # characters on either side that count as neighbouring words
 HARMLESS = "commit|sha|md5|checksum|digest|uuid|guid|isbn|order|invoice|version|revision|build|id|ref|card|phone|tracking"
 # Words that name things in paths, identifiers and examples.
@@ -32,7 +37,7 @@ DICTIONARY = ("admin app archive backup bin build cache client config data defau
               "http https image index internal item json lib local log main name node order page path placeholder product "
               "public release report sample script server service session share source src static table temp test tmp "
               "user usr value var version view www your").split()
-FEATURES = ("length", "transitions", "dictionary", "path", "named", "harmless", "digits", "variety")
+FEATURES = ("length", "transitions", "dictionary", "path", "named", "harmless", "digits", "variety", "issued")
 TREES, DEPTH = 15, 5
 MASK = "[secret]"
 
@@ -62,35 +67,40 @@ def features(before: Column, found: Column, after: Column) -> list[Column]:
             F.when(F.lower(before).rlike(rf"({NAMES})[\w-]*[\"']?\s*[:=]?\s*[\"']?$"), 1.0).otherwise(0.0),
             F.when(near.rlike(rf"\b({HARMLESS})\b"), 1.0).otherwise(0.0),
             F.length(F.regexp_replace(found, "[^0-9]", "")) / size,
-            F.size(F.array_distinct(F.split(found, ""))) / size]
+            F.size(F.array_distinct(F.split(found, ""))) / size,
+            F.when(found.rlike(ISSUED), 1.0).otherwise(0.0)]
 
 
 def starter_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
     """Made-up labelled findings (``before, found, after, is_secret``) to train from until
-    reviewed findings of one's own exist: random values behind credential names and known
-    key prefixes, against hashes, ids, numbers, names and paths in their usual places. They
+    reviewed findings of one's own exist: random values behind credential names and keys with
+    known prefixes anywhere, against hashes, ids, numbers, names and paths in their usual places. They
     are cut out of ``n`` whole lines in the same way as candidates are cut out of texts."""
-    pick = lambda salt, options: F.element_at(F.array(*[o if isinstance(o, Column) else F.lit(o) for o in options]), (F.pmod(F.xxhash64("id", F.lit(salt)), F.lit(len(options))) + 1).cast("int"))
-    hexes = F.sha2(F.concat(F.lit("value"), F.col("id").cast("string")), 256)
-    mixed = F.regexp_replace(F.base64(F.unhex(hexes)), "=", "")
-    number = F.regexp_replace(hexes, "[a-f]", "")
-    secret = pick("secret", [F.substring(hexes, 1, 40), F.substring(hexes, 1, 32), hexes, F.substring(mixed, 1, 40), F.substring(mixed, 1, 24),
-                             F.concat(F.lit("AKIA"), F.upper(F.substring(hexes, 1, 16))), F.concat(F.lit("ghp_"), F.substring(F.regexp_replace(mixed, "[+/]", "x"), 1, 36))])
-    uuid = F.concat_ws("-", *[F.substring(hexes, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
-    word = lambda salt: pick(salt, DICTIONARY)
-    harmless = pick("harmless", [F.substring(hexes, 1, 40), hexes, uuid, F.substring(number, 1, 16), F.substring(number, 1, 20),
-                                 F.concat_ws("_", word("a"), word("b"), word("c"), F.substring(number, 1, 4)),
-                                 F.concat(F.lit("/"), F.concat_ws("/", word("d"), word("e"), word("f")), F.substring(number, 1, 4)),
-                                 F.concat_ws("-", word("g"), word("h"), F.lit("2024"), word("i"))])
+    rng = random.Random(7)
+    hexes = lambda size: "".join(rng.choices("0123456789abcdef", k=size))
+    mixed = lambda size, more="": "".join(rng.choices(string.ascii_letters + string.digits + more, k=size))
+    number = lambda size: "".join(rng.choices(string.digits, k=size))
+    words = lambda mark, count: mark.join(rng.choices(DICTIONARY, k=count))
+    issued = [lambda: "AKIA" + hexes(16).upper(), *[lambda prefix=prefix, size=size: prefix + mixed(size) for prefix, size in (
+        ("ghp_", 36), ("github_pat_", 60), ("glpat-", 20), ("xoxb-", 40), ("sk_live_", 24), ("sk-", 48), ("AIza", 35), ("npm_", 36), ("hf_", 34))]]
+    secret = [lambda: hexes(40), lambda: hexes(32), lambda: hexes(64), lambda: mixed(40, "+/"), lambda: mixed(24, "+/"), lambda: rng.choice(issued)()]
+    harmless = [lambda: hexes(40), lambda: hexes(64), lambda: "-".join(map(hexes, (8, 4, 4, 4, 12))), lambda: number(16), lambda: number(20),
+                lambda: f"{words('_', 3)}_{number(4)}", lambda: f"{words('_', 3)}_{number(4)}".upper(), lambda: f"/{words('/', 3)}{number(4)}", lambda: f"{words('-', 2)}-2024-{words('-', 1)}"]
     named = ['token = "', "token: ", "password=", 'api_key = "', "SECRET_KEY=", "Authorization: Bearer ", 'client_secret: "', "access_key = ",
              "export AWS_SECRET_ACCESS_KEY=", "API_KEY=", "https://example.com/call?token=", "GET /v1/list?page=2&api_key="]
     plain = ["commit ", "sha256:", "md5 ", "id=", "order ", "see ", "version ", "uuid: ", "in the ", "checksum ", "call ", "file ", "https://example.com/list?page=", "BUILD="]
-    example = F.concat_ws("-", word("a"), word("b"), word("c"), word("j"), F.substring(number, 1, 2))
-    line = lambda before, value, after, is_secret: F.struct(F.concat(before, value, after).alias("text"), value.alias("value"), F.lit(is_secret).alias("is_secret"))
-    row = F.when(F.col("id") % 2 == 0, line(pick("n", named), secret, pick("q", ['"', " ", "\n", "&page=2"]), 1.0)) \
-        .when(F.col("id") % 10 == 1, line(pick("n", named), example, F.lit('"'), 0.0)) \
-        .otherwise(line(pick("p", plain), harmless, F.lit(" and"), 0.0))
-    lines = spark.range(n).select(row.alias("row")).select("row.*")
+    made = []
+    for i in range(n):
+        if i % 6 == 0:
+            before, value, after = rng.choice(plain), rng.choice(issued)(), rng.choice(['"', " ", "\n", " and"])
+        elif i % 2 == 0:
+            before, value, after = rng.choice(named), rng.choice(secret)(), rng.choice(['"', " ", "\n", "&page=2"])
+        elif i % 10 == 1:
+            before, value, after = rng.choice(named), f"{words('-', 4)}-{number(2)}", '"'
+        else:
+            before, value, after = rng.choice(plain), rng.choice(harmless)(), rng.choice([" and", '="', "=1"])
+        made.append((before + value + after, value, float(i % 2 == 0)))
+    lines = spark.createDataFrame(made, "text string, value string, is_secret double")
     return lines.select(F.explode(candidates(F.col("text"))).alias("c"), "value", "is_secret").select(
         "c.*", F.when(F.col("c.found").contains(F.col("value")), F.col("is_secret")).otherwise(0.0).alias("is_secret"))
 
