@@ -21,7 +21,12 @@ ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
 DATE = r"(?<![\w/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![\w/-])"
 PHONE = r"(?<![\w+])\+[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![\w-])"
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
-CARD = r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])"
+# Cards are 13 to 19 digits unbroken or in the groups that are printed on them, with one separator
+# throughout. A short group after four groups of four may belong to the card or be a number of its own.
+FOURS = "|".join(f"[0-9]{{4}}(?:{mark}[0-9]{{4}}){{3}}" for mark in " -")
+GROUPED = "|".join(f"[0-9]{{4}}(?:{mark}[0-9]{{4}}){{3}}{mark}[0-9]{{1,4}}(?![\\w/-]|[.][0-9]|{mark}[0-9]{{4}}(?![0-9]))|[0-9]{{4}}{mark}[0-9]{{6}}{mark}[0-9]{{4,5}}"
+                   f"|[0-9]{{4}}{mark}[0-9]{{4}}{mark}[0-9]{{5}}|[0-9]{{6}}{mark}[0-9]{{13}}" for mark in " -")
+CARD = rf"(?<![\w-])(?:[0-9]{{13,19}}|{GROUPED}|{FOURS})(?![\w-])"
 PERSONAL = "|".join([EMAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD])
 BLOCK_DAYS = 256  # a date moves within a block of 256 x 256 days, about 179 years
 
@@ -65,10 +70,19 @@ def in_layout(found: Column, digits: Column) -> Column:
 
 
 def _card(found: Column, key: str) -> Column:
-    digits = F.regexp_replace(found, "[^0-9]", "")
-    body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    changed = F.transform(F.array(body), lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))[0]
-    return F.when(luhn_sum(digits) % 10 == 0, in_layout(found, changed))
+    """The match may hold a card and a number beside it; the first reading that passes the
+    Luhn test is replaced, the whole match before its parts."""
+    only = lambda pattern: F.regexp_extract(found, pattern, 0)
+    readings = F.array(found, only(f"^(?:{FOURS})"), only(f"(?:{FOURS})$"), only("(?<=[ -])[0-9]{13}$"))
+    number = lambda c: F.regexp_replace(c, "[^0-9]", "")
+    valid = F.filter(readings, lambda c: F.length(number(c)).between(13, 19) & (luhn_sum(number(c)) % 10 == 0))
+
+    def changed(card: Column) -> Column:
+        digits = number(card)
+        body = permuted_digits(F.substring(digits, F.lit(1), F.length(digits) - 1), key, "card")
+        return F.transform(F.array(body), lambda b: F.replace(found, card, in_layout(card, F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))))[0]
+
+    return F.get(F.transform(F.slice(valid, 1, 1), changed), F.lit(0))
 
 
 def _phone(found: Column, key: str) -> Column:
