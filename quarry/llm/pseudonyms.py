@@ -18,8 +18,9 @@ from quarry.llm.spans import between, joined, matches
 ROUNDS = 8
 EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
-DATE = r"(?<![\w/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![\w/-])"
-PHONE = r"(?<![\w+])\+[0-9]{1,3}[ -]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![\w-])"
+DATE = r"(?<![\w/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?:(?![\w/-])|(?=T[0-9]{2}))"
+PHONE = (r"(?:(?<![\w+])\+[0-9]{1,3}[ -]?(?:(?:\([0-9]{2,4}\)|[0-9]{2,4})[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}|[0-9]{1,3}(?:[ -][0-9]{2}){3,4})"
+         r"|(?<!\w)\([0-9]{2,4}\)[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![ -]?[0-9]{4}))(?![\w-])")
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 # Cards are 13 to 19 digits unbroken or in the groups that are printed on them, with one separator
 # throughout. A short group after four groups of four may belong to the card or be a number of its own.
@@ -114,7 +115,7 @@ def pseudonym(found: Column, key: str) -> Column:
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     kinds = [
         (found.contains("@"), F.concat(F.lit("user-"), F.substring(digest, 1, 16), F.lit("@mail.invalid"))),
-        (found.startswith("+"), _phone(found, key)),
+        (found.rlike("^[+(]"), _phone(found, key)),
         (whole(ADDRESS), _address(found, key)),
         (whole(DATE), _date(found, key)),
         (whole(SOCIAL), in_layout(found, permuted_digits(F.regexp_replace(found, "-", ""), key, "social"))),
