@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import language, leaks, pieces, pseudonyms, secrets, shards, simhash, token_counts, topk
+from quarry.llm import importance, language, leaks, pieces, prose_rules, pseudonyms, secrets, shards, simhash, token_counts, topk
 from quarry.sources.catalog import load_table
 
 
@@ -57,3 +57,13 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in the documents."""
     return leaks.leaks(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents drawn by their likeness to the benchmark's texts."""
+    return importance.resampled(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the quality rules' measures and verdict."""
+    return prose_rules.judged_texts(load_table(spark, data_dir, "documents"))
