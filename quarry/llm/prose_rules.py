@@ -2,7 +2,7 @@
 
 The first rule needs only the text: enough words, and not too many of them in repeated
 passages. The second compares the text with its language: how its characters spread over
-classes (small letters, capitals, digits, symbols, the rest), and how often it uses each of
+classes (capitals, digits, symbols, punctuation, all others), and how often it uses each of
 the language's commonest words. Both are histograms, and the Jensen-Shannon distance to the
 language's own histogram (0 for equal ones, 1 for ones without anything in common) says how
 unusual the text is. A short text strays far by chance alone, so each distance counts only
@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 SPACE = r"[ \x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-CLASSES = (r"\p{Ll}+", r"\p{Lu}+", r"\p{N}+", f"[{SYMBOLS}]+")
+# The class of small letters and all else needs no search: it is what the others leave.
+CLASSES = (f"[{SYMBOLS}]+", r"\p{Lu}+", r"\p{N}+", rf"[\p{{P}}&&[^{SYMBOLS}]]+")
 WINDOW_WORDS = 5
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -57,8 +58,8 @@ def class_counts(text: Column) -> Column:
 
 def repeated_words(words: Column) -> Column:
     """Words that lie in some window of five words which the text holds twice or more."""
-    ahead = lambda i: [F.get(words, i + k) for k in range(1, WINDOW_WORDS)]
-    windows = F.slice(F.transform(words, lambda w, i: F.xxhash64(w, *ahead(i))), 1, F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0)))
+    windows = let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.slice(
+        F.transform(h, lambda x, i: F.xxhash64(x, *[F.get(h, i + k) for k in range(1, WINDOW_WORDS)])), 1, F.greatest(F.size(h) - WINDOW_WORDS + 1, F.lit(0))))
 
     def twice(found: Column) -> Column:
         """Places of the windows that occur again, in order: equal ones are neighbours once sorted."""
@@ -137,11 +138,11 @@ def text_measures(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     return (docs.select(F.col(id_column), F.col(language_column).alias("lang"), F.coalesce(text_column, F.lit("")).alias("text"))
             .select("*", F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"))
             .select(id_column, "lang", "words", F.size("words").cast("long").alias("n_words"),
-                    (F.char_length(text) - chars_of(text, SPACE)).cast("long").alias("word_chars"),
+                    F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
                     class_counts(text).alias("class_chars"),
-                    chars_of(text, f"[{SYMBOLS}]+").cast("long").alias("n_symbols"),
                     let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-                    repeated_words(F.col("words")).alias("n_repeat_words")))
+                    repeated_words(F.col("words")).alias("n_repeat_words"))
+            .withColumn("n_symbols", F.col("class_chars")[0].cast("long")))
 
 
 def judged_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", language_column: str = "lang") -> DataFrame:
