@@ -75,3 +75,10 @@ def collated(value: Column | str, collation: str = "UNICODE_CI_AI") -> Column:
     and accents ('UNICODE_CI_AI') or only case ('UNICODE_CI')."""
     value = F.col(value) if isinstance(value, str) else value
     return F.collate(value, collation)
+
+
+def place_name(value: Column | str) -> Column:
+    """A name to group and join places by: case, accents, and white space around it or
+    repeated inside don't matter."""
+    value = F.col(value) if isinstance(value, str) else value
+    return collated(F.trim(F.regexp_replace(value, r"[\s\p{Z}]+", " ")))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.columns import place_name
+from quarry.operators.graphs import shared_item_groups
 from quarry.operators.ordering import with_position
 from quarry.operators.quality import mark_duplicates
 from quarry.sources.catalog import Tables, load_table
@@ -81,3 +83,26 @@ def superseded_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     reviews = load_table(spark, data_dir, "mkt_reviews").where(F.col("order_id").isNotNull()).select(
         "order_id", "review_id", "review_score", "review_answer_timestamp")
     return mark_duplicates(reviews, ["order_id"], "last", [F.col("review_answer_timestamp"), F.col("review_id")])
+
+
+def seller_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate markets: every seller with its group of sellers, linked by products that two of
+    them sell, the group's size and how many products it sells."""
+    items = load_table(spark, data_dir, "mkt_order_items")
+    return shared_item_groups(items, "seller_id", "product_id").select(
+        "seller_id", "group_id", F.col("group_members").alias("group_sellers"), F.col("group_items").alias("group_products"))
+
+
+def city_seller_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and sellers of every customer city, however its name is spelled. Names meet
+    under a collation that ignores case and accents; the commonest spelling stands for the
+    city. Spellings are counted before they meet, so a large city is a few rows."""
+    t = Tables(spark, data_dir)
+    spelled = t.mkt_customers.groupBy("customer_state", "customer_city").agg(F.count(F.lit(1)).alias("n"))
+    cities = spelled.groupBy("customer_state", place_name("customer_city").alias("place")).agg(
+        F.min(F.struct((-F.col("n")).alias("order"), "customer_city"))["customer_city"].alias("city"),
+        F.sort_array(F.collect_set("customer_city")).alias("spellings"), F.sum("n").alias("customers"))
+    sellers = (t.mkt_sellers.groupBy("seller_state", "seller_city").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("seller_state", place_name("seller_city").alias("seller_place")).agg(F.sum("n").alias("sellers")))
+    found = cities.join(sellers, (F.col("customer_state") == F.col("seller_state")) & (F.col("place") == F.col("seller_place")), "left")
+    return found.select("customer_state", "city", "spellings", "customers", F.coalesce("sellers", F.lit(0)).cast("long").alias("sellers"))

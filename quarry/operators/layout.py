@@ -205,19 +205,6 @@ def attribute_history(changes: DataFrame, key: str, ts: str, column: str) -> Dat
                          F.lead(ts).over(w2).alias("valid_to"))
 
 
-def normalize_orders(sheet: DataFrame, order_key: str, list_columns: list[str], separator: str = ",",
-                     order_columns: list[str] | None = None) -> dict[str, DataFrame]:
-    """Unpack position-paired delimited lists into one row per position, then split into
-    an order table and an order-line table (third normal form for this shape)."""
-    arrays = [F.split(F.col(c), separator).alias(c) for c in list_columns]
-    exploded = sheet.select(order_key, *(order_columns or []), F.inline(F.arrays_zip(*arrays)))
-    exploded = exploded.select(order_key, *(order_columns or []),
-                               *[F.trim(F.col(c)).alias(c) for c in list_columns])
-    orders = exploded.select(order_key, *(order_columns or [])).distinct()
-    lines = exploded.select(order_key, *list_columns)
-    return {"orders": orders, "order_lines": lines}
-
-
 def curate(raw: DataFrame, types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
     """Raw text columns to typed columns: blanks become null, failed casts become null
     and are counted per column. Returns (typed rows, failed-cast counts)."""

@@ -76,23 +76,12 @@ def drop_duplicates(df: DataFrame, subset: list[str] | None = None, keep: str =
     return picked.select("__row.*")
 
 
-def sample_rows(df: DataFrame, n: int, seed: str, key: list[str]) -> DataFrame:
-    """A reproducible sample of ``n`` rows: the smallest hashes of (key, seed)."""
-    h = F.md5(F.concat_ws("\u0001", *[F.col(k).cast("string") for k in key], F.lit(seed)))
-    return df.orderBy(h, *key).limit(n)
-
-
 def assign_batches(df: DataFrame, order: list[Column], size: int, name: str = "batch") -> DataFrame:
     """Consecutive batches of ``size`` rows in ``order`` (the last may be short)."""
     return with_position(df, order, "__pos").withColumn(
         name, F.floor((F.col("__pos") - 1) / F.lit(size)).cast("long") + 1).drop("__pos")
 
 
-def page(df: DataFrame, order: list[Column], offset: int, n: int) -> DataFrame:
-    """Rows ``offset`` .. ``offset + n - 1`` (0-based) of a total order."""
-    return df.orderBy(*order).offset(offset).limit(n)
-
-
 def pivot(df: DataFrame, index: list[str], column: str, value: str, values: list,
           strict: bool = False) -> DataFrame:
     """Long to wide with one column per listed value. The summing form adds values and

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.inference import infer_types
 from quarry.operators.relational import multiset_difference_counts
 from quarry.sources import storage
 
@@ -33,10 +34,10 @@ def read_csv_quoted(spark: SparkSession, path: str, schema: T.StructType | str)
             .option("quote", '"').option("escape", '"').csv(path))
 
 
-def infer_csv_schema(spark: SparkSession, path: str, sampling_ratio: float = 0.1) -> T.StructType:
-    """Types inferred from a sample of the file (a report, not a loading schema)."""
-    return (spark.read.option("header", "true").option("inferSchema", "true")
-            .option("samplingRatio", str(sampling_ratio)).csv(path).schema)
+def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
+    """The narrowest type that fits every value of each column of a CSV file with a header,
+    with what ruled out a narrower one (see :mod:`quarry.operators.inference`)."""
+    return infer_types(spark.read.option("header", "true").option("escape", '"').csv(path), path.rstrip("/").rsplit("/", 1)[-1])
 
 
 def read_text_parts(spark: SparkSession, path: str, skip_header: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -83,9 +84,9 @@ def write_parquet(df: DataFrame, path: str, codec: str = "snappy", block_size: i
     writer.parquet(path)
 
 
-def write_orc(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ORC files."""
-    df.write.mode(mode).orc(path)
+def write_orc(df: DataFrame, path: str, mode: str = "errorifexists", bloom_filter: list[str] | None = None) -> None:
+    """Write ORC files. Lookups by a ``bloom_filter`` column skip stripes without the value."""
+    df.write.mode(mode).option("orc.bloom.filter.columns", ",".join(bloom_filter or [])).orc(path)
 
 
 def read_orc(spark: SparkSession, path: str) -> DataFrame:

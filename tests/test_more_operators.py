@@ -125,8 +125,8 @@ def test_files_and_functions(spark, workdir):
             fh.write("id,name\n" + f"{i},n{i}\n")
     lines, per_file = files.read_text_parts(spark, f"{workdir}/parts", skip_header="id,name")
     assert lines.count() == 2 and per_file.count() == 2
-    schema = files.infer_csv_schema(spark, f"{workdir}/parts", 1.0)
-    assert schema["id"].dataType.simpleString() == "int"
+    kinds = {r["column_name"]: r["inferred_type"] for r in files.infer_csv_schema(spark, f"{workdir}/parts").collect()}
+    assert kinds == {"id": "int", "name": "string"}
     typed = files.read_csv(spark, f"{workdir}/parts", "id int, name string")
     files.split_files(typed, f"{workdir}/split", 2, ["id"])
     assert spark.read.parquet(f"{workdir}/split").count() == 2

@@ -60,9 +60,6 @@ def test_reshape(spark):
     assert reshape.explode_items(arrays, "s").count() == 3
     batches = reshape.assign_batches(spark.range(10), [F.col("id")], 4)
     assert [r["batch"] for r in batches.orderBy("id").collect()] == [1, 1, 1, 1, 2, 2, 2, 2, 3, 3]
-    assert [r["id"] for r in reshape.page(spark.range(10), [F.col("id")], 3, 2).collect()] == [3, 4]
-    s1 = [r["id"] for r in reshape.sample_rows(spark.range(100), 5, "seed", ["id"]).collect()]
-    assert s1 == [r["id"] for r in reshape.sample_rows(spark.range(100), 5, "seed", ["id"]).collect()]
     firsts = reshape.drop_duplicates(df, ["k"], keep="last", order=[F.col("v")])
     assert sorted((r["k"], r["v"]) for r in firsts.collect()) == [("a", 2), ("b", 4)]
     spark.createDataFrame([(1, "x"), (2, "y")], "id int, t string").createOrReplaceTempView("opt_view")
@@ -152,10 +149,6 @@ def test_quality_and_layout(spark, workdir):
     assert [r["a"] for r in typed.collect()] == [1, None] and failures.first()["a"] == 1
     label = layout.range_label(F.col("id"), [2], ["p_low"])
     assert sorted({r[0] for r in df.select(label).collect()}) == ["p_low", "p_max"]
-    normal = layout.normalize_orders(spark.createDataFrame([(1, "Ann", "a,b", "1,2")],
-                                                           "order_id int, customer string, sku string, qty string"),
-                                     "order_id", ["sku", "qty"], order_columns=["customer"])
-    assert normal["order_lines"].count() == 2 and normal["orders"].count() == 1
     hist = layout.attribute_history(spark.createDataFrame(
         [("p", 1, "A"), ("p", 2, "A"), ("p", 3, "B")], "key string, ts int, name string"), "key", "ts", "name")
     assert [(r["name"], r["valid_from"], r["valid_to"]) for r in hist.orderBy("valid_from").collect()] == [
