@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from quarry.llm.components import connected_components
+from quarry.operators.graphs import connected_components
 from quarry.operators.ordering import materialize
 
 MAX_DISTANCE = 2
