@@ -30,10 +30,12 @@ def stream_access_log_ingest(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def stream_event_dedup(spark: SparkSession, data_dir: str, delay: str = "1 day",
-                       out_dir: str | None = None) -> DataFrame:
-    """Events without those delivered again within ``delay``, as stored."""
+                       out_dir: str | None = None, max_files: int = 64) -> DataFrame:
+    """Events without those delivered again within ``delay``, as stored. A backlog is read in
+    batches of ``max_files`` files; after each, ids older than ``delay`` leave the state. Events
+    may come in any order as long as none is later than ``delay``."""
     out_dir = out_dir or new_work_dir(spark, "stream-dedup")
-    events = streaming.read_stream(spark, _glob(data_dir, "events"), streaming.EVENTS_SCHEMA)
+    events = streaming.read_stream(spark, _glob(data_dir, "events"), streaming.EVENTS_SCHEMA, max_files)
     streaming.run_to_files(streaming.dedup_stream(events, delay), f"{out_dir}/events",
                            f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/events")

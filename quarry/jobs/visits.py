@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import utc_date
+from quarry.functions.columns import utc_epoch_seconds
 from quarry.operators.ordering import materialize
 from quarry.plans.weblogs import access_requests
 from quarry.sources.catalog import load_table
@@ -16,28 +16,28 @@ VISITOR = ["ip", "user_agent"]
 def sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Runs of a visitor's requests without a pause of more than ``gap_minutes``.
 
-    Requests are compared with the one before them inside a visitor's day. What crosses
-    midnight comes from a table with one row per visitor and day, so no task has to sort all
-    requests of a crawler that never stops."""
+    Requests are compared with the one before them inside a visitor's hour. What crosses the
+    full hour comes from a table with one row per visitor and hour, so no task has to sort all
+    requests of a crawler that never stops, nor those of its busiest day."""
     gap = F.expr(f"INTERVAL {gap_minutes} MINUTES")
-    hits = (requests.where(F.col("ts").isNotNull()).withColumn("day", utc_date("ts"))
-            .groupBy(*VISITOR, "day", "ts", "url").agg(F.count(F.lit(1)).alias("n")))
-    in_day = Window.partitionBy(*VISITOR, "day").orderBy("ts")
-    starts = hits.withColumn("before", F.lag("ts").over(in_day)).withColumn(
+    hits = (requests.where(F.col("ts").isNotNull()).withColumn("hour", F.floor(utc_epoch_seconds("ts") / 3600))
+            .groupBy(*VISITOR, "hour", "ts", "url").agg(F.count(F.lit(1)).alias("n")))
+    in_hour = Window.partitionBy(*VISITOR, "hour").orderBy("ts")
+    starts = hits.withColumn("before", F.lag("ts").over(in_hour)).withColumn(
         "start", F.when(F.col("ts") > F.col("before") + gap, F.col("ts")))
-    marked = materialize(starts.withColumn("own_start", F.max("start").over(in_day)).drop("before", "start"))
+    marked = materialize(starts.withColumn("own_start", F.max("start").over(in_hour)).drop("before", "start"))
 
-    over_days = Window.partitionBy(*VISITOR).orderBy("day")
-    days = marked.groupBy(*VISITOR, "day").agg(F.min("ts").alias("first"), F.max("ts").alias("last"),
+    over_hours = Window.partitionBy(*VISITOR).orderBy("hour")
+    hours = marked.groupBy(*VISITOR, "hour").agg(F.min("ts").alias("first"), F.max("ts").alias("last"),
                                                F.max("own_start").alias("last_start"))
-    opened = days.withColumn("before", F.lag("last").over(over_days)).withColumn(
+    opened = hours.withColumn("before", F.lag("last").over(over_hours)).withColumn(
         "opens", F.when(F.col("before").isNull() | (F.col("first") > F.col("before") + gap), F.col("first")))
     earlier = F.last(F.coalesce("last_start", "opens"), ignorenulls=True).over(
-        over_days.rowsBetween(Window.unboundedPreceding, -1))
-    carried = opened.select(F.col("ip").alias("__ip"), F.col("user_agent").alias("__agent"), F.col("day").alias("__day"),
+        over_hours.rowsBetween(Window.unboundedPreceding, -1))
+    carried = opened.select(F.col("ip").alias("__ip"), F.col("user_agent").alias("__agent"), F.col("hour").alias("__hour"),
                             F.coalesce("opens", earlier).alias("carried"))
     same = (F.col("ip").eqNullSafe(F.col("__ip")) & F.col("user_agent").eqNullSafe(F.col("__agent"))
-            & (F.col("day") == F.col("__day")))
+            & (F.col("hour") == F.col("__hour")))
     return (marked.join(carried, same).groupBy(*VISITOR, F.coalesce("own_start", "carried").alias("session_start"))
             .agg(F.max("ts").alias("session_end"), F.sum("n").alias("requests"), F.count_distinct("url").alias("urls"))
             .select(*VISITOR, "session_start", "session_end", "requests", "urls"))

@@ -81,6 +81,28 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     return result.drop(*helpers)
 
 
+def with_neighbours(df: DataFrame, order: list[Column], columns: list[str], position: str) -> DataFrame:
+    """Add each row's ``position`` (from 1) in the total order ``order`` and, as structs of
+    ``columns``, the row before it (``previous``) and after it (``next``), null at the ends.
+
+    Neighbours come from a window inside each range. Only the first and last row of a range
+    have theirs elsewhere; these edge rows, two a range, are carried across."""
+    laid = range_layout(df, order)
+    row = F.struct(*columns)
+    per_range = laid.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"), F.min(_MID).alias("__first"),
+                                       F.min_by(row, _MID).alias("__head"), F.max_by(row, _MID).alias("__tail"))
+    ranges = Window.orderBy(_PID)
+    edges = per_range.select(
+        _PID, "__first", F.lag("__tail").over(ranges).alias("__before"), F.lead("__head").over(ranges).alias("__after"),
+        F.coalesce(F.sum("__n").over(ranges.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__row_offset"))
+    inside = Window.partitionBy(_PID).orderBy(_MID)
+    near = laid.withColumn("previous", F.lag(row).over(inside)).withColumn("next", F.lead(row).over(inside))
+    return near.join(F.broadcast(edges), _PID).withColumns({
+        "previous": F.coalesce("previous", "__before"), "next": F.coalesce("next", "__after"),
+        position: (F.col("__row_offset") + F.col(_MID) - F.col("__first") + 1).cast("long")}).drop(
+        _PID, _MID, "__first", "__before", "__after", "__row_offset")
+
+
 def with_dense_rank(df: DataFrame, value: str, descending: bool = True,
                     name: str = "dense_rank") -> DataFrame:
     """Dense rank of ``value`` over all rows (equal values share a rank, no gaps).

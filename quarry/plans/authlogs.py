@@ -128,33 +128,27 @@ def security_report(lines: DataFrame, min_failures: int = 10) -> DataFrame:
     """One-row security summary: event totals, accepted logins, distinct IPv4 addresses,
     suspicious addresses and the top attacker.
 
-    Every auth line is parsed once into flags (and the failure's source address), from
-    which one aggregation gives the line counts; failures per address and the distinct
-    IPv4 set are the two other passes."""
+    Every auth line is parsed once and gives a row for each thing it reports: what kind of
+    event, and which address. These are counted together and stored; the report then only
+    reads the counts, one row per kind and address."""
     parsed = parse_auth_lines(auth_lines(lines))
     message = F.when(F.col("matched"), F.col("message"))
     inner = unwrap_repeated(message)
-    is_failure = F.coalesce(inner.rlike(FAILED_PASSWORD), F.lit(False))
-    flagged = parsed.select(
-        "line", is_failure.alias("failure"),
-        F.when(is_failure, F.regexp_extract(inner, FAILED_PASSWORD, 3)).alias("failure_ip"),
-        F.coalesce(message.rlike(INVALID_USER), F.lit(False)).alias("invalid_user"),
-        F.coalesce(message.rlike(ACCEPTED), F.lit(False)).alias("accepted"))
-    counts = flagged.agg(
-        F.count(F.lit(1)).alias("total_lines"), F.count_if("failure").alias("failed_passwords"),
-        F.count_if(F.col("line").contains(AUTH_FAILURE_TEXT)).alias("authentication_failures"),
-        F.count_if("invalid_user").alias("invalid_user_events"),
-        F.count_if(F.col("line").contains(BREAK_IN_TEXT)).alias("breakin_warnings"),
-        F.count_if("accepted").alias("accepted_logins"))
-    per_ip = flagged.where("failure").groupBy(F.col("failure_ip").alias("ip")).agg(F.count(F.lit(1)).alias("n"))
-    top = per_ip.orderBy(F.col("n").desc(), F.col("ip").asc()).limit(1)
-    octets_ok = "forall(split(x, '\\\\.'), o -> cast(o as int) <= 255)"
-    ipv4s = (auth_lines(lines).select(F.explode(F.regexp_extract_all("line", F.lit(IPV4_ANYWHERE), 0)).alias("x"))
-             .where(F.expr(octets_ok)).select("x").distinct())
-    return counts.select(
-        "total_lines", "failed_passwords", "authentication_failures", "invalid_user_events",
-        "breakin_warnings", "accepted_logins",
-        ipv4s.select(F.count(F.lit(1))).scalar().alias("distinct_ipv4"),
-        per_ip.where(F.col("n") >= min_failures).select(F.count(F.lit(1))).scalar().alias("suspicious_ips"),
-        top.select("ip").scalar().alias("top_attacker_ip"),
-        top.select("n").scalar().alias("top_attacker_failures"))
+    reports = {"invalid_user_events": message.rlike(INVALID_USER), "accepted_logins": message.rlike(ACCEPTED),
+               "authentication_failures": F.col("line").contains(AUTH_FAILURE_TEXT), "breakin_warnings": F.col("line").contains(BREAK_IN_TEXT)}
+    fact = lambda kind, address=F.lit(None): F.struct(F.lit(kind).alias("kind"), address.cast("string").alias("address"))
+    facts = F.array(fact("total_lines"), F.when(inner.rlike(FAILED_PASSWORD), fact("failure", F.regexp_extract(inner, FAILED_PASSWORD, 3))),
+                    *[F.when(found, fact(kind)) for kind, found in reports.items()])
+    addresses = F.transform(F.array_distinct(F.regexp_extract_all("line", F.lit(IPV4_ANYWHERE), 0)), lambda x: fact("address", x))
+    counts = materialize(parsed.select(F.explode(F.concat(facts, F.coalesce(addresses, F.array().cast("array<struct<kind: string, address: string>>")))).alias("f"))
+                         .where("f IS NOT NULL").groupBy("f.kind", "f.address").agg(F.count(F.lit(1)).alias("n")))
+    failures = counts.where("kind = 'failure'")
+    total = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).cast("long")
+    top = top_rows(failures, [F.col("n").desc(), F.col("address").asc()], 1)
+    is_ipv4 = F.forall(F.split("address", r"\."), lambda part: part.cast("int") <= 255)
+    return counts.agg(
+        total("total_lines").alias("total_lines"), total("failure").alias("failed_passwords"),
+        *[total(kind).alias(kind) for kind in ("authentication_failures", "invalid_user_events", "breakin_warnings", "accepted_logins")],
+        F.count_if((F.col("kind") == "address") & is_ipv4).alias("distinct_ipv4"),
+        F.count_if((F.col("kind") == "failure") & (F.col("n") >= min_failures)).alias("suspicious_ips")).select(
+        "*", top.select("address").scalar().alias("top_attacker_ip"), top.select("n").scalar().alias("top_attacker_failures"))

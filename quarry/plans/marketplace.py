@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import calendar_days, exact_mean, month_label, percent, weekday_name
-from quarry.operators.ordering import with_position, with_rank_stats
+from quarry.operators.ordering import with_neighbours, with_position, with_rank_stats
 from quarry.operators.quality import missing_by_group
 from quarry.operators.relational import (group_ranks, latest_per_key, ntile_of_position,
                                          top_rows)
@@ -506,17 +506,13 @@ def seller_review_trend(m) -> DataFrame:
     pairs = m.mkt_order_items.select("seller_id", "order_id").distinct()
     reviews = latest_review_scores(m.mkt_reviews).select("order_id", "review_creation_date", "review_score")
     rows = pairs.join(reviews, "order_id")
-    # A hot seller holds a large share of all orders, so neighbours are found through
-    # global positions (range-partitioned) instead of a window per seller.
-    pos = with_position(rows, [F.col("seller_id").asc(), F.col("review_creation_date").asc(),
-                               F.col("order_id").asc()], "__pos")
-    prev = pos.select(F.col("seller_id").alias("__ps"), (F.col("__pos") + 1).alias("__pos"),
-                      F.col("review_score").alias("__prev"))
-    nxt = pos.select(F.col("seller_id").alias("__ns"), (F.col("__pos") - 1).alias("__pos"),
-                     F.col("review_score").alias("__next"))
-    joined = (pos.join(prev, "__pos", "left").join(nxt, "__pos", "left")
-              .withColumn("__prev", F.when(F.col("__ps") == F.col("seller_id"), F.col("__prev")))
-              .withColumn("__next", F.when(F.col("__ns") == F.col("seller_id"), F.col("__next"))))
+    # A hot seller holds a large share of all orders, so neighbours are found in a global,
+    # range-partitioned order instead of a window per seller.
+    ordered = with_neighbours(rows, [F.col("seller_id").asc(), F.col("review_creation_date").asc(), F.col("order_id").asc()],
+                              ["seller_id", "review_score"], "__pos")
+    joined = ordered.withColumns({
+        "__prev": F.when(F.col("previous.seller_id") == F.col("seller_id"), F.col("previous.review_score")),
+        "__next": F.when(F.col("next.seller_id") == F.col("seller_id"), F.col("next.review_score"))})
     window_sum = (F.col("review_score") + F.coalesce(F.col("__prev"), F.lit(0))
                   + F.coalesce(F.col("__next"), F.lit(0)))
     window_n = 1 + F.col("__prev").isNotNull().cast("int") + F.col("__next").isNotNull().cast("int")
@@ -619,11 +615,12 @@ def category_top_products(m, k: int = 3) -> DataFrame:
     """The top k product revenues per English category (ties included) and the gap to the leader."""
     per_product = _items_with_english_category(m).groupBy("category", "product_id").agg(
         F.sum("price").alias("product_revenue"))
-    ranked = group_ranks(per_product, ["category"], "product_revenue", [F.col("product_id").asc()])
-    leaders = per_product.groupBy("category").agg(F.max("product_revenue").alias("leader_revenue"))
-    return (ranked.where(F.col("dense_rank") <= k).join(leaders, "category")
-            .select("category", "product_id", "product_revenue",
-                    F.col("dense_rank").alias("revenue_rank"), "leader_revenue",
+    # The literal limit lets every task drop all but its own top revenues before the shuffle;
+    # the leader is always among what remains.
+    best = Window.partitionBy("category").orderBy(F.desc("product_revenue"))
+    ranked = per_product.where("category IS NOT NULL").withColumn("revenue_rank", F.dense_rank().over(best)).where(F.col("revenue_rank") <= k)
+    return (ranked.withColumn("leader_revenue", F.max("product_revenue").over(Window.partitionBy("category")))
+            .select("category", "product_id", "product_revenue", "revenue_rank", "leader_revenue",
                     (F.col("leader_revenue") - F.col("product_revenue")).alias("gap_from_leader")))
 
 

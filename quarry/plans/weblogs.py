@@ -17,8 +17,7 @@ from quarry.functions.logformat import is_blank, parse_access_lines
 from quarry.functions.network import with_ip_key
 from quarry.operators.quality import union_all
 from quarry.operators.ranges import range_lookup
-from quarry.operators.ordering import materialize
-from quarry.operators.relational import top_rows
+from quarry.operators.ordering import materialize, with_position
 
 REQUEST_FIELDS = ["ip", "ts", "method", "url", "http_version", "status_code", "content_length",
                   "referrer", "user_agent"]
@@ -48,8 +47,12 @@ def access_rejects(lines: DataFrame) -> DataFrame:
 
 def store_access_log(lines: DataFrame, accepted_path: str, rejected_path: str) -> dict:
     """Write accepted requests sorted by time and the quarantined lines; return counts
-    that reconcile: accepted + rejected + blank = access input lines."""
-    classified = classified_access_lines(lines)
+    that reconcile: accepted + rejected + blank = access input lines.
+
+    Every line is parsed once; sorting, which reads its input twice, starts from the stored
+    fields. The raw text is kept of rejected lines only."""
+    kept_text = F.when(~F.col("accepted"), F.col("line")).alias("line")
+    classified = materialize(classified_access_lines(lines).select(*ACCESS_COLUMNS, "accepted", "blank", kept_text))
     accepted = classified.where("accepted").select(*ACCESS_COLUMNS)
     accepted.orderBy(F.col("ts").asc_nulls_first(), "log_file", "line_no").write.mode(
         "errorifexists").parquet(accepted_path)
@@ -137,17 +140,18 @@ def status_class(status: str = "status_code"):
             .when(s.between(500, 599), "server_error").otherwise("invalid"))
 
 
-BOUNDED_DIMENSIONS = ("method", "status_code", "status_class")
+BOUNDED_DIMENSIONS = ("status_code", "status_class")
 TOP_DIMENSIONS = {"url": 20, "ip": 20, "user_agent": 10}
 
 
 def traffic_breakdown(lines: DataFrame) -> DataFrame:
     """Request counts per (dimension, value) from one parse and one aggregation.
 
-    Methods, status codes and classes have few values and are ranked in full. URLs,
-    addresses and agents can have millions of values, so their ranking uses a row-number
-    limit that Spark evaluates as a top-k inside each partition before the shuffle; no
-    task ever holds all values of a dimension."""
+    Status codes and classes have few values and are ranked in one window. Methods are
+    whatever the log says, so their ranks come from a global order. Of URLs, addresses and
+    agents only the leading ones are ranked, by a row-number limit that Spark evaluates as a
+    top-k inside each partition before the shuffle. No task ever holds all values of a
+    dimension."""
     req = access_requests(lines)
     pairs = F.array(
         F.struct(F.lit("method").alias("d"), F.col("method").alias("v")),
@@ -167,20 +171,22 @@ def traffic_breakdown(lines: DataFrame) -> DataFrame:
            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= widest))
     limits = F.create_map(*[x for d, k in TOP_DIMENSIONS.items() for x in (F.lit(d), F.lit(k))])
     top = top.where(F.col("rank") <= F.element_at(limits, F.col("dimension")))
-    return bounded.unionByName(top).select("dimension", "value", "requests", "rank")
+    methods = with_position(counts.where("dimension = 'method'"), [F.col("requests").desc(), F.col("value").asc()], "rank")
+    return union_all([part.select("dimension", "value", "requests", F.col("rank").cast("int").alias("rank"))
+                      for part in (bounded, methods, top)])
 
 
 def error_report(lines: DataFrame) -> DataFrame:
-    """Client and server error counts with their share of all requests, per class and per status code."""
-    req = access_requests(lines)
-    total = req.select(F.count(F.lit(1))).scalar()
+    """Client and server error counts with their share of all requests, per class and per status
+    code. The requests are counted per status once; all else follows from these few rows."""
+    req = materialize(access_requests(lines).groupBy("status_code").agg(F.count(F.lit(1)).alias("requests")))
+    total = req.select(F.sum("requests")).scalar()
     share = F.coalesce(percent(F.col("requests"), total), F.lit(0.0))
     cls = F.when(F.col("status_code").between(400, 499), "4xx").when(
         F.col("status_code").between(500, 599), "5xx")
-    errors = req.select(cls.alias("error_class"), "status_code").where(F.col("error_class").isNotNull())
-    per_code = errors.groupBy("error_class", "status_code").agg(F.count(F.lit(1)).alias("requests"))
+    per_code = req.select(cls.alias("error_class"), "status_code", "requests").where(F.col("error_class").isNotNull())
     classes = req.sparkSession.createDataFrame([("4xx",), ("5xx",)], "error_class string")
-    per_class = (classes.join(errors.groupBy("error_class").agg(F.count(F.lit(1)).alias("requests")),
+    per_class = (classes.join(per_code.groupBy("error_class").agg(F.sum("requests").alias("requests")),
                               "error_class", "left")
                  .select("error_class", F.lit(None).cast("int").alias("status_code"),
                          F.coalesce("requests", F.lit(0)).cast("long").alias("requests")))
