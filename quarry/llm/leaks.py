@@ -10,12 +10,17 @@ how much all the frequent terms together can add to the item. Only the lists of
 telling terms are opened for each passage; a pair of passage and item whose opened impacts
 and bound stay under the threshold is skipped on that proof, and only for what remains the
 whole score is worked out. What reaches the threshold is then verified word by word.
+
+An item of fewer than five words says too little: "Paris" leaks into every text about Paris.
+Such items aren't searched for; ``unsearchable_items`` lists them.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
@@ -23,6 +28,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import materialize
+
 WORD = re.compile(r"\w+")
 K1, B = 1.2, 0.75
 MIN_SCORE = 0.7
@@ -31,7 +38,7 @@ MIN_OVERLAP = 0.8
 MIN_ANSWER_WORDS = 0.5
 UNOPENED = 0.3  # at most this part of an item's own score lies in lists that stay closed
 PART_WORDS = 64  # longer items are indexed in parts of this many words
-MAX_ITEMS = 100_000
+INDEXED_AT_ONCE = 100_000  # rows of the benchmark in one index, which goes to every executor
 
 
 def _shingles(words: list[str]) -> set[tuple[str, ...]]:
@@ -41,11 +48,14 @@ def _shingles(words: list[str]) -> set[tuple[str, ...]]:
 class ItemIndex:
     """BM25 index over the test items; its size depends on the benchmark alone."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple]):
+        """``items`` holds an id, a text and, where there is one, an answer each."""
         self.ids, self.words, self.answers, self.texts = [], [], [], []
-        for item_id, text in items:
+        for item_id, text, *answers in items:
             words = WORD.findall(text.lower())
-            answer = WORD.findall(re.split(r"[.?!:]\s+", text.strip().lower())[-1])
+            answer = WORD.findall(" ".join(filter(None, answers)).lower())
+            if len(words) < SHINGLE_WORDS:
+                continue
             for at in range(0, len(words), PART_WORDS):
                 # A short last part joins the one before it.
                 if at and len(words) - at < PART_WORDS // 2:
@@ -109,23 +119,31 @@ class ItemIndex:
                 continue
             near = words[span]
             overlap = len(self.words[item] & _shingles(near)) / len(self.words[item])
-            if len(self.texts[item]) < SHINGLE_WORDS:
-                whole = self.texts[item]
-                overlap = float(any(near[i:i + len(whole)] == whole for i in range(len(near))))
             answer = self.answers[item]
             if overlap >= MIN_OVERLAP and len(answer.intersection(near)) >= MIN_ANSWER_WORDS * len(answer):
                 found[self.ids[item]] = max(found.get(self.ids[item], (0.0, 0.0)), (min(score, 1.0), overlap))
         return [{"item_id": i, "score": s, "overlap": o} for i, (s, o) in sorted(found.items())]
 
 
-def item_index(benchmark: DataFrame) -> ItemIndex:
-    """Index the items of a benchmark (``item_id``, ``text``). Rows without an id or a word
-    are left out and repeated rows count once. Raises ValueError beyond MAX_ITEMS rows, as
-    the index goes to every executor; split a larger suite."""
-    rows = benchmark.select("item_id", "text").na.drop().distinct().limit(MAX_ITEMS + 1).collect()
-    if len(rows) > MAX_ITEMS:
-        raise ValueError(f"more than {MAX_ITEMS} benchmark items")
-    return ItemIndex(sorted((r.item_id, r.text) for r in rows))
+def _items(benchmark: DataFrame) -> DataFrame:
+    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
+    return benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text", answer.alias("answer")).distinct()
+
+
+def unsearchable_items(benchmark: DataFrame) -> DataFrame:
+    """Items with too few words to tell a leak from a coincidence."""
+    return _items(benchmark).where(F.size(F.regexp_extract_all("text", F.lit(r"(?U)\w+"), F.lit(0))) < SHINGLE_WORDS)
+
+
+def item_indexes(benchmark: DataFrame, at_once: int = INDEXED_AT_ONCE) -> Iterator[ItemIndex]:
+    """Indexes over the items of a benchmark (``item_id``, ``text`` and, if it has that column,
+    ``answer``), each of about ``at_once`` rows. A benchmark of any usual size makes one.
+    Rows without an id or text are left out and repeated rows count once."""
+    rows = _items(benchmark)
+    parts = max(1, math.ceil(rows.count() / at_once))
+    for part in range(parts):
+        own = rows.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part).collect()
+        yield ItemIndex(sorted(((r.item_id, r.text, r.answer) for r in own), key=lambda item: (item[0], item[1], item[2] or "")))
 
 
 def leaked_items(text: Column, index: ItemIndex) -> Column:
@@ -141,14 +159,23 @@ def leaked_items(text: Column, index: ItemIndex) -> Column:
     return search(text)
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", at_once: int = INDEXED_AT_ONCE) -> DataFrame:
     """One row for each document and benchmark item found in it: the document's id,
-    ``item_id``, ``score`` and ``overlap``. Repeated documents are reported each time."""
-    found = docs.select(F.col(id_column), leaked_items(F.col(text_column), item_index(benchmark)).alias("found"))
-    return found.select(id_column, F.explode("found").alias("leak")).select(id_column, "leak.*")
+    ``item_id``, ``score`` and ``overlap``. Repeated documents are reported each time.
+
+    If the benchmark has answers, half of an answer's words must be near the item too."""
+    found = None
+    for index in item_indexes(benchmark, at_once):
+        own = docs.select(F.col(id_column), F.explode(leaked_items(F.col(text_column), index)).alias("leak")).select(id_column, "leak.*")
+        # With several indexes each search is stored, so that no task holds two of them.
+        found = own if found is None else materialize(found).unionByName(materialize(own))
+    return found
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text") -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_column: str = "text", at_once: int = INDEXED_AT_ONCE) -> DataFrame:
     """The documents in which no benchmark item was found, with all their columns."""
-    return (docs.withColumn("__leaks", leaked_items(F.col(text_column), item_index(benchmark)))
-            .where(F.size("__leaks") == 0).drop("__leaks"))
+    clean = None
+    for index in item_indexes(benchmark, at_once):
+        rest = docs if clean is None else materialize(clean)
+        clean = rest.select(F.struct("*").alias("row"), F.size(leaked_items(F.col(text_column), index)).alias("n")).where("n = 0").select("row.*")
+    return clean

@@ -26,11 +26,16 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 # No piece joins a character to a space mark after it, so every path meets where a run of
-# space marks begins.
+# space marks begins. Most models don't join letters to other characters either.
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+LETTER, OTHER = r"[^\W\d_¹²³]", rf"(?!{SPACE})[\W\d_¹²³]"
+LETTER_WORDS = re.compile(f"{SPACE}*{LETTER}+|{SPACE}*(?:{OTHER})+|{SPACE}+")
+MIXED = re.compile(f"{LETTER}{OTHER}|{OTHER}{LETTER}")
 CACHED_WORDS = 400_000
 ROWS_AT_ONCE = 500
 CACHED_PAIRS = 500_000
+CACHED_HEADS = 500_000
+SHORT_WORD = 64
 
 
 def model_bytes(path: str | None = None) -> bytes:
@@ -50,6 +55,8 @@ class PieceCoder:
         self.pieces = [self.model.id_to_piece(i) for i in range(size)]
         special = [self.model.is_control(i) or self.model.is_unknown(i) or self.model.is_byte(i) for i in range(size)]
         self.ids = {p: i for i, p in enumerate(self.pieces) if not special[i]}
+        if any(self.model.get_score(i) % 1 for i in self.ids.values()):
+            raise ValueError("the model weighs its pieces instead of merging them in order (unigram); only merge-based models are supported")
         # A higher score means learnt earlier.
         self.rank = {p: -self.model.get_score(i) for p, i in self.ids.items() if len(p) > 1 and p.strip(SPACE)}
         self.byte_ids = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
@@ -60,10 +67,12 @@ class PieceCoder:
         made = self.halves()
         self.usable = {p for p in self.ids if len(p) == 1 or p in made}
         self.marks = [n for n in range(self.longest, 0, -1) if SPACE * n in self.ids]
+        self.parts = WORDS if any(map(MIXED.search, self.ids)) else LETTER_WORDS
         self.sizes = [2, 3, 1, *range(4, self.longest + 1)]
         self.pairs: dict[tuple[str, str], bool] = {}
-        self.words: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}  # words seen before the last change of caches
+        self.heads: dict[str, str] = {}
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}  # words seen before the last change of caches
 
     def halves(self) -> dict[str, tuple[str, str]]:
         """The two pieces whose merging completes each piece. Pieces come in the order in
@@ -99,9 +108,45 @@ class PieceCoder:
             else:
                 before, right = b + 0.5, split[right][0]
 
+    def pair_fits(self, left: str, right: str) -> bool:
+        """``fits``, remembered; the first piece of a text always fits."""
+        pairs, pair = self.pairs, (left, right)
+        found = pairs.get(pair)
+        if found is None:
+            if len(pairs) >= CACHED_PAIRS:
+                pairs.clear()
+            found = pairs[pair] = not left or self.fits(left, right)
+        return found
+
+    def backpointer(self, head: str) -> str:
+        """Last piece of the best segmentation of ``head``. It depends on nothing that follows,
+        so all words that begin alike share it; and only boundaries that some piece could
+        reach from the end of a word are looked at."""
+        found = self.heads.get(head)
+        if found is None:
+            for size in self.sizes:
+                piece = head[-size:]
+                if (size == 1 or piece in self.usable) and size <= len(head):
+                    rest = head[:-size]
+                    if self.pair_fits(self.backpointer(rest) if rest else "", piece):
+                        found = piece
+                        break
+            self.heads[head] = found
+        return found
+
+    def short_segments(self, text: str) -> list[str]:
+        """Pieces of a text short enough to keep all its backpointers."""
+        if len(self.heads) >= CACHED_HEADS:
+            self.heads.clear()
+        found = []
+        while text:
+            found.append(self.backpointer(text))
+            text = text[:-len(found[-1])]
+        return found[::-1]
+
     def segments(self, text: str):
         """Yield the pieces of ``text``, each as soon as no later character can change it."""
-        last, base, usable, pairs, longest = {0: ""}, 0, self.usable, self.pairs, self.longest
+        last, base, usable, longest = {0: ""}, 0, self.usable, self.longest
         for end in range(1, len(text) + 1):
             # Exactly one piece fits at each boundary, so the usual sizes are tried first.
             for size in self.sizes:
@@ -109,13 +154,7 @@ class PieceCoder:
                     continue
                 piece = text[end - size:end]
                 if piece in usable or size == 1:
-                    pair = last[end - size], piece
-                    fits = pairs.get(pair)
-                    if fits is None:
-                        if len(pairs) >= CACHED_PAIRS:
-                            pairs.clear()
-                        fits = pairs[pair] = not pair[0] or self.fits(*pair)
-                    if fits:
+                    if self.pair_fits(last[end - size], piece):
                         last[end] = piece
                         break
             if end - base >= 8 * longest:
@@ -154,7 +193,8 @@ class PieceCoder:
         rest = word.lstrip(SPACE)
         count = len(word) - len(rest)
         found, first = [], True
-        for piece in self.segments(SPACE[:count] + rest) if rest else ():
+        split = self.short_segments if len(rest) < SHORT_WORD else self.segments
+        for piece in split(SPACE[:count] + rest) if rest else ():
             if first and count:
                 found = self.spaces(count - (piece != SPACE))
                 if piece == SPACE:
@@ -168,21 +208,23 @@ class PieceCoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a whole text."""
-        found, words = [], self.words
-        for match in WORDS.finditer(self.model.normalize(text)):
-            word = match[0]
-            ids = words.get(word)
-            if ids is None:
-                ids = self.older.get(word)
-                if ids is None:
-                    ids = self.word(word)
-                if len(word) <= 64:
-                    if len(words) >= CACHED_WORDS:
-                        self.older, words = words, {}
-                        self.words = words
-                    words[word] = ids
-            found += ids
-        return np.array(found, dtype=np.int32)
+        known = self.words.get
+        parts = self.parts.findall(self.model.normalize(text))
+        ids = list(map(known, parts))
+        if None in ids:
+            ids = [self.new_word(word) if known is None else known for word, known in zip(parts, ids)]
+        return np.frombuffer(b"".join(ids), dtype=np.int32)
+
+    def new_word(self, word: str) -> bytes:
+        """Ids of a word, which is then remembered unless it is very long."""
+        ids = self.words.get(word) or self.older.get(word)
+        if ids is None:
+            ids = np.array(self.word(word), dtype=np.int32).tobytes()
+        if len(word) <= SHORT_WORD:
+            if len(self.words) >= CACHED_WORDS:
+                self.older, self.words = self.words, {}
+            self.words[word] = ids
+        return ids
 
     def decode(self, ids) -> str:
         """The text that the ids stand for, without the space that encoding puts first."""
