@@ -22,14 +22,21 @@ from quarry.llm.spans import between, joined, matches
 # A run of token characters with a digit in it, or any value given to a credential's name. "=" only
 # belongs to it as padding at the end, so that in NAME=value the value stands apart from its name.
 NAMES = "password|passwd|pwd|secret|token|api[_-]?key|access[_-]?key|private[_-]?key|client[_-]?secret|authorization|bearer|credential"
-CANDIDATE = (r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,200}[0-9])[A-Za-z0-9_+/-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=-]))?"
-             r"|(?<=[\s\"':=])(?<=[:=]\s?[\"']?)"  # a separator rules most places out before the names are looked for
-             r"(?<=(?i:password|passwd|secret|token|pwd|(?:api|access|private|secret)[_-]?key)\s?[:=]\s?[\"']?)"
+# JSON web tokens have three parts, and the password of a URL stands between ":" and "@".
+WEB_TOKEN = r"eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+"
+CANDIDATE = (rf"(?<![A-Za-z0-9_+/-])(?:{WEB_TOKEN}|(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{{16,}}+(?:={{1,2}}(?![A-Za-z0-9_+/=-]))?)"
+             r"|(?<=[\s\"':=])(?:"  # a separator rules most places out before anything else is looked for
+             r"(?<=:)(?=[^\s@/:]{6,}+@)(?<=://[^\s@/:]{1,255}:)[^\s@/:]++"
+             r"|(?<=[:=]\s?[\"']?)"
+             r"(?<=(?i:password|passwd|secret|token|pwd|(?:api|access|private|secret)[_-]?key)[\"']?\s?[:=]\s?[\"']?)"
              # The next parameter of a URL isn't part of the value.
-             r"(?=(?:[^\s\"'&]|&(?![\w-]{1,40}=)){8})[^\s\"'&]*+(?:&(?![\w-]{1,40}=)[^\s\"'&]*+)*+")
+             r"(?=(?:[^\s\"'&]|&(?![\w-]{1,40}=)){8})[^\s\"'&]*+(?:&(?![\w-]{1,40}=)[^\s\"'&]*+)*+)")
 # Keys that their issuers mark with a prefix are secrets wherever they stand.
 ISSUED = (r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|gh[opsur]_[A-Za-z0-9]{30}|github_pat_[A-Za-z0-9_]{30}|glpat-[A-Za-z0-9_-]{20}"
-          r"|xox[abeoprs]-[A-Za-z0-9-]{10}|[rs]k_(?:live|test)_[A-Za-z0-9]{16}|sk-[A-Za-z0-9_-]{32}|AIza[A-Za-z0-9_-]{35}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30})")
+          r"|xox[abeoprs]-[A-Za-z0-9-]{10}|[rs]k_(?:live|test)_[A-Za-z0-9]{16}|sk-[A-Za-z0-9_-]{32}|AIza[A-Za-z0-9_-]{35}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30}|"
+          rf"{WEB_TOKEN})")
+# What prose puts behind "secret:" has no digit and no capital inside a word.
+NOT_WORDS = "[0-9]|[a-z][A-Z]"
 BESIDE = 40  # characters on either side that count as neighbouring words
 HARMLESS = "commit|sha|md5|checksum|digest|uuid|guid|isbn|order|invoice|version|revision|build|id|ref|card|phone|tracking"
 # Words that name things in paths, identifiers and examples.
@@ -37,7 +44,7 @@ DICTIONARY = ("admin app archive backup bin build cache client config data defau
               "http https image index internal item json lib local log main name node order page path placeholder product "
               "public release report sample script server service session share source src static table temp test tmp "
               "user usr value var version view www your").split()
-FEATURES = ("length", "transitions", "dictionary", "path", "named", "harmless", "digits", "variety", "issued")
+FEATURES = ("length", "transitions", "dictionary", "path", "named", "harmless", "digits", "variety", "issued", "assigned", "words_only")
 TREES, DEPTH = 15, 5
 MASK = "[secret]"
 
@@ -68,7 +75,9 @@ def features(before: Column, found: Column, after: Column) -> list[Column]:
             F.when(near.rlike(rf"\b({HARMLESS})\b"), 1.0).otherwise(0.0),
             F.length(F.regexp_replace(found, "[^0-9]", "")) / size,
             F.size(F.array_distinct(F.split(found, ""))) / size,
-            F.when(found.rlike(ISSUED), 1.0).otherwise(0.0)]
+            F.when(found.rlike(ISSUED), 1.0).otherwise(0.0),
+            F.when(before.rlike(r"(=\s?[\"']?|[:=]\s?[\"']|://[^\s/]+:)$"), 1.0).otherwise(0.0),
+            F.when(found.rlike(NOT_WORDS), 0.0).otherwise(1.0)]
 
 
 def starter_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
@@ -89,7 +98,21 @@ def starter_findings(spark: SparkSession, n: int = 4000) -> DataFrame:
     named = ['token = "', "token: ", "password=", 'api_key = "', "SECRET_KEY=", "Authorization: Bearer ", 'client_secret: "', "access_key = ",
              "export AWS_SECRET_ACCESS_KEY=", "API_KEY=", "https://example.com/call?token=", "GET /v1/list?page=2&api_key="]
     plain = ["commit ", "sha256:", "md5 ", "id=", "order ", "see ", "version ", "uuid: ", "in the ", "checksum ", "call ", "file ", "https://example.com/list?page=", "BUILD="]
+    # Prose, type hints and forms name credentials too, and people choose words with a few
+    # digits and signs as passwords.
+    syllables = "ba con de ery in ly man no per re sta ti ver wo".split()
+    word = lambda: "".join(rng.choices(syllables, k=rng.randint(3, 6)))
+    spoken = ["the secret: ", "reset your password: ", "token: ", "Password: ", "his secret: ", "access key: "]
+    typed = [lambda: word(), lambda: word().capitalize(), lambda: f"{word().capitalize()}[str]", lambda: word() + rng.choice(",.;:!?)"), lambda: f"{word()}-{word()}"]
+    given = ['"password": "', "password = '", "password=", "pwd: ", 'PASSWORD="', '"secret": "', f"postgres://{word()}:", f"https://{word()}:"]
+    chosen = lambda: word()[:rng.randint(5, 10)] + number(rng.randint(1, 4)) + rng.choice(["!", "!x", "#", "", "$", "Q"])
+    mangled = lambda: "".join(rng.choice([c, c.upper(), rng.choice(string.digits)]) for c in word())[:14] + number(1)
     made = []
+    for i in range(n // 4):
+        made.append((rng.choice(spoken) + (value := rng.choice(typed)()) + " and so on", value, 0.0))
+        before, value = rng.choice(given), rng.choice([chosen, mangled])()
+        made.append((before + value + ("@db.example.com/x" if "://" in before else rng.choice(['"', "'", "\n", " "])), value, 1.0))
+        made.append((f"token={word()[:6]}&{word()[:5]}", "", 1.0) if i % 8 == 0 else ("see " + rng.choice(harmless)() + " there", "", 0.0))
     for i in range(n):
         if i % 6 == 0:
             before, value, after = rng.choice(plain), rng.choice(issued)(), rng.choice(['"', " ", "\n", " and"])
