@@ -9,6 +9,7 @@ conversation may be longer than a task could hold.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,32 +19,67 @@ from pyspark.sql.types import StringType, StructType
 from quarry.operators.ordering import materialize
 
 TYPES = {"string": str, "integer": int, "number": (int, float), "boolean": bool, "array": list, "object": dict, "null": type(None)}
+# Keywords that describe a value without restricting it.
+REMARKS = {"title", "description", "default", "examples", "$schema", "$id", "$comment", "deprecated", "readOnly", "writeOnly"}
+RESTRICTIONS = {"type", "enum", "const", "required", "properties", "additionalProperties", "items", "minimum", "maximum", "exclusiveMinimum",
+                "exclusiveMaximum", "minLength", "maxLength", "minItems", "maxItems", "pattern", "anyOf", "allOf"}
 
 
 def canonical_json(value) -> str:
-    """One spelling for equal values: sorted keys, no spaces, plain characters."""
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
-
-
-def argument_problem(value, schema: dict, at: str = "arguments") -> str | None:
-    """First way in which ``value`` breaks a JSON schema; knows type, enum, required,
-    properties, additionalProperties and items."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("integer", "number")):
-        return f"{at}: not of type {kind}"
-    if "enum" in schema and value not in schema["enum"]:
+    """One spelling for equal values: sorted keys, no spaces, plain characters. Half a
+    surrogate pair, which no text can hold, stays escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def has_type(value, kind: str) -> bool:
+    """Whether a value is of a JSON type; true and false are no numbers."""
+    return isinstance(value, TYPES[kind]) and not (isinstance(value, bool) and kind in ("integer", "number"))
+
+
+def broken_limit(value, schema: dict) -> str | None:
+    """The first limit on size, length or form that a value breaks."""
+    number, length = has_type(value, "number"), len(value) if isinstance(value, (str, list)) else None
+    sized = ("minLength", "maxLength") if isinstance(value, str) else ("minItems", "maxItems")
+    broken = {"minimum": number and value < schema.get("minimum", value), "maximum": number and value > schema.get("maximum", value),
+              "exclusiveMinimum": number and "exclusiveMinimum" in schema and value <= schema["exclusiveMinimum"],
+              "exclusiveMaximum": number and "exclusiveMaximum" in schema and value >= schema["exclusiveMaximum"],
+              sized[0]: length is not None and length < schema.get(sized[0], 0), sized[1]: length is not None and length > schema.get(sized[1], length),
+              "pattern": isinstance(value, str) and "pattern" in schema and not re.search(schema["pattern"], value)}
+    return next((name for name, is_broken in broken.items() if is_broken), None)
+
+
+def argument_problem(value, schema: dict | bool, at: str = "arguments") -> str | None:
+    """First way in which ``value`` breaks a JSON schema. A schema with a keyword outside
+    RESTRICTIONS and REMARKS is reported, as nobody can tell whether the value fits it."""
+    if isinstance(schema, bool):
+        return None if schema else f"{at}: not allowed"
+    if unknown := sorted(schema.keys() - RESTRICTIONS - REMARKS):
+        return f"{at}: schema has the unsupported keyword {unknown[0]}"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(has_type(value, kind) for kind in kinds):
+        return f"{at}: not of type {' or '.join(kinds)}"
+    allowed = schema.get("enum", [schema["const"]] if "const" in schema else None)
+    if allowed is not None and canonical_json(value) not in map(canonical_json, allowed):
         return f"{at}: not an allowed value"
+    if limit := broken_limit(value, schema):
+        return f"{at}: breaks {limit}"
+    if "anyOf" in schema and (problems := [argument_problem(value, one, at) for one in schema["anyOf"]]) and all(problems):
+        return problems[0]
+    for one in schema.get("allOf", []):
+        if problem := argument_problem(value, one, at):
+            return problem
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         for name in schema.get("required", []):
             if name not in value:
                 return f"{at}.{name}: missing"
         for name in sorted(value):
-            if name in known:
-                if problem := argument_problem(value[name], known[name], f"{at}.{name}"):
-                    return problem
-            elif schema.get("additionalProperties") is False:
+            if name not in known and others is False:
                 return f"{at}.{name}: unknown"
+            if problem := argument_problem(value[name], known.get(name, others), f"{at}.{name}"):
+                return problem
     for i, item in enumerate(value if isinstance(value, list) and "items" in schema else ()):
         if problem := argument_problem(item, schema["items"], f"{at}[{i}]"):
             return problem
@@ -60,7 +96,14 @@ def checked_arguments(arguments: pd.Series, schemas: pd.Series) -> pd.DataFrame:
             canonical = canonical_json(value)
         except (ValueError, RecursionError):
             return text, "arguments: not valid JSON"
-        return canonical, "unknown tool" if schema is None else argument_problem(value, json.loads(schema))
+        if schema is None:
+            return canonical, "unknown tool"
+        try:
+            problem = argument_problem(value, json.loads(schema))
+        except (ValueError, TypeError, AttributeError, KeyError, RecursionError, re.error):
+            problem = "the tool's schema is not valid"
+        # A name in the arguments may hold half a surrogate pair too.
+        return canonical, problem and problem.encode("utf-8", "replace").decode()
 
     return pd.DataFrame([check(*row) for row in zip(arguments, schemas)], columns=["arguments", "problem"], dtype=object)
 
