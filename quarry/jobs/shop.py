@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import materialize, with_position
 from quarry.operators.relational import top_rows
 from quarry.plans.tables import publish_together, read_current
 from quarry.session import new_work_dir
@@ -51,3 +52,29 @@ def shop_restock(spark: SparkSession, data_dir: str, limit: int = 20, amount: in
     audit = new.where(low).select("sku", F.col("previous_stock").alias("old_stock"), F.col("stock").alias("new_stock"))
     publish_together(spark, {"products": new, "stock_audit": audit}, out_dir)
     return read_current(spark, out_dir, "products")
+
+
+def reserved_stock(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Serve confirmed orders in ascending order_id: what each asked of a SKU and what it got.
+
+    What earlier orders asked for is a running sum in one global order by SKU and order, less
+    the sum at which the SKU begins, so a best-seller's orders don't meet in one task."""
+    wanted = lines.where("status = 'paid' AND quantity > 0").groupBy("order_id", "sku").agg(F.sum("quantity").alias("requested"))
+    queue = materialize(with_position(wanted, [F.asc("sku"), F.asc("order_id")], running={"asked": F.col("requested")}))
+    begins = queue.groupBy("sku").agg(F.min(F.col("asked") - F.col("requested")).alias("begin"))
+    stock = begins.join(products.select("sku", "stock"), "sku", "left").select("sku", "begin", F.coalesce("stock", F.lit(0)).alias("stock"))
+    left = F.col("stock") - (F.col("asked") - F.col("requested") - F.col("begin"))
+    return queue.join(stock, "sku").select("order_id", "sku", "requested", F.greatest(F.least("requested", left), F.lit(0)).cast("long").alias("reserved"))
+
+
+def shop_stock_reservation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reserve stock for all confirmed orders, first come, first served. The reservations and a
+    catalogue with the stock that is left are published together."""
+    out_dir = out_dir or new_work_dir(spark, "reservations")
+    products = load_table(spark, data_dir, "shop_products")
+    served = materialize(reserved_stock(load_table(spark, data_dir, "shop_order_lines"), products))
+    orders = served.groupBy("order_id").agg(F.bool_and(F.col("reserved") == F.col("requested")).alias("order_complete"))
+    taken = served.groupBy("sku").agg(F.sum("reserved").alias("taken"))
+    rest = products.join(taken, "sku", "left").withColumn("stock", (F.col("stock") - F.coalesce("taken", F.lit(0))).cast("int"))
+    publish_together(spark, {"reservations": served.join(orders, "order_id"), "products": rest.select(*products.columns)}, out_dir)
+    return read_current(spark, out_dir, "reservations")

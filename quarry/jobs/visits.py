@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.columns import utc_epoch_seconds
+from quarry.functions.columns import utc_date, utc_epoch_seconds
 from quarry.operators.ordering import materialize
+from quarry.operators.relational import join_null_safe
 from quarry.plans.weblogs import access_requests
 from quarry.sources.catalog import load_table
 
 VISITOR = ["ip", "user_agent"]
 
 
-def sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Runs of a visitor's requests without a pause of more than ``gap_minutes``.
+def session_hits(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Requests with the ``session_start`` of their visit: a run of a visitor's requests without
+    a pause of more than ``gap_minutes``. ``n`` counts equal requests of one moment.
 
     Requests are compared with the one before them inside a visitor's hour. What crosses the
     full hour comes from a table with one row per visitor and hour, so no task has to sort all
@@ -38,7 +40,12 @@ def sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
                             F.coalesce("opens", earlier).alias("carried"))
     same = (F.col("ip").eqNullSafe(F.col("__ip")) & F.col("user_agent").eqNullSafe(F.col("__agent"))
             & (F.col("hour") == F.col("__hour")))
-    return (marked.join(carried, same).groupBy(*VISITOR, F.coalesce("own_start", "carried").alias("session_start"))
+    return marked.join(carried, same).select(*VISITOR, "ts", "url", "n", F.coalesce("own_start", "carried").alias("session_start"))
+
+
+def sessions(requests: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per visit with its span, requests and distinct URLs."""
+    return (session_hits(requests, gap_minutes).groupBy(*VISITOR, "session_start")
             .agg(F.max("ts").alias("session_end"), F.sum("n").alias("requests"), F.count_distinct("url").alias("urls"))
             .select(*VISITOR, "session_start", "session_end", "requests", "urls"))
 
@@ -48,6 +55,35 @@ def weblog_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -
     return sessions(access_requests(load_table(spark, data_dir, "log_lines")), gap_minutes)
 
 
+def conversion(hits: DataFrame) -> DataFrame:
+    """Per UTC date on which visits start: how many see a product, then the cart, then the
+    checkout, and the share that gets there.
+
+    Each step is the first one not earlier than the step before. Only the few requests for a
+    step are kept after counting the visits, and they are condensed step by step, so a visit
+    of any length stays one row."""
+    path = F.substring_index("url", "?", 1)
+    step = F.when(path.startswith("/product/"), 1).when(path == "/cart", 2).when(path == "/checkout", 3)
+    visit = [*VISITOR, "session_start"]
+    moments = materialize(hits.groupBy(*visit, step.alias("step"), F.when(step.isNotNull(), F.col("ts")).alias("at")).agg(F.count(F.lit(1)).alias("n")))
+    reached = moments.groupBy(*visit).agg(F.min(F.when(F.col("step") == 1, F.col("at"))).alias("reached"))
+    found = reached.withColumn("steps", F.col("reached").isNotNull().cast("int"))
+    for number in (2, 3):
+        later = moments.where(F.col("step") == number).select(*visit, "at")
+        met = join_null_safe(later, found.where(F.col("steps") == number - 1), visit).where("at >= reached").groupBy(*visit).agg(F.min("at").alias("next"))
+        found = join_null_safe(found, met, visit, "left").select(
+            *visit, F.coalesce("next", "reached").alias("reached"), (F.col("steps") + F.col("next").isNotNull().cast("int")).alias("steps"))
+    names = ("product_visits", "cart_visits", "checkout_visits")
+    counts = found.groupBy(utc_date("session_start").alias("visit_date")).agg(
+        F.count(F.lit(1)).alias("visits"), *[F.count_if(F.col("steps") >= i + 1).alias(name) for i, name in enumerate(names)])
+    return counts.withColumn("conversion", F.col("checkout_visits") / F.col("visits"))
+
+
+def visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits of each day get from a product to the cart and on to checkout."""
+    return conversion(session_hits(access_requests(load_table(spark, data_dir, "log_lines"))))
+
+
 def _decoded(text: Column) -> Column:
     # A broken escape leaves the text as it stands.
     return F.coalesce(F.try_url_decode(text), text)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.jobs import logs, retail, tables as table_jobs, visits
+from quarry.jobs import logs, retail, shop, tables as table_jobs, visits
 from quarry.plans import authlogs, changes, tables
 from quarry.sources.catalog import load_table
 from quarry.streaming import jobs as streaming
@@ -113,3 +113,26 @@ def test_last_windows_alert_and_a_failed_rename_stops_the_stream(spark, workdir,
     for _ in range(2):
         streaming.close_alerts(spark, f"{workdir}/history", f"{workdir}/alerts")
     assert [(r["ip"], r["failures"]) for r in streaming.read_alerts(spark, f"{workdir}/alerts").collect()] == [("10.0.0.9", 6)]
+
+
+def test_conversion_takes_steps_in_order(spark):
+    def visit(ip, *steps):
+        return [(ip, None, datetime(2024, 3, 1, 23, 50) + timedelta(minutes=m), url) for m, url in steps]
+    rows = (visit("a", (0, "/product/1?x=1"), (5, "/cart"), (5, "/checkout?y"))
+            + visit("b", (0, "/cart"), (1, "/product/1"), (2, "/checkout"))
+            + visit("c", (0, "/checkout"), (1, "/product/1"), (2, "/"), (3, "/cart"), (20, "/cart"), (21, "/checkout/x"))
+            + visit("d", (0, "/products/"), (40, "/product/2")) + [("e", "z", None, "/cart")])
+    hits = visits.session_hits(spark.createDataFrame(rows, "ip string, user_agent string, ts timestamp, url string"))
+    assert {tuple(r)[1:5] for r in visits.conversion(hits).collect()} == {(4, 3, 2, 1), (1, 1, 0, 0)}
+
+
+def test_reservations_leave_the_rest_of_the_stock(spark, workdir):
+    lines = [(2, "c", "a", 4, "paid"), (1, "c", "a", 3, "paid"), (1, "c", "a", 3, "paid"), (3, "c", "a", 5, "paid"), (4, "c", "a", 1, "paid"), (1, "c", "b", 1, "paid"),
+             (0, "c", "a", 9, "shipped"), (0, "c", "a", -9, "paid"), (5, "c", "lost", 1, "paid"), (6, "c", "minus", 1, "paid")]
+    spark.createDataFrame(lines, "order_id long, customer_id string, sku string, quantity int, status string").write.parquet(f"{workdir}/shop_order_lines.parquet")
+    stock = spark.createDataFrame([("a", 12), ("b", 1), ("minus", -2), ("idle", 5)], "sku string, stock int")
+    stock.selectExpr("sku", "'n' AS name", "'c' AS category", "cast(1 AS decimal(12,2)) AS price", "stock").write.parquet(f"{workdir}/shop_products.parquet")
+    found = {(r.order_id, r.sku): (r.requested, r.reserved, r.order_complete) for r in shop.shop_stock_reservation(spark, workdir, f"{workdir}/out").collect()}
+    assert found == {(1, "a"): (6, 6, True), (1, "b"): (1, 1, True), (2, "a"): (4, 4, True), (3, "a"): (5, 2, False), (4, "a"): (1, 0, False),
+                     (5, "lost"): (1, 0, False), (6, "minus"): (1, 0, False)}
+    assert {r.sku: r.stock for r in tables.read_current(spark, f"{workdir}/out", "products").collect()} == {"a": 0, "b": 0, "minus": -2, "idle": 5}
