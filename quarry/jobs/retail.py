@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import retail
+from quarry.plans import demand, retail
 from quarry.session import new_work_dir
 from quarry.sources.catalog import load_table
 
@@ -130,3 +130,11 @@ def retail_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_assortment_changes(spark: SparkSession, data_dir: str, split: str = "2023-06-01") -> DataFrame:
     """Per country, stock codes sold before and since the day ``split``: kept, dropped and added."""
     return retail.assortment_changes(_lines(spark, data_dir), split)
+
+
+def retail_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Units of each product expected in each of the next four weeks. The error on held-out
+    weeks, beside that of a plain mean, is stored in ``out_dir``/errors."""
+    found, errors = demand.demand_forecast(retail.clean_sales(_lines(spark, data_dir)))
+    errors.write.mode("errorifexists").parquet(f"{out_dir or new_work_dir(spark, 'demand')}/errors")
+    return found
