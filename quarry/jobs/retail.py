@@ -138,3 +138,8 @@ def retail_demand_forecast(spark: SparkSession, data_dir: str, out_dir: str | No
     found, errors = demand.demand_forecast(retail.clean_sales(_lines(spark, data_dir)))
     errors.write.mode("errorifexists").parquet(f"{out_dir or new_work_dir(spark, 'demand')}/errors")
     return found
+
+
+def retail_also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every product, the three products most often bought on the same invoice."""
+    return retail.also_bought(_lines(spark, data_dir))

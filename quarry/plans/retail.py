@@ -8,11 +8,12 @@ the shop's historical definitions and keep duplicate lines, as stated per report
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import month_label, percent, starts_with, weekday_name
 from quarry.operators.ordering import with_dense_rank
+from quarry.operators.pairs import counted_together
 from quarry.operators.quality import (describe_numeric, duplicate_rows, exact_percentiles, missing_by_group, profile_columns,
                                       rule_counts, union_all)
 from quarry.operators.relational import top_rows
@@ -329,3 +330,13 @@ def assortment_changes(lines: DataFrame, split: str) -> DataFrame:
         F.count_if("in_a").alias("codes_before"), F.count_if("in_b").alias("codes_since"),
         F.count_if(F.col("in_a") & F.col("in_b")).alias("kept"),
         F.count_if(~F.col("in_b")).alias("dropped"), F.count_if(~F.col("in_a")).alias("added"))
+
+
+def also_bought(lines: DataFrame, k: int = 3) -> DataFrame:
+    """For each product the ``k`` others on most of its invoices, ties by code. Codes without a
+    digit stand for postage, fees and the like and are left out."""
+    sold = lines.where(_valid_sale() & F.col("StockCode").rlike("[0-9]"))
+    order = Window.partitionBy("item").orderBy(F.desc("together"), "companion")
+    return (counted_together(sold, "InvoiceNo", "StockCode").withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select(F.col("item").alias("StockCode"), "rank", "companion", F.col("together").alias("invoices_together"),
+                    (F.col("together") / F.col("total")).alias("share")))
