@@ -28,9 +28,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every document with personal data replaced by pseudonyms. The key comes from the
-    argument or PSEUDONYM_KEY; texts pseudonymised under one key stay linked. Without
-    either, a key that everybody can read here is used, which only suits trials."""
-    docs = pseudonyms.pseudonymised(load_table(spark, data_dir, "documents"), key or os.environ.get("PSEUDONYM_KEY", "trial"))
+    argument or PSEUDONYM_KEY; texts pseudonymised under one key stay linked. Raises
+    ValueError if there is neither."""
+    docs = pseudonyms.pseudonymised(load_table(spark, data_dir, "documents"), key or os.environ.get("PSEUDONYM_KEY", ""))
     return docs.select("doc_id", "text", "n_replaced")
 
 

@@ -8,28 +8,44 @@ read back without the key.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.spans import between, joined, matches
+from quarry.llm.spans import between, joined, matches, unused_names
 
 ROUNDS = 8
-EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}][\p{L}\p{N}._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![\w.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![\w]|\.[0-9])"
-DATE = r"(?<![\w/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?:(?![\w/-])|(?=T[0-9]{2}))"
+DATE = (r"(?<![\w/-])(?<![0-9]\.)(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})"
+        r"(?:(?![\w/-]|\.[0-9])|(?=T[0-9]{2}))")
 PHONE = (r"(?:(?<![\w+])\+[0-9]{1,3}[ -]?(?:(?:\([0-9]{2,4}\)|[0-9]{2,4})[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}|[0-9]{1,3}(?:[ -][0-9]{2}){3,4})"
          r"|(?<!\w)\([0-9]{2,4}\)[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![ -]?[0-9]{4}))(?![\w-])")
+# Without a country code: ten digits as 3-3-4, or a leading zero and then one or two gaps.
+# The latter must have no number beside it, as it could be part of a list.
+NATIONAL = (r"(?<![\w.+-])(?:[2-9][0-9]{2}(?:-[0-9]{3}-|\.[0-9]{3}\.)[0-9]{4}"
+            r"|(?<![0-9] )0[1-9][0-9]{1,3}[ -][0-9]{3,4}[ -]?[0-9]{3,4}(?! [0-9]))(?![\w-]|\.[0-9])")
+# Addresses of networks in use (2000::/3, fc00::/7 and fe80), so that times and code don't count.
+GROUP = "[0-9a-fA-F]{1,4}"
+LONG_ADDRESS = (rf"(?<![\w:.])(?:[23][0-9a-fA-F]{{3}}|[fF][cCdD][0-9a-fA-F]{{2}}|[fF][eE]80)"
+                rf"(?:(?::{GROUP}){{7}}|(?::{GROUP}){{0,5}}::{GROUP}(?::{GROUP}){{0,5}})(?![\w:])")
+ACCOUNT = r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 SOCIAL = r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"
 # Cards are 13 to 19 digits unbroken or in the groups that are printed on them, with one separator
 # throughout. A short group after four groups of four may belong to the card or be a number of its own.
-FOURS = "|".join(f"[0-9]{{4}}(?:{mark}[0-9]{{4}}){{3}}" for mark in " -")
+MARKS = (" ", "-", "[.]")
+FOURS = "|".join(f"[0-9]{{4}}(?:{mark}[0-9]{{4}}){{3}}" for mark in MARKS)
 GROUPED = "|".join(f"[0-9]{{4}}(?:{mark}[0-9]{{4}}){{3}}{mark}[0-9]{{1,4}}(?![\\w/-]|[.][0-9]|{mark}[0-9]{{4}}(?![0-9]))|[0-9]{{4}}{mark}[0-9]{{6}}{mark}[0-9]{{4,5}}"
-                   f"|[0-9]{{4}}{mark}[0-9]{{4}}{mark}[0-9]{{5}}|[0-9]{{6}}{mark}[0-9]{{13}}" for mark in " -")
+                   f"|[0-9]{{4}}{mark}[0-9]{{4}}{mark}[0-9]{{5}}|[0-9]{{6}}{mark}[0-9]{{13}}" for mark in MARKS)
 CARD = rf"(?<![\w-])(?:[0-9]{{13,19}}|{GROUPED}|{FOURS})(?![\w-])"
-PERSONAL = "|".join([EMAIL, PHONE, ADDRESS, DATE, SOCIAL, CARD])
+PERSONAL = "|".join([EMAIL, ACCOUNT, LONG_ADDRESS, PHONE, ADDRESS, DATE, SOCIAL, CARD, NATIONAL])
 BLOCK_DAYS = 256  # a date moves within a block of 256 x 256 days, about 179 years
+FIRST_DAY = date(1, 1, 1).toordinal() - date(1970, 1, 1).toordinal()
+BLOCKS = 55  # whole blocks up to the year 9868
+# Days after the twelfth in four years with a leap year, as month, day and number of the year.
+LATE_DAYS = [f"{day:%m%d}{day.year - 2004}" for day in (date(2004, 1, 1) + timedelta(n) for n in range(4 * 365 + 1)) if day.day > 12]
 
 
 def _mixed(key: str, kind: str, number: Column, value: Column) -> Column:
@@ -64,17 +80,17 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(doubled, F.lit(0).cast("long"), lambda total, d: total + d)
 
 
-def in_layout(found: Column, digits: Column) -> Column:
+def in_layout(found: Column, digits: Column, kind: str = "0-9") -> Column:
     """``found`` with its digits replaced in order and everything else left in place."""
-    count = lambda i: F.length(F.regexp_replace(F.substring(found, F.lit(1), i + 1), "[^0-9]", ""))
-    return F.array_join(F.transform(F.split(found, "(?<=.)(?=.)"), lambda c, i: F.when(c.rlike("[0-9]"), F.substring(digits, count(i), F.lit(1))).otherwise(c)), "")
+    count = lambda i: F.length(F.regexp_replace(F.substring(found, F.lit(1), i + 1), f"[^{kind}]", ""))
+    return F.array_join(F.transform(F.split(found, "(?<=.)(?=.)"), lambda c, i: F.when(c.rlike(f"[{kind}]"), F.substring(digits, count(i), F.lit(1))).otherwise(c)), "")
 
 
 def _card(found: Column, key: str) -> Column:
     """The match may hold a card and a number beside it; the first reading that passes the
     Luhn test is replaced, the whole match before its parts."""
     only = lambda pattern: F.regexp_extract(found, pattern, 0)
-    readings = F.array(found, only(f"^(?:{FOURS})"), only(f"(?:{FOURS})$"), only("(?<=[ -])[0-9]{13}$"))
+    readings = F.array(found, only(f"^(?:{FOURS})"), only(f"(?:{FOURS})$"), only("(?<=[ .-])[0-9]{13}$"))
     number = lambda c: F.regexp_replace(c, "[^0-9]", "")
     valid = F.filter(readings, lambda c: F.length(number(c)).between(13, 19) & (luhn_sum(number(c)) % 10 == 0))
 
@@ -87,7 +103,7 @@ def _card(found: Column, key: str) -> Column:
 
 
 def _phone(found: Column, key: str) -> Column:
-    country = F.regexp_extract(found, r"^\+[0-9]{1,3}(?=[ (-])|^\+[0-9]", 0)
+    country = F.regexp_extract(found, r"^\+[0-9]{1,3}(?=[ (-])|^\+[0-9]|^0[0-9]|^[2-9][0-9]{2}", 0)
     rest = F.substring(found, F.length(country) + 1, F.length(found))
     return F.concat(country, in_layout(rest, permuted_digits(F.regexp_replace(rest, "[^0-9]", ""), key, "phone")))
 
@@ -99,14 +115,66 @@ def _address(found: Column, key: str) -> Column:
     return F.when(~F.exists(octets, lambda o: o > 255), text)
 
 
+def _long_address(found: Column, key: str) -> Column:
+    """The first group stays, the other digits are permuted as one number in two halves."""
+    rest = F.lower(F.substring(found, F.lit(5), F.length(found)))
+    digits = F.regexp_replace(rest, ":", "")
+    left = F.floor(F.length(digits) / 2).cast("int")
+    right = F.length(digits) - left
+    number = lambda part: F.coalesce(F.conv(part, 16, 10).cast("long"), F.lit(0).cast("long"))
+    size = lambda n: F.pow(F.lit(16.0), n).cast("long")
+    value = permuted(number(F.substring(digits, F.lit(1), left)), number(F.substring(digits, left + 1, right)), size(left), size(right), key, "long address")
+    text = F.transform(F.array(value), lambda v: F.concat(F.when(left > 0, F.lpad(F.lower(F.hex(v.a)), left, "0")).otherwise(""), F.lpad(F.lower(F.hex(v.b)), right, "0")))[0]
+    return F.concat(F.substring(found, 1, 4), in_layout(rest, text, "0-9a-f"))
+
+
+def account_rest(account: Column) -> Column:
+    """An account number modulo 97 with its first four characters moved to the end: 1 if valid."""
+    moved = F.concat(F.substring(account, F.lit(5), F.length(account)), F.substring(account, 1, 4))
+    return F.aggregate(F.split(moved, "(?<=.)(?=.)"), F.lit(0).cast("long"),
+                       lambda rest, c: (rest * F.when(c.rlike("[A-Z]"), 100).otherwise(10) + F.conv(c, 36, 10).cast("long")) % 97)
+
+
+def _account(found: Column, key: str) -> Column:
+    """Country and letters stay, the last 18 digits are permuted and the check digits follow.
+    Up to three words in capitals behind the number may belong to the match."""
+    plain = lambda c: F.regexp_replace(c, " ", "")
+    digits = lambda c: F.regexp_replace(F.substring(c, F.lit(5), F.length(c)), "[^0-9]", "")
+    readings = F.array(found, *[F.regexp_replace(found, f"(?: [A-Z0-9]+){{{n}}}$", "") for n in (1, 2, 3)])
+    valid = F.filter(readings, lambda c: (F.length(plain(c)) >= 15) & (F.length(digits(c)) >= 8) & (account_rest(plain(c)) == 1))
+
+    def changed(account: Column) -> Column:
+        own = digits(account)
+        kept = F.greatest(F.length(own) - 18, F.lit(0))
+        moved = F.concat(F.substring(own, F.lit(1), kept), permuted_digits(F.substring(own, kept + 1, F.length(own)), key, "account"))
+        body = in_layout(F.substring(account, F.lit(5), F.length(account)), moved)
+        country = F.substring(account, 1, 2)
+        return F.transform(F.array(body), lambda b: F.replace(found, account, F.concat(
+            country, F.lpad((98 - account_rest(F.concat(country, F.lit("00"), plain(b)))).cast("string"), 2, "0"), b)))[0]
+
+    return F.get(F.transform(F.slice(valid, 1, 1), changed), F.lit(0))
+
+
 def _date(found: Column, key: str) -> Column:
-    iso = F.when(found.contains("/"), F.concat_ws("-", F.substring(found, 7, 4), F.substring(found, 4, 2), F.substring(found, 1, 2))).otherwise(found)
-    day = F.unix_date(iso.try_cast("date"))
-    block = F.floor(day / (BLOCK_DAYS * BLOCK_DAYS))
-    inside = F.pmod(day, F.lit(BLOCK_DAYS * BLOCK_DAYS))
-    value = permuted(F.floor(inside / BLOCK_DAYS), inside % BLOCK_DAYS, F.lit(BLOCK_DAYS), F.lit(BLOCK_DAYS), key, "date")
-    moved = F.transform(F.array(value), lambda v: F.date_from_unix_date((block * BLOCK_DAYS * BLOCK_DAYS + v.a * BLOCK_DAYS + v.b).cast("int")))[0]
-    return F.when(F.substring(iso, 1, 4).between("1800", "2140"), F.when(found.contains("/"), F.date_format(moved, "dd/MM/yyyy")).otherwise(F.date_format(moved, "yyyy-MM-dd")))
+    """Day before month, unless only month before day gives a date. The latter dates are
+    permuted among themselves, within 1904 to 2099."""
+    digits = F.regexp_replace(found, "[^0-9]", "")
+    year_first = found.rlike("^[0-9]{4}")
+    part = lambda at, size: F.substring(digits, at, size)
+    iso = F.when(year_first, F.concat_ws("-", part(1, 4), part(5, 2), part(7, 2))).otherwise(F.concat_ws("-", part(5, 4), part(3, 2), part(1, 2)))
+    day = F.unix_date(iso.try_cast("date")) - FIRST_DAY
+    size = BLOCK_DAYS * BLOCK_DAYS
+    value = permuted(F.floor(day % size / BLOCK_DAYS), day % BLOCK_DAYS, F.lit(BLOCK_DAYS), F.lit(BLOCK_DAYS), key, "date")
+    moved = F.transform(F.array(value), lambda v: F.date_from_unix_date((F.floor(day / size) * size + v.a * BLOCK_DAYS + v.b + FIRST_DAY).cast("int")))[0]
+    usual = F.when((day >= 0) & (day < BLOCKS * size), F.when(year_first, F.date_format(moved, "yyyyMMdd")).otherwise(F.date_format(moved, "ddMMyyyy")))
+
+    late, year = F.lit(LATE_DAYS), part(5, 4).cast("int") - 1904
+    place = F.array_position(late, F.concat(part(1, 4), (year % 4).cast("string")))
+    other = permuted(F.floor(year / 4), place - 1, F.lit(49), F.lit(len(LATE_DAYS)), key, "late day")
+    month_first = F.transform(F.array(other), lambda v: F.transform(F.array(F.get(late, v.b.cast("int"))), lambda d: F.concat(
+        F.substring(d, 1, 4), (1904 + 4 * v.a + F.substring(d, 5, 1).cast("int")).cast("string")))[0])[0]
+    american = F.when(found.contains("/") & ~year_first & year.between(0, 195) & (place > 0), month_first)
+    return F.transform(F.array(F.when(day.isNotNull(), usual).otherwise(american)), lambda new: F.when(new.isNotNull(), in_layout(found, new)))[0]
 
 
 def pseudonym(found: Column, key: str) -> Column:
@@ -115,28 +183,32 @@ def pseudonym(found: Column, key: str) -> Column:
     whole = lambda pattern: found.rlike(f"^(?:{pattern})$")
     kinds = [
         (found.contains("@"), F.concat(F.lit("user-"), F.substring(digest, 1, 16), F.lit("@mail.invalid"))),
-        (found.rlike("^[+(]"), _phone(found, key)),
+        (found.rlike("^[+(]") | whole(NATIONAL), _phone(found, key)),
+        (whole(LONG_ADDRESS), _long_address(found, key)),
         (whole(ADDRESS), _address(found, key)),
         (whole(DATE), _date(found, key)),
         (whole(SOCIAL), in_layout(found, permuted_digits(F.regexp_replace(found, "-", ""), key, "social"))),
     ]
     chosen = reduce(lambda done, kind: done.when(*kind), kinds[1:], F.when(*kinds[0])).otherwise(_card(found, key))
-    return F.coalesce(chosen, found)
+    return F.coalesce(F.when(whole(ACCOUNT), _account(found, key)), chosen, found)
 
 
 def pseudonymised(docs: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """``docs`` with personal data in the text replaced, plus ``n_replaced``.
 
     E-mail addresses get a keyed name at a domain that cannot exist. Phone numbers keep the
-    country code, card numbers their check digit, IPv4 addresses, dates (years 1800 to 2140)
-    and social security numbers their form. Null and empty texts stay as they are with 0
-    replacements; columns beside the text are not touched, but one named ``n_replaced`` is
-    overwritten.
+    country or area code, card and account numbers (IBAN) valid check digits, IP addresses,
+    dates and social security numbers their form. Values are linked if they are written the
+    same way. Null and empty texts stay as they are with 0 replacements; columns beside the
+    text are not touched, but one named ``n_replaced`` is overwritten. Raises ValueError
+    without a key, as anybody could undo the pseudonyms.
     """
+    if not key:
+        raise ValueError("pseudonyms need a secret key")
     text = F.col(text_column)
-    has = text.rlike(PERSONAL)
-    found = docs.withColumn("__found", F.when(has, matches(text, PERSONAL)))
-    changed = found.withColumn("__new", F.transform("__found", lambda m: pseudonym(m, key)))
-    return (changed.withColumn(text_column, F.when(F.col("__new").isNotNull(), joined(between(text, PERSONAL), F.col("__new"))).otherwise(text))
-            .withColumn("n_replaced", F.coalesce(F.size(F.filter(F.zip_with("__found", "__new", lambda a, b: a != b), lambda x: x)), F.lit(0)))
-            .withColumn("n_replaced", F.greatest("n_replaced", F.lit(0))).drop("__found", "__new"))
+    old, new = unused_names(docs, "found", "new")
+    changed = (docs.withColumn(old, F.when(text.rlike(PERSONAL), matches(text, PERSONAL)))
+               .withColumn(new, F.transform(old, lambda m: pseudonym(m, key))))
+    count = F.size(F.filter(F.zip_with(old, new, lambda a, b: a != b), lambda x: x))
+    return (changed.withColumn(text_column, F.when(F.col(new).isNotNull(), joined(between(text, PERSONAL), F.col(new))).otherwise(text))
+            .withColumn("n_replaced", F.when(F.col(old).isNotNull(), count).otherwise(0)).drop(old, new))

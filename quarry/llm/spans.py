@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,9 @@ def replaced(text: Column, pattern: str, change: Callable[[Column], Column]) ->
     """``text`` with each match of ``pattern`` changed. Texts without a match, and null,
     pass through and cost only the search for the first match."""
     return F.when(text.rlike(pattern), joined(between(text, pattern), F.transform(matches(text, pattern), change))).otherwise(text)
+
+
+def unused_names(df: DataFrame, *names: str) -> list[str]:
+    """``names``, made longer until no column of ``df`` has them in any case."""
+    taken = {column.lower() for column in df.columns}
+    return [name + "_" * next(n for n in range(len(taken) + 1) if name + "_" * n not in taken) for name in names]

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators.ordering import materialize
 
-BLOCK_VECTORS = 1 << 14
+BLOCK_COMPONENTS = 1 << 20  # of all vectors in a block
 BLOCK_QUERIES = 1 << 11
 QUERIES_AT_ONCE = 128
+WORTH_A_TEST = 0.2  # bounds are tested once this share of the vectors' length is open
 HITS = "query_id long, query_key long, vec_id long, score long"
 
 
@@ -43,32 +44,53 @@ def matrix(parts: pd.Series, width: int) -> np.ndarray:
     return table
 
 
-def best_in_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int):
-    """Yield ``(query row, vector rows, scores)``: the exact best k vectors for each query
-    beside those that carry the query's own id, ties to the smaller id."""
+def impact_segments(vectors: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The index of a block, largest impact first. Each segment has the rows with a posting in
+    it, their postings, and for every row the length of what later segments hold."""
     impact = np.frexp(np.abs(vectors).astype(np.float64))[1]
-    scores = np.zeros((len(queries), len(vectors)))
-    scores[query_ids[:, None] == ids[None, :]] = -np.inf
-    rest = (vectors.astype(np.float64) ** 2).sum(axis=1)
-    lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
-    open_queries, few = np.arange(len(queries)), max(4 * k, len(vectors) // 64)
+    rest, segments = (vectors.astype(np.float64) ** 2).sum(axis=1), []
     for level in sorted(set(np.unique(impact)) | {0}, reverse=True):
-        segment = np.where(impact == level, vectors, 0).astype(np.float64)
-        scores[open_queries] += queries[open_queries].astype(np.float64) @ segment.T
-        rest = np.maximum(rest - (segment ** 2).sum(axis=1), 0)
-        slack = lengths[open_queries, None] * np.sqrt(rest)[None, :] * (1 + 1e-9)
-        at = max(0, len(vectors) - k)
-        least = np.partition(scores[open_queries] - slack, at, axis=1)[:, at]
-        possible = (scores[open_queries] + slack >= least[:, None]) & (scores[open_queries] > -np.inf)
-        done = (possible.sum(axis=1) <= few) | (level == 0)
-        for q, members in zip(open_queries[done], possible[done]):
-            rows = np.flatnonzero(members)
-            exact = vectors[rows] @ queries[q]
-            best = np.lexsort((ids[rows], -exact))[:k]
-            yield q, rows[best], exact[best]
-        open_queries = open_queries[~done]
-        if not len(open_queries):
+        held = (impact == level) & (vectors != 0)
+        rows = np.flatnonzero(held.any(axis=1))
+        postings = np.where(held[rows], vectors[rows], 0).astype(np.float64)
+        rest[rows] = np.maximum(rest[rows] - (postings ** 2).sum(axis=1), 0)
+        if len(rows) or not level:
+            segments.append((rows, postings, np.sqrt(rest)))
+    return segments
+
+
+def best_in_block(segments: list, vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int):
+    """Yield ``(query row, vector rows, scores)``: the exact best k vectors for each query
+    beside those that carry the query's own id, ties to the smaller id.
+
+    Vectors that the bound rules out for every open query leave the search."""
+    waiting, left = np.arange(len(queries)), np.arange(len(vectors))
+    scores = np.where(query_ids[:, None] == ids[None, :], -np.inf, 0.0)
+    wanted, few = queries.astype(np.float64), max(4 * k, len(vectors) // 64)
+    lengths, start = np.sqrt((wanted ** 2).sum(axis=1)), np.sqrt((vectors.astype(np.float64) ** 2).sum(axis=1)).mean()
+    for number, (rows, postings, rest) in enumerate(segments, 1):
+        last = number == len(segments)
+        if len(left) == len(vectors) == len(rows):
+            scores += wanted[waiting] @ postings.T
+        else:
+            _, at, own = np.intersect1d(left, rows, assume_unique=True, return_indices=True)
+            scores[:, at] += wanted[waiting] @ postings[own].T
+        if not last and rest[left].mean() > WORTH_A_TEST * start:
+            continue
+        slack = lengths[waiting, None] * rest[left] * (1 + 1e-9)
+        kth = max(0, len(left) - k)
+        least = np.partition(scores - slack, kth, axis=1)[:, kth]
+        possible = (scores + slack >= least[:, None]) & (scores > -np.inf)
+        done = (possible.sum(axis=1) <= few) | last
+        for q, members in zip(waiting[done], possible[done]):
+            found = left[members]
+            exact = vectors[found] @ queries[q]
+            best = np.lexsort((ids[found], -exact))[:k]
+            yield q, found[best], exact[best]
+        if done.all():
             break
+        needed = possible[~done].any(axis=0)
+        waiting, left, scores = waiting[~done], left[needed], scores[~done][:, needed]
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
@@ -81,7 +103,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     """
     vectors = materialize(vectors.withColumn("row_key", F.xxhash64("vec_id", "parts")))
     sizes = vectors.agg(F.count(F.lit(1)).alias("n"), F.count_if(is_query).alias("q"), F.max(F.size("parts")).alias("width")).first()
-    blocks, query_blocks, width = math.ceil(sizes.n / BLOCK_VECTORS) or 1, math.ceil(sizes.q / BLOCK_QUERIES) or 1, sizes.width or 0
+    width = sizes.width or 0
+    blocks, query_blocks = math.ceil(sizes.n * max(width, 1) / BLOCK_COMPONENTS) or 1, math.ceil(sizes.q / BLOCK_QUERIES) or 1
     own = lambda n: F.pmod("row_key", F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = vectors.where(is_query).select("vec_id", "row_key", "parts", own(query_blocks).alias("query_block")).withColumn("block", every(blocks))
@@ -92,9 +115,10 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
         if len(queries) and len(candidates):
             table, ids = matrix(candidates["parts"], width), candidates["vec_id"].to_numpy()
             wanted, query_ids, keys = matrix(queries["parts"], width), queries["vec_id"].to_numpy(), queries["row_key"].to_numpy()
+            segments = impact_segments(table)
             for at in range(0, len(wanted), QUERIES_AT_ONCE):
                 span = slice(at, at + QUERIES_AT_ONCE)
-                for q, rows, scores in best_in_block(table, ids, wanted[span], query_ids[span], k):
+                for q, rows, scores in best_in_block(segments, table, ids, wanted[span], query_ids[span], k):
                     found.append(pd.DataFrame({"query_id": query_ids[at + q], "query_key": keys[at + q], "vec_id": ids[rows], "score": scores}))
         return pd.concat(found) if found else pd.DataFrame({c: pd.Series(dtype="int64") for c in ("query_id", "query_key", "vec_id", "score")})
 
