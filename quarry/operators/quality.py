@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.columns import percent
@@ -23,27 +23,20 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
 def profile_columns(df: DataFrame, table_name: str | None = None) -> DataFrame:
     """Per column: Spark type name, rows, nulls, null percent and exact distinct count.
 
-    One pass: the columns are unpivoted to (column, value-as-text) pairs and counted per
-    column; the text form is exact for every simple type, so distinct counts are exact.
+    Rows and nulls come from one plain aggregate. Only distinct values need the columns as
+    (column, value-as-text) rows; the text form is exact for every simple type. Each task
+    drops its repeats before they are shuffled.
     """
-    types = dict(df.dtypes)
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v"))
-        for c in df.columns])).alias("p")).select("p.*")
-    stats = pairs.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("v").isNull()).alias("null_count"),
-        F.count_distinct("v").alias("distinct_count"))
-    spark = df.sparkSession
-    meta = spark.createDataFrame([(i, c, types[c]) for i, c in enumerate(df.columns)],
-                                 "ordinal int, column_name string, data_type string")
-    # Every column contributes one pair per row, so any column's pair count is the row
-    # count; an empty table has no pairs at all and gets 0.
-    rows = F.coalesce(F.max(F.col("rows")).over(Window.partitionBy()), F.lit(0)).cast("long")
-    out = meta.join(stats, "column_name", "left").select(
-        "ordinal", "column_name", "data_type",
-        rows.alias("rows"),
-        F.coalesce("null_count", F.lit(0)).cast("long").alias("null_count"),
-        F.coalesce(percent(F.coalesce("null_count", F.lit(0)), rows), F.lit(0.0)).alias("null_percent"),
+    counts = df.agg(F.count(F.lit(1)).alias("rows"), F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"), F.count(F.col(f"`{c}`")).alias("known"))
+        for i, (c, kind) in enumerate(df.dtypes)]).alias("columns")).select("rows", F.inline("columns"))
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("ordinal"), F.col(f"`{c}`").cast("string").alias("v")) for i, c in enumerate(df.columns)])).alias("p")).select("p.*")
+    distinct = values.where("v IS NOT NULL").distinct().groupBy("ordinal").agg(F.count(F.lit(1)).alias("distinct_count"))
+    nulls = F.col("rows") - F.col("known")
+    out = counts.join(distinct, "ordinal", "left").select(
+        "ordinal", "column_name", "data_type", "rows", nulls.alias("null_count"),
+        F.coalesce(percent(nulls, F.col("rows")), F.lit(0.0)).alias("null_percent"),
         F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"))
     if table_name is not None:
         out = out.withColumn("table_name", F.lit(table_name))
@@ -176,8 +169,8 @@ def mark_duplicates(df: DataFrame, subset: list[str], keep: str = "first", order
 def iqr_outliers(df: DataFrame, column: str, lower: bool = False) -> DataFrame:
     """Rows above Q3 + 1.5 * IQR (and, with ``lower``, below Q1 - 1.5 * IQR), quartiles
     taken over the positive values; the fences are one scalar subquery."""
-    q = df.where(F.col(column) > 0).select(F.percentile(F.col(column).cast("double"), [0.25, 0.75]).alias("q"))
-    q1, q3 = q.select(F.col("q")[0]).scalar(), q.select(F.col("q")[1]).scalar()
+    q = exact_percentiles(df.where(F.col(column) > 0), F.col(column), [0.25, 0.75])
+    q1, q3 = q.select(F.col("p")[0]).scalar(), q.select(F.col("p")[1]).scalar()
     upper_fence = q3 + F.lit(1.5) * (q3 - q1)
     cond = F.col(column) > upper_fence
     if lower:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.functions.columns import month_label, percent, starts_with, weekday_name
 from quarry.operators.ordering import with_dense_rank
 from quarry.operators.pairs import counted_together
-from quarry.operators.quality import (describe_numeric, duplicate_rows, exact_percentiles, missing_by_group, profile_columns,
+from quarry.operators.quality import (describe_numeric, duplicate_rows, iqr_outliers, missing_by_group, profile_columns,
                                       rule_counts, union_all)
 from quarry.operators.relational import top_rows
 from quarry.operators.setops import membership
@@ -257,10 +257,7 @@ def cancel_crosstab(lines: DataFrame) -> DataFrame:
 
 def quantity_outliers(lines: DataFrame) -> DataFrame:
     """Lines whose quantity exceeds the upper interquartile fence of positive quantities."""
-    positive = lines.where(F.col("Quantity") > 0)
-    q = exact_percentiles(positive, F.col("Quantity"), [0.25, 0.75]).withColumnRenamed("p", "q")
-    fence = q.select(F.col("q")[1] + F.lit(1.5) * (F.col("q")[1] - F.col("q")[0])).scalar()
-    return lines.where(F.col("Quantity") > fence).select(*LINE_COLUMNS, fence.alias("fence"))
+    return iqr_outliers(lines.select(*LINE_COLUMNS), "Quantity").withColumnRenamed("upper_fence", "fence")
 
 
 def numeric_describe(lines: DataFrame) -> DataFrame:
